@@ -14,6 +14,8 @@ TABLES = ("tx_log", "tx_csv_lines", "profile_imports")
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # One thread: a subquery used twice then sums in the same order both times.
+    con.execute("SET threads = 1")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from txrisk.operators import features, scaling
+from txrisk.operators import evaluate, features, reports, risk, scaling
 from txrisk.plans import jobs
 from txrisk.sources import feed, profile_imports
 
@@ -28,6 +28,22 @@ CASES = [
     ("scaled_diagnostics", jobs.scaled_diagnostics, scaling.SCALED_DIAGNOSTICS_SQL, None, False),
     ("stand_in_scores", jobs.stand_in_scores, scaling.STAND_IN_SCORES_SQL, ["nameOrig"], False),
     ("latest_imported_profiles", jobs.latest_imported_profiles, profile_imports.LATEST_IMPORTED_PROFILES_SQL, ["nameOrig"], False),
+    ("import_value_audit", jobs.import_value_audit, profile_imports.IMPORT_VALUE_AUDIT_SQL, None, False),
+    ("clean_imported_profiles", jobs.clean_imported_profiles, profile_imports.CLEAN_IMPORTED_PROFILES_SQL, ["nameOrig"], False),
+    ("scale_imported_profiles", jobs.scale_imported_profiles, profile_imports.SCALE_IMPORTED_PROFILES_SQL, ["nameOrig"], False),
+    ("anomaly_flags", jobs.anomaly_flags, risk.ANOMALY_FLAGS_SQL, ["nameOrig"], False),
+    ("risk_thresholds", jobs.risk_thresholds, risk.RISK_THRESHOLDS_SQL, None, False),
+    ("risk_levels", jobs.risk_levels, risk.RISK_LEVELS_SQL, ["nameOrig"], False),
+    ("ranked_alerts", jobs.ranked_alerts, risk.RANKED_ALERTS_SQL, ["nameOrig"], False),
+    ("top_alerts", jobs.top_alerts, risk.TOP_ALERTS_SQL, ["rank"], False),
+    ("labelled_customers", jobs.labelled_customers, evaluate.LABELLED_CUSTOMERS_SQL, ["nameOrig"], False),
+    ("alert_precision", jobs.alert_precision, evaluate.ALERT_PRECISION_SQL, None, False),
+    ("risk_summary", jobs.risk_summary, evaluate.RISK_SUMMARY_SQL, None, False),
+    ("contamination_sweep", jobs.contamination_sweep, evaluate.CONTAMINATION_SWEEP_SQL, ["contamination"], False),
+    ("score_histogram", jobs.score_histogram, reports.SCORE_HISTOGRAM_SQL, ["is_anomaly", "bin"], False),
+    ("frequency_volume", jobs.frequency_volume, reports.FREQUENCY_VOLUME_SQL, ["nameOrig"], False),
+    ("cashout_box_stats", jobs.cashout_box_stats, reports.CASHOUT_BOX_STATS_SQL, ["is_anomaly"], False),
+    ("feature_correlation", jobs.feature_correlation, reports.FEATURE_CORRELATION_SQL, ["feature_a", "feature_b"], False),
 ]
 
 

@@ -87,6 +87,20 @@ def exact_quantiles(
         if n == 0:
             return 0, [None for _ in probs]
         memo: dict[int, tuple[float, float | None]] = {}
+        ranks = [int(math.floor((n - 1) * float(p))) for p in probs]
+        if n <= collect_limit:
+            ordered = [r[0] for r in vals.orderBy(_V).collect()]
+            for k in ranks:
+                memo[k] = (ordered[k], ordered[k + 1] if k + 1 < n else None)
+        else:
+            # Ranks near the top come from a top-k: each task keeps its best
+            # rows and only those are merged, at most collect_limit of them.
+            top_need = max((n - k for k in ranks if n - k <= collect_limit), default=0)
+            if top_need:
+                top = [r[0] for r in vals.orderBy(F.col(_V).desc()).limit(top_need).collect()]
+                for k in ranks:
+                    if n - k <= top_need:
+                        memo[k] = (top[n - 1 - k], top[n - 2 - k] if k + 1 < n else None)
         out: list[float | None] = []
         for p in probs:
             h = (n - 1) * float(p)

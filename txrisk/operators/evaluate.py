@@ -80,3 +80,74 @@ def contamination_sweep(scores: DataFrame, labels: DataFrame, rates=SWEEP_RATES,
 
 
 LEVELS = (NORMAL, LOW, MEDIUM, HIGH)
+
+
+def _labelled_sql(flags_sql: str, labels_sql: str) -> str:
+    return (
+        "SELECT f.nameOrig, f.is_anomaly, CAST(coalesce(l.is_real_fraud, 0) AS INTEGER) AS is_real_fraud"
+        f" FROM ({flags_sql}) AS f LEFT JOIN ({labels_sql}) AS l ON f.nameOrig = l.nameOrig"
+    )
+
+
+def _precision_sql(labelled_sql: str) -> str:
+    return (
+        "SELECT CAST(sum(CASE WHEN is_anomaly = 1 AND is_real_fraud = 1 THEN 1 ELSE 0 END) AS DOUBLE)"
+        " / nullif(sum(CASE WHEN is_anomaly = 1 THEN 1 ELSE 0 END), 0) AS precision,"
+        " CAST(coalesce(sum(CASE WHEN is_anomaly = 1 THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_alerts,"
+        " CAST(coalesce(sum(CASE WHEN is_anomaly = 1 AND is_real_fraud = 1 THEN 1 ELSE 0 END), 0) AS BIGINT)"
+        f" AS n_true_positives FROM ({labelled_sql}) AS x"
+    )
+
+
+def _summary_sql(levels_sql: str) -> str:
+    def tier(name):
+        return f"CAST(sum(CASE WHEN is_anomaly = 1 AND risk_level = '{name}' THEN 1 ELSE 0 END) AS BIGINT)"
+
+    return (
+        "SELECT CAST(count(*) AS BIGINT) AS n_customers,"
+        " CAST(sum(CASE WHEN is_anomaly = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_normal,"
+        " CAST(sum(CASE WHEN is_anomaly = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_alerts,"
+        " CAST(sum(CASE WHEN is_anomaly = 1 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS alert_rate,"
+        f" {tier('HIGH')} AS n_high, {tier('MEDIUM')} AS n_medium, {tier('LOW')} AS n_low"
+        f" FROM ({levels_sql}) AS l"
+    )
+
+
+def _sweep_sql(scores_sql: str, labels_sql: str, rates=SWEEP_RATES) -> str:
+    parts = []
+    for c in rates:
+        parts.append(
+            f"SELECT CAST({c!r} AS DOUBLE) AS contamination, q.cut,"
+            " CAST(sum(CASE WHEN s.score - q.cut > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_alerts,"
+            " CAST(sum(CASE WHEN s.score - q.cut > 0 AND coalesce(l.is_real_fraud, 0) = 1 THEN 1 ELSE 0 END)"
+            " AS BIGINT) AS n_true_positives,"
+            " CAST(sum(CASE WHEN s.score - q.cut > 0 AND coalesce(l.is_real_fraud, 0) = 1 THEN 1 ELSE 0 END)"
+            " AS DOUBLE) / nullif(sum(CASE WHEN s.score - q.cut > 0 THEN 1 ELSE 0 END), 0) AS precision"
+            f" FROM ({scores_sql}) AS s LEFT JOIN ({labels_sql}) AS l ON s.nameOrig = l.nameOrig,"
+            f" (SELECT quantile_cont(score, {1.0 - c!r}) AS cut FROM ({scores_sql}) AS t) AS q"
+            " GROUP BY q.cut"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _sources():
+    from txrisk.operators.features import CUSTOMER_LABELS_SQL
+    from txrisk.operators.risk import ANOMALY_FLAGS_SQL, RISK_LEVELS_SQL
+    from txrisk.operators.scaling import STAND_IN_SCORES_SQL
+
+    return ANOMALY_FLAGS_SQL, RISK_LEVELS_SQL, CUSTOMER_LABELS_SQL, STAND_IN_SCORES_SQL
+
+
+_FLAGS, _LEVELS, _LABELS, _SCORES = _sources()
+
+# Stand-in flags with fraud labels.
+LABELLED_CUSTOMERS_SQL = _labelled_sql(_FLAGS, _LABELS)
+
+# Precision of the stand-in alerts.
+ALERT_PRECISION_SQL = _precision_sql(LABELLED_CUSTOMERS_SQL)
+
+# Totals and tiers of the stand-in scoring.
+RISK_SUMMARY_SQL = _summary_sql(_LEVELS)
+
+# Alerts and precision at each contamination rate.
+CONTAMINATION_SWEEP_SQL = _sweep_sql(_SCORES, _LABELS)

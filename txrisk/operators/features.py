@@ -52,21 +52,24 @@ def _profile_aggregates() -> list[Column]:
     ]
 
 
-def customer_profile(tx: DataFrame, min_transactions: int = 1) -> DataFrame:
+def fraud_label() -> Column:
+    """1 when any row of the group is fraud, else 0."""
+    return F.coalesce(F.max(F.col("isFraud") == F.lit(1)), F.lit(False)).cast("int")
+
+
+def customer_profile(tx: DataFrame, min_transactions: int = 1, with_label: bool = False) -> DataFrame:
     """Profile every non-NULL sender with at least ``min_transactions`` rows.
 
     Names are compared exactly (no trimming or case folding); every row counts,
     repeats included. Means over no values are NULL. The result is unordered;
-    use :func:`order_profiles` at a sink.
+    use :func:`order_profiles` at a sink. ``with_label`` adds the fraud label
+    ``is_real_fraud`` from the same aggregate (for evaluation, never a feature).
     """
-    profile = (
-        tx.where(F.col(KEY).isNotNull())
-        .groupBy(KEY)
-        .agg(*_profile_aggregates())
-    )
+    aggs = _profile_aggregates() + ([fraud_label().alias("is_real_fraud")] if with_label else [])
+    profile = tx.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggs)
     if min_transactions > 1:
         profile = profile.where(F.col("total_transactions") >= F.lit(min_transactions))
-    return profile.select(KEY, *FEATURES)
+    return profile.select(KEY, *FEATURES, *(["is_real_fraud"] if with_label else []))
 
 
 def profile_order() -> list[Column]:
@@ -117,7 +120,7 @@ def customer_labels(tx: DataFrame) -> DataFrame:
     return (
         tx.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
-        .agg(F.coalesce(F.max(F.col("isFraud") == F.lit(1)), F.lit(False)).cast("int").alias("is_real_fraud"))
+        .agg(fraud_label().alias("is_real_fraud"))
     )
 
 

@@ -179,3 +179,101 @@ def feature_correlation(profile: DataFrame, features: list[str] = FEATURES) -> D
     wide = profile.agg(*aggs)
     stack = ", ".join(f"'{a}', '{b}', c{tag}" for a, b, tag in pairs)
     return wide.selectExpr(f"stack({len(pairs)}, {stack}) AS (feature_a, feature_b, corr)")
+
+
+def _histogram_sql(flags_sql: str, bins: int = 50, column: str = "risk_score") -> str:
+    return f"""
+WITH f AS ({flags_sql}),
+r AS (
+  SELECT is_anomaly,
+         CASE WHEN min({column}) = max({column}) THEN min({column}) - 0.5 ELSE min({column}) END AS mn,
+         CASE WHEN min({column}) = max({column}) THEN max({column}) + 0.5 ELSE max({column}) END AS mx,
+         count(*) AS class_size
+  FROM f GROUP BY is_anomaly
+),
+g AS (
+  SELECT r.is_anomaly, CAST(k AS INTEGER) AS bin,
+         r.mn + (k - 1) * (r.mx - r.mn) / {bins} AS lo,
+         CASE WHEN k = {bins} THEN r.mx ELSE r.mn + k * (r.mx - r.mn) / {bins} END AS hi,
+         r.class_size
+  FROM r, range(1, {bins + 1}) AS t(k)
+),
+c AS (
+  SELECT f.is_anomaly,
+         CAST(least(greatest(floor((f.{column} - r.mn) / ((r.mx - r.mn) / {bins})) + 1, 1), {bins}) AS INTEGER) AS bin,
+         count(*) AS n
+  FROM f JOIN r USING (is_anomaly) GROUP BY 1, 2
+)
+SELECT CAST(g.is_anomaly AS INTEGER) AS is_anomaly, g.bin, g.lo, g.hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n, CAST(g.class_size AS BIGINT) AS class_size,
+       coalesce(c.n, 0) / (g.class_size * (g.hi - g.lo)) AS density
+FROM g LEFT JOIN c ON g.is_anomaly = c.is_anomaly AND g.bin = c.bin
+"""
+
+
+def _frequency_sql(profile_sql: str, flags_sql: str) -> str:
+    return (
+        "SELECT p.nameOrig, f.is_anomaly, p.total_transactions,"
+        " CASE WHEN p.total_amount > -1 THEN ln(1 + p.total_amount) END AS log_total_amount"
+        f" FROM ({profile_sql}) AS p JOIN ({flags_sql}) AS f ON p.nameOrig = f.nameOrig"
+    )
+
+
+def _box_sql(profile_sql: str, flags_sql: str, column: str = "cashout_ratio") -> str:
+    return f"""
+WITH v AS (
+  SELECT f.is_anomaly, CAST(p.{column} AS DOUBLE) AS v
+  FROM ({profile_sql}) AS p JOIN ({flags_sql}) AS f ON p.nameOrig = f.nameOrig
+  WHERE p.{column} IS NOT NULL
+),
+q AS (
+  SELECT is_anomaly, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM v GROUP BY is_anomaly
+)
+SELECT CAST(q.is_anomaly AS INTEGER) AS is_anomaly, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3,
+       q.q3 - q.q1 AS iqr,
+       min(CASE WHEN v.v >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.v END) AS lower_whisker,
+       max(CASE WHEN v.v <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.v END) AS upper_whisker,
+       CAST(sum(CASE WHEN v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1)
+                THEN 1 ELSE 0 END) AS BIGINT) AS n_outliers
+FROM q JOIN v USING (is_anomaly)
+GROUP BY q.is_anomaly, q.n, q.q1, q.median, q.q3
+"""
+
+
+def _correlation_sql(profile_sql: str) -> str:
+    parts = []
+    for i, a in enumerate(FEATURES):
+        for b in FEATURES[:i]:
+            xa = f"CASE WHEN {b} IS NOT NULL THEN CAST({a} AS DOUBLE) END"
+            xb = f"CASE WHEN {a} IS NOT NULL THEN CAST({b} AS DOUBLE) END"
+            parts.append(
+                f"SELECT '{a}' AS feature_a, '{b}' AS feature_b,"
+                f" CASE WHEN count({xa}) >= 2 AND min({xa}) < max({xa}) AND min({xb}) < max({xb})"
+                f" THEN covar_pop({xa}, {xb}) / (stddev_pop({xa}) * stddev_pop({xb})) END AS corr"
+                f" FROM ({profile_sql}) AS p"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _sources():
+    from txrisk.operators.features import PROFILE_SQL_TEMPLATE
+    from txrisk.operators.risk import ANOMALY_FLAGS_SQL
+
+    return PROFILE_SQL_TEMPLATE.format(source="tx_log", min_transactions=1), ANOMALY_FLAGS_SQL
+
+
+_PROFILE, _FLAGS = _sources()
+
+# Risk-score density histograms of the stand-in classes.
+SCORE_HISTOGRAM_SQL = _histogram_sql(_FLAGS)
+
+# Transaction count against log volume per customer.
+FREQUENCY_VOLUME_SQL = _frequency_sql(_PROFILE, _FLAGS)
+
+# Cash-out ratio box statistics per stand-in class.
+CASHOUT_BOX_STATS_SQL = _box_sql(_PROFILE, _FLAGS)
+
+# Pairwise correlation of the raw profile features.
+FEATURE_CORRELATION_SQL = _correlation_sql(_PROFILE)

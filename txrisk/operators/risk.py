@@ -114,3 +114,65 @@ def top_alerts(levels: DataFrame, k: int = 20, rank_type: str = "bigint") -> Dat
     return top.select(
         rank.alias("rank"), short_label(F.col(KEY)).alias("label"), KEY, "risk_score", "risk_level"
     )
+
+
+def _flags_sql(scores_sql: str, contamination: float = CONTAMINATION) -> str:
+    return (
+        f"SELECT s.nameOrig, s.score, s.score - q.cut AS risk_score,"
+        f" CAST(s.score - q.cut > 0 AS INTEGER) AS is_anomaly"
+        f" FROM ({scores_sql}) AS s,"
+        f" (SELECT quantile_cont(score, {1.0 - contamination!r}) AS cut FROM ({scores_sql}) AS t) AS q"
+    )
+
+
+def _thresholds_sql(flags_sql: str) -> str:
+    return (
+        "SELECT CAST(count(*) AS BIGINT) AS n_alerts,"
+        " quantile_cont(risk_score, 0.25) AS low, quantile_cont(risk_score, 0.75) AS high"
+        f" FROM ({flags_sql}) AS f WHERE is_anomaly = 1"
+    )
+
+
+def _levels_sql(flags_sql: str) -> str:
+    return (
+        "SELECT f.nameOrig, f.risk_score, f.is_anomaly,"
+        " CASE WHEN f.is_anomaly <> 1 THEN 'NORMAL' WHEN f.risk_score >= t.high THEN 'HIGH'"
+        " WHEN f.risk_score >= t.low THEN 'MEDIUM' ELSE 'LOW' END AS risk_level"
+        f" FROM ({flags_sql}) AS f, ({_thresholds_sql(flags_sql)}) AS t"
+    )
+
+
+def _ranked_sql(levels_sql: str) -> str:
+    return (
+        "SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, nameOrig) AS BIGINT) AS rank,"
+        f" nameOrig, risk_score, risk_level FROM ({levels_sql}) AS l WHERE is_anomaly = 1"
+    )
+
+
+def _top_sql(levels_sql: str, k: int = 20) -> str:
+    return (
+        "SELECT rank, '...' || right(nameOrig, 6) AS label, nameOrig, risk_score, risk_level"
+        f" FROM ({_ranked_sql(levels_sql)}) AS r WHERE rank <= {k}"
+    )
+
+
+def _stand_in_sql() -> str:
+    from txrisk.operators.scaling import STAND_IN_SCORES_SQL
+
+    return STAND_IN_SCORES_SQL
+
+
+# Contamination cut on the stand-in score.
+ANOMALY_FLAGS_SQL = _flags_sql(_stand_in_sql())
+
+# Tier thresholds of the stand-in alerts.
+RISK_THRESHOLDS_SQL = _thresholds_sql(ANOMALY_FLAGS_SQL)
+
+# Risk tier of every customer under the stand-in score.
+RISK_LEVELS_SQL = _levels_sql(ANOMALY_FLAGS_SQL)
+
+# Stand-in alerts ranked by risk.
+RANKED_ALERTS_SQL = _ranked_sql(RISK_LEVELS_SQL)
+
+# The twenty highest-risk stand-in alerts.
+TOP_ALERTS_SQL = _top_sql(RISK_LEVELS_SQL)

@@ -73,6 +73,7 @@ class Scaler:
     mean: tuple[float, ...]
     std: tuple[float, ...]
     constant: tuple[bool, ...]
+    n: int = 0
 
     @property
     def scale(self) -> tuple[float, ...]:
@@ -134,7 +135,7 @@ def fit_scaler(clean: DataFrame, features: list[str] = FEATURES) -> Scaler:
         consts.append(const)
         means.append(_round_sig(row[f"{f}__mean"]))
         stds.append(0.0 if const else _round_sig(row[f"{f}__std"]))
-    return Scaler(tuple(features), tuple(means), tuple(stds), tuple(consts))
+    return Scaler(tuple(features), tuple(means), tuple(stds), tuple(consts), int(row["__n"]))
 
 
 def scaled_diagnostics(scaled: DataFrame, features: list[str] = FEATURES, key: str = KEY) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import approx, evaluate, features, reports, risk, scaling
-from txrisk.schema import KEY
+from txrisk.operators import forest as forest_ops
+from txrisk.plans.model import FitResult, fit_risk_model
+from txrisk.schema import KEY, RESULT_COLUMNS
 from txrisk.session import job_dir, read_table
-from txrisk.sources import feed, profile_imports
+from txrisk.sources import export, feed, profile_imports
 
 FIRST_N = 500000
 
@@ -36,9 +38,14 @@ class FeedRun:
     def tx(self) -> DataFrame:
         return read_table(self.spark, self.folder, "tx_log")
 
+    @cached_property
+    def labelled_profile(self) -> DataFrame:
+        """Profile and fraud label from one aggregate over the feed."""
+        return features.customer_profile(self.tx, with_label=True).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def profile(self) -> DataFrame:
-        return features.customer_profile(self.tx).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.labelled_profile.drop("is_real_fraud")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -54,7 +61,7 @@ class FeedRun:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return features.customer_labels(self.tx)
+        return self.labelled_profile.select(KEY, "is_real_fraud")
 
     @cached_property
     def stand_in(self) -> DataFrame:
@@ -68,6 +75,28 @@ class FeedRun:
     def stand_in_levels(self) -> DataFrame:
         return risk.with_risk_levels(self.stand_in_flags)
 
+    method = "xxhash64"
+
+    @cached_property
+    def fit(self) -> FitResult:
+        return fit_risk_model(self.labelled_profile, method=self.method)
+
+    @cached_property
+    def forest_flags(self) -> DataFrame:
+        """Raw profile, label, score, risk score and flag of every customer."""
+        return risk.flag_with_cut(self.fit.scored, self.fit.model.cut)
+
+    @cached_property
+    def results(self) -> DataFrame:
+        """The results table: raw profile, flag, risk score and tier."""
+        return risk.with_risk_levels(self.forest_flags).select(*RESULT_COLUMNS)
+
+
+class HashedRun(FeedRun):
+    """A run whose every draw, samples included, is an MD5 hash."""
+
+    method = "md5"
+
 
 def _run(spark: SparkSession, folder: str) -> FeedRun:
     return FeedRun(spark, folder)
@@ -134,7 +163,7 @@ def active_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud label of every sender."""
-    return _run(spark, folder).labels
+    return features.customer_labels(_run(spark, folder).tx)
 
 
 def profile_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,3 +327,72 @@ def scale_imported_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Imported feature rows scaled with the scaler fitted on the feed."""
     scaler = _run(spark, folder).scaler
     return scaler.transform(scaling.clean_features(_latest_imports(spark, folder)))
+
+
+# --- the isolation forest --------------------------------------------------
+
+
+def forest_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded training sample of every tree."""
+    return _run(spark, folder).fit.samples.select("tree_id", KEY)
+
+
+def forest_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted forest as a node table."""
+    return _run(spark, folder).fit.nodes
+
+
+def forest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape of every fitted tree."""
+    return forest_ops.forest_summary(_run(spark, folder).fit.nodes)
+
+
+def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest score, risk score and flag of every customer."""
+    return _run(spark, folder).forest_flags.select(KEY, "score", "risk_score", "is_anomaly")
+
+
+def hashed_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest scores where every draw is an MD5 hash that other engines can replay."""
+    return HashedRun(spark, folder).forest_flags.select(KEY, "score", "risk_score", "is_anomaly")
+
+
+def risk_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw profile with anomaly flag, risk score and tier."""
+    return _run(spark, folder).results
+
+
+def forest_alert_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision of the forest's alerts against fraud labels."""
+    return evaluate.alert_precision(_run(spark, folder).forest_flags)
+
+
+def forest_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, alerts and tiers of the forest scoring."""
+    return evaluate.risk_summary(_run(spark, folder).results)
+
+
+def forest_top_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty riskiest forest alerts."""
+    return risk.top_alerts(_run(spark, folder).results, 20, rank_type="int")
+
+
+def forest_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Density histograms of the forest risk score per class."""
+    return reports.score_histogram(_run(spark, folder).results)
+
+
+def score_imported_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Imported profiles scored with the model fitted on the feed, never refitted."""
+    model = _run(spark, folder).fit.model
+    return model.flag(_latest_imports(spark, folder)).select(KEY, "score", "risk_score", "is_anomaly")
+
+
+def export_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every scored customer as CSV in profile order; read it back."""
+    return export.export_results(_run(spark, folder).results, job_dir(spark, "results_csv"))
+
+
+def export_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the alerts as CSV, highest risk first; read them back."""
+    return export.export_alerts(_run(spark, folder).results, job_dir(spark, "alerts_csv"), single_file=True)

@@ -33,3 +33,22 @@ SELECT * EXCLUDE (rn) FROM (
   FROM profile_imports WHERE nameOrig IS NOT NULL
 ) AS t WHERE rn = 1
 """
+
+
+def _import_sql():
+    from txrisk.operators.scaling import FEATURES as F11
+    from txrisk.operators.scaling import SCALER_STATS_SQL, _clean_sql, _scaled_sql
+
+    clean = _clean_sql(f"({LATEST_IMPORTED_PROFILES_SQL}) AS p")
+    audit = (
+        "SELECT CAST(count(*) AS BIGINT) AS n_customers, CAST("
+        + " + ".join(f"sum(CASE WHEN {f} IS NULL OR isnan(CAST({f} AS DOUBLE)) THEN 1 ELSE 0 END)" for f in F11)
+        + " AS BIGINT) AS n_nan, CAST("
+        + " + ".join(f"sum(CASE WHEN isinf(CAST({f} AS DOUBLE)) THEN 1 ELSE 0 END)" for f in F11)
+        + f" AS BIGINT) AS n_inf FROM ({LATEST_IMPORTED_PROFILES_SQL}) AS p"
+    )
+    return audit, clean, _scaled_sql(clean, SCALER_STATS_SQL)
+
+
+# Invalid cells, cleaned rows and scaled rows of the latest imported profiles.
+IMPORT_VALUE_AUDIT_SQL, CLEAN_IMPORTED_PROFILES_SQL, SCALE_IMPORTED_PROFILES_SQL = _import_sql()
