@@ -18,7 +18,7 @@ from txrisk.operators import forest as forest_ops
 from txrisk.plans.model import FitResult, fit_risk_model
 from txrisk.schema import KEY, RESULT_COLUMNS
 from txrisk.session import job_dir, read_table
-from txrisk.sources import export, feed, profile_imports
+from txrisk.sources import csv_lines, export, feed, profile_imports
 
 FIRST_N = 500000
 
@@ -396,3 +396,40 @@ def export_results(spark: SparkSession, folder: str) -> DataFrame:
 def export_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alerts as CSV, highest risk first; read them back."""
     return export.export_alerts(_run(spark, folder).results, job_dir(spark, "alerts_csv"), single_file=True)
+
+
+# --- delivered CSV files ---------------------------------------------------
+
+
+def _delivery(spark: SparkSession, folder: str) -> csv_lines.CsvDelivery:
+    return csv_lines.CsvDelivery(read_table(spark, folder, "tx_csv_lines"))
+
+
+def csv_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Header check of every delivered file, before any data is read."""
+    return csv_lines.csv_file_check(read_table(spark, folder, "tx_csv_lines"))
+
+
+def csv_value_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed data lines per delivered file."""
+    return _delivery(spark, folder).check
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every loadable file; rejected files are recorded with the reason."""
+    delivery = _delivery(spark, folder)
+    delivery.rejected().write.mode("overwrite").parquet(job_dir(spark, "rejected_files"))
+    return delivery.loaded()
+
+
+def csv_ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, files, rejected files and fraud rate of the CSV load."""
+    return _delivery(spark, folder).summary()
+
+
+def risk_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from delivered files to exported results."""
+    from txrisk.plans.pipeline import run_pipeline
+
+    out = job_dir(spark, "risk_run")
+    return run_pipeline(read_table(spark, folder, "tx_csv_lines"), out).results

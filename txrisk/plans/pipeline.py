@@ -1,0 +1,74 @@
+"""The whole risk job, from delivered CSV files to exported results and reports.
+
+Validate headers and reject bad files, load the rest, store the loaded
+transactions (replacing the earlier table), profile every sender, fit the
+scaler, forest and cut, tier the alerts, evaluate them against the fraud
+labels, and write results, alerts, metrics and report tables. Every output
+is replaced on a rerun.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+from txrisk.operators import evaluate, features, forest, reports, risk
+from txrisk.plans.model import fit_risk_model
+from txrisk.schema import RESULT_COLUMNS
+from txrisk.sources import csv_lines, export
+
+
+@dataclass
+class PipelineOutputs:
+    results: DataFrame
+    alerts: DataFrame
+    metrics: DataFrame
+    summary: DataFrame
+    folder: str
+
+
+def run_pipeline(
+    lines: DataFrame,
+    out: str,
+    num_trees: int = forest.NUM_TREES,
+    max_samples: int = forest.MAX_SAMPLES,
+    seed: int = forest.SEED,
+    contamination: float = risk.CONTAMINATION,
+) -> PipelineOutputs:
+    """Run every step on the delivered ``lines``, writing all outputs under ``out``."""
+    spark = lines.sparkSession
+    delivery = csv_lines.CsvDelivery(lines)
+    delivery.check.write.mode("overwrite").parquet(f"{out}/file_check")
+    delivery.rejected().write.mode("overwrite").parquet(f"{out}/rejected_files")
+    delivery.loaded().write.mode("overwrite").parquet(f"{out}/transactions")
+    tx = spark.read.parquet(f"{out}/transactions")
+    delivery.summary().write.mode("overwrite").parquet(f"{out}/load_summary")
+
+    profile = features.customer_profile(tx, with_label=True).persist(StorageLevel.MEMORY_AND_DISK)
+    fit = fit_risk_model(profile, num_trees, max_samples, seed, contamination)
+    flags = risk.flag_with_cut(fit.scored, fit.model.cut)
+    levels = risk.with_risk_levels(flags).persist(StorageLevel.MEMORY_AND_DISK)
+    results = levels.select(*RESULT_COLUMNS)
+
+    fit.nodes.write.mode("overwrite").parquet(f"{out}/forest_nodes")
+    export.export_results(results, f"{out}/results_csv")
+    export.export_alerts(results, f"{out}/alerts_csv", single_file=True)
+    metrics = evaluate.alert_precision(levels)
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    summary = evaluate.risk_summary(levels)
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    raw = profile.drop("is_real_fraud")
+    reports.score_histogram(levels).write.mode("overwrite").parquet(f"{out}/report_score_histogram")
+    risk.top_alerts(levels, 20, rank_type="int").write.mode("overwrite").parquet(f"{out}/report_top_alerts")
+    reports.frequency_volume(raw, levels).write.mode("overwrite").parquet(f"{out}/report_frequency_volume")
+    reports.cashout_box_stats(raw, levels).write.mode("overwrite").parquet(f"{out}/report_cashout_box")
+    reports.feature_correlation(raw).write.mode("overwrite").parquet(f"{out}/report_correlation")
+    return PipelineOutputs(
+        results=export.read_results_csv(spark, f"{out}/results_csv"),
+        alerts=export.read_results_csv(spark, f"{out}/alerts_csv"),
+        metrics=spark.read.parquet(f"{out}/metrics"),
+        summary=spark.read.parquet(f"{out}/summary"),
+        folder=out,
+    )
