@@ -174,6 +174,11 @@ CUSTOMER_FEATURES_FLOAT32_SQL = PROFILE_SQL_TEMPLATE.format(
     min_transactions=1,
 )
 
+# Customer profile over the distinct transactions of the feed (repeats delivered once).
+DISTINCT_FEED_PROFILE_SQL = PROFILE_SQL_TEMPLATE.format(
+    source="(SELECT DISTINCT * FROM tx_log) AS d", min_transactions=1
+)
+
 # Senders with at least ten rows.
 ACTIVE_CUSTOMERS_SQL = """
 SELECT nameOrig, CAST(count(*) AS BIGINT) AS total_transactions

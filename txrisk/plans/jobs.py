@@ -429,7 +429,14 @@ def csv_ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job from delivered files to exported results."""
-    from txrisk.plans.pipeline import run_pipeline
+    from txrisk.plans.full_run import run_pipeline
 
     out = job_dir(spark, "risk_run")
     return run_pipeline(read_table(spark, folder, "tx_csv_lines"), out).results
+
+
+def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile table maintained by merging the feed's daily deliveries in order."""
+    from txrisk.plans.upsert import upsert_daily
+
+    return upsert_daily(_run(spark, folder).tx, job_dir(spark, "profile_upsert"))
