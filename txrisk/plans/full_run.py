@@ -29,7 +29,7 @@ class PipelineOutputs:
     folder: str
 
 
-def run_pipeline(
+def run_risk_job(
     lines: DataFrame,
     out: str,
     num_trees: int = forest.NUM_TREES,

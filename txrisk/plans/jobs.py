@@ -429,10 +429,10 @@ def csv_ingest_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job from delivered files to exported results."""
-    from txrisk.plans.full_run import run_pipeline
+    from txrisk.plans.full_run import run_risk_job
 
     out = job_dir(spark, "risk_run")
-    return run_pipeline(read_table(spark, folder, "tx_csv_lines"), out).results
+    return run_risk_job(read_table(spark, folder, "tx_csv_lines"), out).results
 
 
 def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
