@@ -25,9 +25,9 @@ def data_dir(scale: str) -> str:
 def spark():
     from txrisk.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=8, app="txrisk-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="txrisk-test-"))
+    session = build_session(
+        "local[4]", shuffle_partitions=8, app="txrisk-tests", checkpoint_dir=tempfile.mkdtemp(prefix="txrisk-test-")
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -65,55 +65,65 @@ def _select(vals: DataFrame, n: int, lo: float, hi: float, k: int, buckets: int,
             raise RuntimeError("rank outside the value range")
 
 
+def _interpolate(n: int, probs: list[float], value_at) -> list[float | None]:
+    out: list[float | None] = []
+    for p in probs:
+        h = (n - 1) * float(p)
+        k = int(math.floor(h))
+        frac = h - k
+        a, b = value_at(k)
+        out.append(a + frac * (b - a) if frac > 0 and b is not None else a)
+    return out
+
+
 def exact_quantiles(
     df: DataFrame,
     column: str,
     probs: list[float],
     buckets: int = 1024,
     collect_limit: int = 20000,
+    n: int | None = None,
 ) -> tuple[int, list[float | None]]:
     """Exact interpolated percentiles of ``column`` (NULL and NaN skipped).
 
-    Returns (n, [q for each p]); every q is None when n is 0.
+    Returns (n, [q for each p]); every q is None when n is 0. Pass ``n`` when
+    the count of non-NULL values is already known, to save a pass.
+
+    Cheapest first: when the values number at most ``collect_limit``, or every
+    wanted rank lies within ``collect_limit`` of the top, one top-k pass
+    returns them in order; otherwise bounded histograms narrow the range.
     """
-    vals = (
-        df.select(F.col(column).cast("double").alias(_V))
-        .where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    vals = df.select(F.col(column).cast("double").alias(_V)).where(
+        F.col(_V).isNotNull() & ~F.isnan(F.col(_V))
     )
+    if n is None:
+        head = [r[0] for r in vals.orderBy(_V).limit(collect_limit + 1).collect()]
+        if len(head) <= collect_limit:
+            n = len(head)
+            if n == 0:
+                return 0, [None for _ in probs]
+            return n, _interpolate(n, probs, lambda k: (head[k], head[k + 1] if k + 1 < n else None))
+        n = vals.count()
+    if n == 0:
+        return 0, [None for _ in probs]
+    ranks = [int(math.floor((n - 1) * float(p))) for p in probs]
+    top_need = max(n - k for k in ranks)
+    if top_need <= collect_limit:
+        # Every rank sits near the top: each task keeps its best rows and
+        # only those are merged.
+        top = [r[0] for r in vals.orderBy(F.col(_V).desc()).limit(top_need).collect()]
+        return n, _interpolate(n, probs, lambda k: (top[n - 1 - k], top[n - 2 - k] if k + 1 < n else None))
+    vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        st = vals.agg(F.count(F.lit(1)).alias("n"), F.min(_V).alias("lo"), F.max(_V).alias("hi")).first()
-        n, lo, hi = int(st["n"]), st["lo"], st["hi"]
-        if n == 0:
-            return 0, [None for _ in probs]
+        st = vals.agg(F.min(_V).alias("lo"), F.max(_V).alias("hi")).first()
         memo: dict[int, tuple[float, float | None]] = {}
-        ranks = [int(math.floor((n - 1) * float(p))) for p in probs]
-        if n <= collect_limit:
-            ordered = [r[0] for r in vals.orderBy(_V).collect()]
-            for k in ranks:
-                memo[k] = (ordered[k], ordered[k + 1] if k + 1 < n else None)
-        else:
-            # Ranks near the top come from a top-k: each task keeps its best
-            # rows and only those are merged, at most collect_limit of them.
-            top_need = max((n - k for k in ranks if n - k <= collect_limit), default=0)
-            if top_need:
-                top = [r[0] for r in vals.orderBy(F.col(_V).desc()).limit(top_need).collect()]
-                for k in ranks:
-                    if n - k <= top_need:
-                        memo[k] = (top[n - 1 - k], top[n - 2 - k] if k + 1 < n else None)
-        out: list[float | None] = []
-        for p in probs:
-            h = (n - 1) * float(p)
-            k = int(math.floor(h))
-            frac = h - k
+
+        def value_at(k: int):
             if k not in memo:
-                memo[k] = _select(vals, n, lo, hi, k, buckets, collect_limit)
-            a, b = memo[k]
-            if frac > 0 and b is not None:
-                out.append(a + frac * (b - a))
-            else:
-                out.append(a)
-        return n, out
+                memo[k] = _select(vals, n, st["lo"], st["hi"], k, buckets, collect_limit)
+            return memo[k]
+
+        return n, _interpolate(n, probs, value_at)
     finally:
         vals.unpersist()
 

@@ -101,31 +101,32 @@ def draw_tree_samples(
     if psi == 0:
         raise ValueError("cannot fit a forest on no rows")
 
-    def draw(bound: float) -> DataFrame:
-        # Only (tree, key) pairs are exploded and hashed; features are joined
-        # back to the chosen pairs, at most trees x psi rows.
+    def choose(bound: float) -> DataFrame:
+        # Only (tree, key) pairs are exploded and hashed; the per-tree top-psi
+        # keeps at most trees x psi keys.
         cand = rows.select(
             F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id"), F.col(key)
         ).withColumn("_u", uniform_draw(seed, F.col("tree_id"), F.col(key), method))
         if bound < 1.0:
             cand = cand.where(F.col("_u") < F.lit(bound))
         w = Window.partitionBy("tree_id").orderBy(F.col("_u"), F.col(key))
-        chosen = (
+        return (
             cand.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") <= F.lit(psi))
             .select(F.col("tree_id").cast("int").alias("tree_id"), key)
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        return rows.join(F.broadcast(chosen), key).select("tree_id", *rows.columns)
 
     bound = CANDIDATE_FACTOR * psi / n + 16.0 / n
-    samples = draw(bound).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = choose(bound)
     if bound < 1.0:
-        per_tree = samples.groupBy("tree_id").count()
-        full = per_tree.where(F.col("count") == F.lit(psi)).count()
-        if full != num_trees:
-            samples.unpersist()
-            samples = draw(1.0).persist(StorageLevel.MEMORY_AND_DISK)
-    return samples
+        counts = {r["tree_id"]: r["count"] for r in chosen.groupBy("tree_id").count().collect()}
+        if len(counts) != num_trees or any(c != psi for c in counts.values()):
+            chosen.unpersist()
+            chosen = choose(1.0)
+    # The chosen keys are bounded by trees x psi, so they are broadcast to
+    # pick the sampled rows' features in one narrow pass.
+    return rows.join(F.broadcast(chosen), key).select("tree_id", *rows.columns)
 
 
 def fit_forest(
@@ -133,23 +134,36 @@ def fit_forest(
     sample_size_: int,
     seed: int = SEED,
     features: list[str] = FEATURES,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Grow every tree from its sample; one ``applyInPandas`` group per tree."""
+    """Grow every tree from its sample.
+
+    The samples (at most trees x psi rows, a size fixed by the parameters) are
+    hash-partitioned by ``tree_id`` so each task grows whole trees; a task
+    gathers its partition's Arrow batches and grows its trees one by one.
+    """
     _ship_kernels()
     max_depth = isolation.depth_limit(sample_size_)
     cols = list(features)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = int(pdf["tree_id"].iloc[0])
-        x = pdf[cols].to_numpy(dtype="float64")
-        nodes = isolation.grow_tree(x, tree, seed, max_depth)
-        out = pd.DataFrame(nodes, columns=["node_id", "depth", "n_samples", "feature_idx", "threshold"])
-        out.insert(0, "tree_id", tree)
-        out["feature_idx"] = out["feature_idx"].astype("Int32")
-        out["threshold"] = out["threshold"].astype("float64")
-        return out
-
-    return samples.select("tree_id", *cols).groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
+    spark = samples.sparkSession
+    tasks = tasks or max(1, spark.sparkContext.defaultParallelism)
+
+    def grow(batches):
+        parts = [pdf for pdf in batches if len(pdf)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        out = []
+        for tree, rows in pdf.groupby("tree_id", sort=True):
+            x = rows[cols].to_numpy(dtype="float64")
+            for node in isolation.grow_tree(x, int(tree), seed, max_depth):
+                out.append((int(tree), *node))
+        frame = pd.DataFrame(out, columns=["tree_id", "node_id", "depth", "n_samples", "feature_idx", "threshold"])
+        frame["feature_idx"] = frame["feature_idx"].astype("Int32")
+        frame["threshold"] = frame["threshold"].astype("float64")
+        yield frame
+
+    return samples.select("tree_id", *cols).repartition(tasks, "tree_id").mapInPandas(grow, NODE_SCHEMA)
 
 
 @dataclass

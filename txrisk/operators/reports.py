@@ -161,24 +161,42 @@ def feature_correlation(profile: DataFrame, features: list[str] = FEATURES) -> D
 
     Strict lower triangle: ``feature_a`` comes after ``feature_b`` in profile
     order. NULL when fewer than two rows pair up or either side is constant
-    over them; never a division error. One aggregate computes every pair.
+    over them; never a division error. Each row is stacked into one row per
+    pair where both values are present, and a grouped aggregate over the
+    pairs (map-side partial, one group per pair) computes all of them.
     """
-    cols = {f: F.col(f).cast("double") for f in features}
-    aggs = []
-    pairs = []
-    for i, a in enumerate(features):
-        for b in features[:i]:
-            both = cols[a].isNotNull() & cols[b].isNotNull()
-            xa, xb = F.when(both, cols[a]), F.when(both, cols[b])
-            tag = f"{i}_{features.index(b)}"
-            pairs.append((a, b, tag))
-            n = F.count(xa)
-            varying = (F.min(xa) < F.max(xa)) & (F.min(xb) < F.max(xb)) & (n >= F.lit(2))
-            ratio = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
-            aggs.append(F.when(varying, ratio).alias(f"c{tag}"))
-    wide = profile.agg(*aggs)
-    stack = ", ".join(f"'{a}', '{b}', c{tag}" for a, b, tag in pairs)
-    return wide.selectExpr(f"stack({len(pairs)}, {stack}) AS (feature_a, feature_b, corr)")
+    pairs = [(a, b) for i, a in enumerate(features) for b in features[:i]]
+    stacked = profile.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("feature_a"),
+                        F.lit(b).alias("feature_b"),
+                        F.col(a).cast("double").alias("x"),
+                        F.col(b).cast("double").alias("y"),
+                    )
+                    for a, b in pairs
+                ]
+            )
+        ).alias("p")
+    ).select("p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = stacked.groupBy("feature_a", "feature_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
+        F.covar_pop("x", "y").alias("cov"),
+        F.stddev_pop("x").alias("sx"),
+        F.stddev_pop("y").alias("sy"),
+    )
+    corr = F.when(
+        (F.col("n") >= F.lit(2)) & F.col("x_varies") & F.col("y_varies"),
+        F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")),
+    )
+    grid = profile.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
+    # Both sides hold at most one row per feature pair: a size fixed by the feature list.
+    return grid.join(F.broadcast(stats.select("feature_a", "feature_b", corr.alias("corr"))),
+                     ["feature_a", "feature_b"], "left")
 
 
 def _histogram_sql(flags_sql: str, bins: int = 50, column: str = "risk_score") -> str:

@@ -19,9 +19,11 @@ CONTAMINATION = 0.01
 TIER_PERCENTILES = (0.25, 0.75)
 
 
-def contamination_cut(scores: DataFrame, contamination: float = CONTAMINATION, column: str = "score") -> float | None:
-    """The interpolated (1 - contamination) quantile of the scores."""
-    return exact_quantiles(scores, column, [1.0 - contamination])[1][0]
+def contamination_cut(
+    scores: DataFrame, contamination: float = CONTAMINATION, column: str = "score", n: int | None = None
+) -> float | None:
+    """The interpolated (1 - contamination) quantile of the scores (``n`` if known)."""
+    return exact_quantiles(scores, column, [1.0 - contamination], n=n)[1][0]
 
 
 def flag_with_cut(scores: DataFrame, cut: float | None, column: str = "score") -> DataFrame:

@@ -83,6 +83,6 @@ def fit_risk_model(
     nodes_df = forest_ops.fit_forest(samples, psi, seed)
     fitted = forest_ops.FittedForest.from_nodes(nodes_df, num_trees, psi)
     scored = score_profiles(profiles, scaler, fitted).persist(StorageLevel.MEMORY_AND_DISK)
-    cut = risk.contamination_cut(scored, contamination)
+    cut = risk.contamination_cut(scored, contamination, n=n)
     model = RiskModel(scaler, fitted, cut, contamination)
     return FitResult(model, samples, fitted.node_frame(spark), scored, n)

@@ -9,14 +9,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "txrisk") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "txrisk",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session with the settings this library is tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time and splits skewed join partitions; the UI stays off.
+    ``checkpoint_dir`` names the shared folder for checkpoints and job tables.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -34,18 +43,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) is a fresh local folder made and set.
+    It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
+    the context). Only when the session names none (a local run or a test) is
+    a fresh local folder made and set as the checkpoint folder.
     """
-    conf = spark.sparkContext.getConf()
-    path = spark.conf.get("spark.checkpoint.dir", None) or conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        path = current.get() if current.isDefined() else None
     if not path:
         path = tempfile.mkdtemp(prefix="txrisk-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 

@@ -54,7 +54,7 @@ def _write(df: DataFrame, path: str) -> None:
 
 def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     try:
-        return spark.read.option("basePath", root).parquet(f"{root}/batch_id=*")
+        return spark.read.schema(schema).parquet(root)
     except Exception as err:  # nothing written yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)

@@ -160,11 +160,8 @@ class ProfileStore:
 
     def _read(self, table: str, schema: str) -> DataFrame:
         try:
-            return (
-                self.spark.read.schema(schema)
-                .option("basePath", self._path(table))
-                .parquet(f"{self._path(table)}/batch_id=*")
-            )
+            # One root path: its partition folders are listed on the driver.
+            return self.spark.read.schema(schema).parquet(self._path(table))
         except Exception as err:  # no partition written yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return self.spark.createDataFrame([], schema)
