@@ -97,23 +97,15 @@ def test_store_batch_applied_twice_changes_nothing(spark, tx):
     assert_profiles_equal(store.profiles(), want)
 
 
-def test_live_scores_and_first_alerts(spark, tx):
+@pytest.fixture(scope="module")
+def model(spark, tx):
     profile = features.customer_profile(tx, with_label=True)
-    fit = fit_risk_model(profile, num_trees=20, max_samples=16, contamination=0.2)
-    model = fit.model
-    work = tempfile.mkdtemp()
-    land(tx, f"{work}/landing", bounds(tx, 3))
-    glob = f"{work}/landing/delivery_*/*.parquet"
-    live.run_live_profiles(live.feed_stream(spark, glob), f"{work}/out", f"{work}/ckpt", model=model, alerts=True)
-    final = features.customer_profile(feed.dedupe_transactions(tx))
-    want = rows_by_key(model.flag(final).select(KEY, "score", "risk_score", "is_anomaly"))
-    got = rows_by_key(live.live_scores(spark, f"{work}/out"))
-    assert set(got) == set(want)
-    for k in want:
-        assert got[k]["score"] == pytest.approx(want[k]["score"], abs=1e-12)
-        assert got[k]["is_anomaly"] == want[k]["is_anomaly"]
+    return fit_risk_model(profile, num_trees=20, max_samples=16, contamination=0.2).model
+
 
-    # Brute force: score the profile after every distinct transaction of a customer.
+@pytest.fixture(scope="module")
+def expected_alerts(spark, tx, model):
+    """Brute force: score the profile after every distinct transaction of each customer."""
     distinct = feed.dedupe_transactions(tx).where(F.col(KEY).isNotNull()).collect()
     by_customer = {}
     for r in distinct:
@@ -127,6 +119,26 @@ def test_live_scores_and_first_alerts(spark, tx):
             if flagged["is_anomaly"] == 1:
                 expected[cust] = (rows[i]["tx_id"], flagged["risk_score"])
                 break
+    return expected
+
+
+@pytest.mark.parametrize("slice_seconds", [60, 10**8])
+def test_live_scores_and_first_alerts(spark, tx, model, expected_alerts, monkeypatch, slice_seconds):
+    from txrisk.streaming import store
+
+    monkeypatch.setattr(store, "CHUNK_SECONDS", slice_seconds)
+    work = tempfile.mkdtemp()
+    land(tx, f"{work}/landing", bounds(tx, 3))
+    glob = f"{work}/landing/delivery_*/*.parquet"
+    live.run_live_profiles(live.feed_stream(spark, glob), f"{work}/out", f"{work}/ckpt", model=model, alerts=True)
+    final = features.customer_profile(feed.dedupe_transactions(tx))
+    want = rows_by_key(model.flag(final).select(KEY, "score", "risk_score", "is_anomaly"))
+    got = rows_by_key(live.live_scores(spark, f"{work}/out"))
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k]["score"] == pytest.approx(want[k]["score"], abs=1e-12)
+        assert got[k]["is_anomaly"] == want[k]["is_anomaly"]
+    expected = expected_alerts
     alerts = rows_by_key(live.live_alerts(spark, f"{work}/out"))
     assert set(alerts) == set(expected)
     for k, (tx_id, score) in expected.items():

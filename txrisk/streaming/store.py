@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from txrisk.schema import CASH_OUT, FEATURES, KEY, TRANSFER, TX_COLUMNS
 
+# Width of the arrival-time slices that bound one task's share of a customer's rows.
+CHUNK_SECONDS = 60
+
 STATE_COLUMNS = [
     "n_tx",
     "n_amt",
@@ -223,49 +226,126 @@ class ProfileStore:
     def running_profiles(self, new_tx: DataFrame, batch: int) -> DataFrame:
         """The profile after each new transaction, in (received_at, tx_id) order.
 
-        Continues from each customer's state before ``batch``. Call before
-        :meth:`apply` for the same batch, or after it: only earlier batches
-        are read.
+        Continues from each customer's state before ``batch`` (only earlier
+        batches are read). No step gathers one customer's rows in one task: a
+        customer's rows are cut into ``CHUNK_SECONDS`` slices of arrival time;
+        slice totals are grouped aggregates, a running sum over a customer's
+        slices gives what came before each slice, and a window over one slice
+        gives the running values inside it. Amounts are summed as deviations
+        from a per-customer reference (the earlier mean, else this batch's
+        mean), so the running spread never comes from a difference of large
+        sums.
         """
-        order = [F.col("received_at"), F.col("tx_id")]
         rows = new_tx.where(F.col(KEY).isNotNull()).select(*TX_COLUMNS)
-        first_pair = Window.partitionBy(KEY, "nameDest").orderBy(*order)
-        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest", F.lit(True).alias("_seen"))
-        rows = (
-            rows.withColumn("_pair_rank", F.row_number().over(first_pair))
-            .join(seen, [KEY, "nameDest"], "left")
-            .withColumn(
-                "_new_dest",
-                (F.col("nameDest").isNotNull() & F.col("_seen").isNull() & (F.col("_pair_rank") == 1)).cast("int"),
-            )
+        customers = rows.select(KEY).distinct()
+        prior = self.prior_state(batch, customers)
+
+        first_of_pair = (
+            rows.where(F.col("nameDest").isNotNull())
+            .groupBy(KEY, "nameDest")
+            .agg(F.min(F.struct("received_at", "tx_id")).alias("_first"))
+        )
+        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest")
+        new_dest = first_of_pair.join(seen, [KEY, "nameDest"], "left_anti").select(
+            F.col("_first.tx_id").alias("tx_id"), F.lit(1).alias("_new_dest")
+        )
+        ref = (
+            rows.groupBy(KEY)
+            .agg(F.avg("amount").alias("_batch_mean"))
+            .join(prior.select(KEY, "mean_amt"), KEY, "left")
+            .select(KEY, F.coalesce("mean_amt", "_batch_mean", F.lit(0.0)).alias("_k"))
         )
-        w = Window.partitionBy(KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         amount = F.col("amount")
+        dev = amount - F.col("_k")
         delta = F.col("oldbalanceOrg") - F.col("newbalanceOrig")
-        running = rows.select(
+        chunk = F.floor(F.unix_micros("received_at") / F.lit(CHUNK_SECONDS * 1_000_000))
+        rows = (
+            rows.join(new_dest, "tx_id", "left")
+            .join(ref, KEY)
+            .select(
+                KEY,
+                "tx_id",
+                "received_at",
+                "_k",
+                chunk.alias("_chunk"),
+                amount.alias("_amt"),
+                dev.alias("_dev"),
+                (dev * dev).alias("_dev2"),
+                F.col("oldbalanceOrg").alias("_bal"),
+                delta.alias("_delta"),
+                (F.col("type") == F.lit(CASH_OUT)).cast("int").alias("_cashout"),
+                (F.col("type") == F.lit(TRANSFER)).cast("int").alias("_transfer"),
+                F.coalesce(F.col("_new_dest"), F.lit(0)).alias("_dest"),
+            )
+        )
+
+        def totals(over=None, prefix: str = ""):
+            def w(c):
+                return c.over(over) if over is not None else c
+
+            return [
+                w(F.count(F.lit(1))).alias(f"{prefix}n_tx"),
+                w(F.count("_amt")).alias(f"{prefix}n_amt"),
+                w(F.sum("_dev")).alias(f"{prefix}s1"),
+                w(F.sum("_dev2")).alias(f"{prefix}s2"),
+                w(F.max("_amt")).alias(f"{prefix}max_amt"),
+                w(F.min("_amt")).alias(f"{prefix}min_amt"),
+                w(F.count("_bal")).alias(f"{prefix}n_bal"),
+                w(F.sum("_bal")).alias(f"{prefix}sum_bal"),
+                w(F.count("_delta")).alias(f"{prefix}n_delta"),
+                w(F.sum("_delta")).alias(f"{prefix}sum_delta"),
+                w(F.sum("_cashout")).alias(f"{prefix}n_cashout"),
+                w(F.sum("_transfer")).alias(f"{prefix}n_transfer"),
+                w(F.sum("_dest")).alias(f"{prefix}n_dest"),
+            ]
+
+        slices = rows.groupBy(KEY, "_chunk").agg(*[c for c in totals()])
+        before = Window.partitionBy(KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        names = ["n_tx", "n_amt", "s1", "s2", "max_amt", "min_amt", "n_bal", "sum_bal", "n_delta", "sum_delta",
+                 "n_cashout", "n_transfer", "n_dest"]
+        earlier = slices.select(
+            KEY,
+            "_chunk",
+            *[
+                (F.max(n) if n == "max_amt" else F.min(n) if n == "min_amt" else F.sum(n)).over(before).alias(f"p_{n}")
+                for n in names
+            ],
+        )
+        inside = Window.partitionBy(KEY, "_chunk").orderBy("received_at", "tx_id").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        running = rows.select(KEY, "_chunk", "tx_id", "received_at", "_k", *totals(inside, "r_"))
+        joined = running.join(earlier, [KEY, "_chunk"]).join(prior.alias("a"), KEY, "left")
+
+        def z(c):
+            return F.coalesce(F.col(c), F.lit(0))
+
+        n_prior = z("a.n_amt")
+        shift = F.coalesce(F.col("a.mean_amt"), F.col("_k")) - F.col("_k")
+        n_amt = n_prior + z("p_n_amt") + z("r_n_amt")
+        s1 = n_prior * shift + z("p_s1") + z("r_s1")
+        s2 = z("a.m2_amt") + n_prior * shift * shift + z("p_s2") + z("r_s2")
+        mean = F.when(n_amt > 0, F.col("_k") + s1 / n_amt)
+        state = joined.select(
             KEY,
             "tx_id",
             "received_at",
-            F.count(F.lit(1)).over(w).alias("n_tx"),
-            F.count(amount).over(w).alias("n_amt"),
-            F.sum(amount).over(w).alias("sum_amt"),
-            F.avg(amount).over(w).alias("mean_amt"),
-            (F.var_pop(amount).over(w) * F.count(amount).over(w)).alias("m2_amt"),
-            F.max(amount).over(w).alias("max_amt"),
-            F.min(amount).over(w).alias("min_amt"),
-            F.count("oldbalanceOrg").over(w).alias("n_bal"),
-            F.sum("oldbalanceOrg").over(w).alias("sum_bal"),
-            F.count(delta).over(w).alias("n_delta"),
-            F.sum(delta).over(w).alias("sum_delta"),
-            F.count(F.when(F.col("type") == F.lit(CASH_OUT), 1)).over(w).alias("n_cashout"),
-            F.count(F.when(F.col("type") == F.lit(TRANSFER), 1)).over(w).alias("n_transfer"),
-            F.sum("_new_dest").over(w).alias("n_dest"),
-        )
-        prior = self.prior_state(batch, running.select(KEY).distinct())
-        merged = running.alias("b").join(prior.alias("a"), KEY, "left").select(
-            KEY, "tx_id", "received_at", *merge_state("a", "b")
+            (z("a.n_tx") + z("p_n_tx") + z("r_n_tx")).alias("n_tx"),
+            n_amt.alias("n_amt"),
+            F.when(n_amt > 0, mean * n_amt).alias("sum_amt"),
+            mean.alias("mean_amt"),
+            F.when(n_amt > 0, F.greatest(s2 - s1 * s1 / n_amt, F.lit(0.0))).alias("m2_amt"),
+            F.greatest("a.max_amt", "p_max_amt", "r_max_amt").alias("max_amt"),
+            F.least("a.min_amt", "p_min_amt", "r_min_amt").alias("min_amt"),
+            (z("a.n_bal") + z("p_n_bal") + z("r_n_bal")).alias("n_bal"),
+            (z("a.sum_bal") + z("p_sum_bal") + z("r_sum_bal")).alias("sum_bal"),
+            (z("a.n_delta") + z("p_n_delta") + z("r_n_delta")).alias("n_delta"),
+            (z("a.sum_delta") + z("p_sum_delta") + z("r_sum_delta")).alias("sum_delta"),
+            (z("a.n_cashout") + z("p_n_cashout") + z("r_n_cashout")).alias("n_cashout"),
+            (z("a.n_transfer") + z("p_n_transfer") + z("r_n_transfer")).alias("n_transfer"),
+            (z("a.n_dest") + z("p_n_dest") + z("r_n_dest")).alias("n_dest"),
         )
-        return profile_from_state(merged, keep=["tx_id", "received_at"])
+        return profile_from_state(state, keep=["tx_id", "received_at"])
 
 
 _TX_SCHEMA = (
