@@ -56,14 +56,20 @@ def risk_summary(levels: DataFrame) -> DataFrame:
     )
 
 
-def contamination_sweep(scores: DataFrame, labels: DataFrame, rates=SWEEP_RATES, key: str = KEY) -> DataFrame:
+def contamination_sweep(
+    scores: DataFrame, labels: DataFrame, rates=SWEEP_RATES, key: str = KEY, n: int | None = None
+) -> DataFrame:
     """Alerts and precision at several contamination rates, from one scored table.
 
     The cuts are exact quantiles; one aggregate then counts alerts and true
-    positives for every rate at once.
+    positives for every rate at once. When ``scores`` already carries
+    ``is_real_fraud`` no join is needed.
     """
-    _, cuts = exact_quantiles(scores, "score", [1.0 - c for c in rates])
-    joined = scores.select(key, "score").join(labels.select(key, "is_real_fraud"), on=key, how="left")
+    _, cuts = exact_quantiles(scores, "score", [1.0 - c for c in rates], n=n)
+    if "is_real_fraud" in scores.columns:
+        joined = scores.select(key, "score", "is_real_fraud")
+    else:
+        joined = scores.select(key, "score").join(labels.select(key, "is_real_fraud"), on=key, how="left")
     fraud = F.coalesce(F.col("is_real_fraud"), F.lit(0)) == F.lit(1)
     aggs = []
     for i, cut in enumerate(cuts):

@@ -75,13 +75,20 @@ def score_histogram(flags: DataFrame, bins: int = 50, column: str = "risk_score"
     )
 
 
+def _with_flags(profile: DataFrame, flags: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """Raw ``columns`` beside ``is_anomaly``; no join when the flags already carry them."""
+    if all(c in flags.columns for c in columns):
+        return flags.select(key, "is_anomaly", *columns)
+    return profile.select(key, *columns).join(flags.select(key, "is_anomaly"), on=key)
+
+
 def frequency_volume(profile: DataFrame, flags: DataFrame, key: str = KEY) -> DataFrame:
     """Transaction count against ln(1 + total volume), per customer and class."""
     total = F.col("total_amount")
     log_total = F.when(total > F.lit(-1.0), F.log1p(total))
-    return profile.select(key, "total_transactions", total.alias("total_amount")).join(
-        flags.select(key, "is_anomaly"), on=key
-    ).select(key, "is_anomaly", "total_transactions", log_total.alias("log_total_amount"))
+    return _with_flags(profile, flags, ["total_transactions", "total_amount"], key).select(
+        key, "is_anomaly", "total_transactions", log_total.alias("log_total_amount")
+    )
 
 
 def _box_row(values: DataFrame, cls: int, q1, med, q3, n: int):
@@ -105,9 +112,11 @@ BOX_SCHEMA = (
 
 
 def _class_values(profile: DataFrame, flags: DataFrame, column: str, key: str) -> DataFrame:
-    return profile.select(key, F.col(column).cast("double").alias("v")).join(
-        flags.select(key, "is_anomaly"), on=key
-    ).where(F.col("v").isNotNull())
+    return (
+        _with_flags(profile, flags, [column], key)
+        .select(key, "is_anomaly", F.col(column).cast("double").alias("v"))
+        .where(F.col("v").isNotNull())
+    )
 
 
 def cashout_box_stats(profile: DataFrame, flags: DataFrame, column: str = "cashout_ratio", key: str = KEY) -> DataFrame:

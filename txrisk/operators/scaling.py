@@ -154,6 +154,17 @@ def stand_in_scores(scaled: DataFrame, features: list[str] = FEATURES, key: str
     return scaled.select(key, total.alias("score"))
 
 
+def stand_in_score(scaler: Scaler, profile: DataFrame) -> Column:
+    """The stand-in score as one expression over raw profile columns (cleaned, then scaled)."""
+    terms = []
+    for f, m, sc, c in zip(scaler.features, scaler.mean, scaler.scale, scaler.constant):
+        if c:
+            continue
+        z = (finite_or_zero(F.col(f)) - F.lit(m)) / F.lit(sc)
+        terms.append(z * z)
+    return sum(terms[1:], terms[0]) if terms else F.lit(0.0)
+
+
 def _clean_sql(source: str) -> str:
     cols = ",\n  ".join(
         f"CASE WHEN isfinite(CAST({f} AS DOUBLE)) THEN CAST({f} AS DOUBLE) ELSE 0.0 END AS {f}"

@@ -63,17 +63,28 @@ class FeedRun:
     def labels(self) -> DataFrame:
         return self.labelled_profile.select(KEY, "is_real_fraud")
 
+    @cached_property
+    def stand_in_rows(self) -> DataFrame:
+        """Raw profile, label and stand-in score on one row: later steps need no join."""
+        score = scaling.stand_in_score(self.scaler, self.labelled_profile)
+        return self.labelled_profile.withColumn("score", score).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def stand_in(self) -> DataFrame:
-        return scaling.stand_in_scores(self.scaled).persist(StorageLevel.MEMORY_AND_DISK)
+        return self.stand_in_rows.select(KEY, "score")
+
+    @cached_property
+    def stand_in_flagged(self) -> DataFrame:
+        cut = risk.contamination_cut(self.stand_in_rows, n=self.scaler.n)
+        return risk.flag_with_cut(self.stand_in_rows, cut)
 
     @cached_property
     def stand_in_flags(self) -> DataFrame:
-        return risk.anomaly_flags(self.stand_in)
+        return self.stand_in_flagged.select(KEY, "score", "risk_score", "is_anomaly")
 
     @cached_property
     def stand_in_levels(self) -> DataFrame:
-        return risk.with_risk_levels(self.stand_in_flags)
+        return risk.with_risk_levels(self.stand_in_flagged)
 
     method = "xxhash64"
 
@@ -238,15 +249,13 @@ def top_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Flags with fraud labels attached."""
-    run = _run(spark, folder)
-    return evaluate.labelled_customers(run.stand_in_flags, run.labels)
+    """Flags with fraud labels attached (both come from the same per-customer aggregate)."""
+    return _run(spark, folder).stand_in_flagged.select(KEY, "is_anomaly", "is_real_fraud")
 
 
 def alert_precision(spark: SparkSession, folder: str) -> DataFrame:
     """Precision of the stand-in alerts against fraud labels."""
-    run = _run(spark, folder)
-    return evaluate.alert_precision(evaluate.labelled_customers(run.stand_in_flags, run.labels))
+    return evaluate.alert_precision(_run(spark, folder).stand_in_flagged)
 
 
 def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +266,7 @@ def risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 def contamination_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Alert volume and precision across contamination rates."""
     run = _run(spark, folder)
-    return evaluate.contamination_sweep(run.stand_in, run.labels)
+    return evaluate.contamination_sweep(run.stand_in_rows, run.labels, n=run.scaler.n)
 
 
 def approx_alert_cut(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,19 +290,19 @@ def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def frequency_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction count against log volume per customer and class."""
     run = _run(spark, folder)
-    return reports.frequency_volume(run.profile, run.stand_in_flags)
+    return reports.frequency_volume(run.profile, run.stand_in_flagged)
 
 
 def cashout_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cash-out ratio box statistics per class."""
     run = _run(spark, folder)
-    return reports.cashout_box_stats(run.profile, run.stand_in_flags)
+    return reports.cashout_box_stats(run.profile, run.stand_in_flagged)
 
 
 def approx_cashout_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Cash-out ratio box statistics per class from quantile sketches."""
     run = _run(spark, folder)
-    return reports.approx_cashout_box_stats(run.profile, run.stand_in_flags)
+    return reports.approx_cashout_box_stats(run.profile, run.stand_in_flagged)
 
 
 def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
