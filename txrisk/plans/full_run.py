@@ -46,7 +46,10 @@ def run_risk_job(
     tx = spark.read.parquet(f"{out}/transactions")
     delivery.summary().write.mode("overwrite").parquet(f"{out}/load_summary")
 
-    profile = features.customer_profile(tx, with_label=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # The profile is stored and read back: the one wide shuffle of the job is
+    # not recomputed if an executor holding cached blocks is lost.
+    features.customer_profile(tx, with_label=True).write.mode("overwrite").parquet(f"{out}/profiles")
+    profile = spark.read.parquet(f"{out}/profiles").persist(StorageLevel.MEMORY_AND_DISK)
     fit = fit_risk_model(profile, num_trees, max_samples, seed, contamination)
     flags = risk.flag_with_cut(fit.scored, fit.model.cut)
     levels = risk.with_risk_levels(flags).persist(StorageLevel.MEMORY_AND_DISK)
