@@ -114,3 +114,24 @@ def test_fitted_model_scores_training_rows_and_cut(spark):
     assert alerts == math.ceil((500 - 1) * 0.01)
     again = result.model.score(profile).collect()
     assert sorted((r["nameOrig"], r["score"]) for r in again) == sorted((r["nameOrig"], r["score"]) for r in scored)
+
+
+def test_whole_fit_is_identical_under_other_partitionings(spark, small_dir):
+    from txrisk.plans.jobs import FeedRun
+
+    runs = []
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for parts, split in [("8", "128MB"), ("3", "128MB"), ("13", "16KB")]:
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+            spark.catalog.clearCache()
+            run = FeedRun(spark, small_dir)
+            nodes = sorted(tuple(r) for r in run.fit.nodes.collect())
+            scores = sorted((r["nameOrig"], r["score"], r["is_anomaly"]) for r in run.forest_flags.collect())
+            runs.append((nodes, scores, run.fit.model.cut))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
+    assert runs[0] == runs[1] == runs[2]
