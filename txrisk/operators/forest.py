@@ -74,7 +74,17 @@ def uniform_draw(seed: int, tree: Column, key: Column, method: str = "xxhash64")
         text = F.concat_ws(":", F.lit(str(seed)), tree.cast("string"), key)
         digits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double")
         return digits / F.lit(float(16**13))
-    h = F.xxhash64(F.lit(seed), tree, key)
+    return draw_from_key_hash(key_hash(seed, key), tree)
+
+
+def key_hash(seed: int, key: Column) -> Column:
+    """The 64-bit hash of (seed, key): computed once per row, before trees fan out."""
+    return F.xxhash64(F.lit(seed), key)
+
+
+def draw_from_key_hash(h0: Column, tree: Column) -> Column:
+    """Uniform [0, 1) draw of one tree from a row's key hash (53 bits of xxhash64)."""
+    h = F.xxhash64(h0, tree)
     return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
@@ -104,9 +114,17 @@ def draw_tree_samples(
     def choose(bound: float) -> DataFrame:
         # Only (tree, key) pairs are exploded and hashed; the per-tree top-psi
         # keeps at most trees x psi keys.
-        cand = rows.select(
-            F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id"), F.col(key)
-        ).withColumn("_u", uniform_draw(seed, F.col("tree_id"), F.col(key), method))
+        if method == "md5":
+            cand = rows.select(
+                F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id"), F.col(key)
+            ).withColumn("_u", uniform_draw(seed, F.col("tree_id"), F.col(key), method))
+        else:
+            cand = (
+                rows.select(F.col(key), key_hash(seed, F.col(key)).alias("_h0"))
+                .select(F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id"), key, "_h0")
+                .withColumn("_u", draw_from_key_hash(F.col("_h0"), F.col("tree_id")))
+                .drop("_h0")
+            )
         if bound < 1.0:
             cand = cand.where(F.col("_u") < F.lit(bound))
         w = Window.partitionBy("tree_id").orderBy(F.col("_u"), F.col(key))
