@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from txrisk.operators import risk
 from txrisk.plans.model import RiskModel
-from txrisk.schema import KEY, TX_SCHEMA
+from txrisk.schema import KEY, TX_COLUMNS, TX_SCHEMA
 from txrisk.streaming.store import ProfileStore, latest_per_key
 
 
@@ -32,6 +32,7 @@ def feed_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1
         spark.readStream.schema(TX_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_glob)
+        .select(*TX_COLUMNS)
     )
 
 
