@@ -3,7 +3,8 @@
 The store keeps three tables under one folder, each partitioned by the batch
 (or delivery) that wrote it:
 
-* ``transactions``: every distinct transaction, once;
+* ``transactions``: every distinct transaction, once (kept when the store
+  itself must drop repeated ids; a stream that de-duplicates upstream skips it);
 * ``pairs``: each (sender, receiver) pair the first time it is seen;
 * ``state``: for every customer a batch touched, its mergeable aggregate
   state after that batch (counts, sums, mean and M2 of the amounts, extremes).
@@ -197,15 +198,18 @@ class ProfileStore:
         """Merge one batch of transactions; return the state rows it changed.
 
         ``deduplicated`` says the batch holds only transactions never seen
-        before (a streaming de-duplication upstream); otherwise repeats within
-        the batch and ids stored by earlier batches are dropped here.
+        before (a streaming de-duplication upstream keeps that state); then
+        the transactions need not be stored. Otherwise repeats within the
+        batch and ids stored by earlier batches are dropped here, and the
+        batch's new transactions are stored for later batches to check.
         """
         new_tx = batch_df.select(*TX_COLUMNS)
         if not deduplicated:
             stored = self._before("transactions", _TX_SCHEMA, batch).select("tx_id")
             new_tx = new_tx.dropDuplicates(["tx_id"]).join(stored, "tx_id", "left_anti")
         new_tx = new_tx.persist(StorageLevel.MEMORY_AND_DISK)
-        new_tx.write.mode("overwrite").parquet(self._path("transactions", batch))
+        if not deduplicated:
+            new_tx.write.mode("overwrite").parquet(self._path("transactions", batch))
         pairs = self.new_pairs(new_tx, batch).persist(StorageLevel.MEMORY_AND_DISK)
         pairs.write.mode("overwrite").parquet(self._path("pairs", batch))
         senders = new_tx.where(F.col(KEY).isNotNull())
