@@ -8,7 +8,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 from txrisk.plans import jobs
 from txrisk.schema import CSV_COLUMNS, REQUIRED_CSV_COLUMNS
 from txrisk.sources import csv_lines

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 from txrisk.operators import evaluate, features, reports, risk, scaling
 from txrisk.plans import jobs
 from txrisk.sources import feed, profile_imports

@@ -42,6 +42,7 @@ def test_store_replaces_earlier_table(spark):
     small = spark.createDataFrame(tx.take(3), tx.schema)
     again = feed.store_transactions(small, path)
     assert again.count() == 3
+    assert spark.sql("SELECT count(*) AS n FROM transactions").first()["n"] == 3
 
 
 def test_quarantine_keeps_every_transaction(spark):

@@ -50,14 +50,18 @@ def first_n_rows(tx: DataFrame, n: int) -> DataFrame:
     return rows.select(position.alias("position"), *tx.columns).where(F.col("position") <= F.lit(n))
 
 
-def store_transactions(tx: DataFrame, path: str) -> DataFrame:
+def store_transactions(tx: DataFrame, path: str, view: str | None = "transactions") -> DataFrame:
     """Write every row and column to ``path``, replacing what was there; read it back.
 
-    Overwrite mode removes rows of any earlier, larger write. Reading back gives
-    the stored table for SQL queries.
+    Overwrite mode removes rows of any earlier, larger write. The stored table
+    is read back and, when ``view`` is given, registered under that name so
+    ``spark.sql`` queries can use it.
     """
     tx.write.mode("overwrite").parquet(path)
-    return tx.sparkSession.read.parquet(path)
+    stored = tx.sparkSession.read.parquet(path)
+    if view:
+        stored.createOrReplaceTempView(view)
+    return stored
 
 
 def dedupe_transactions(tx: DataFrame) -> DataFrame:

@@ -236,7 +236,7 @@ class ProfileStore:
         slice totals are grouped aggregates, a running sum over a customer's
         slices gives what came before each slice, and a window over one slice
         gives the running values inside it. Amounts are summed as deviations
-        from a per-customer reference (the earlier mean, else this batch's
+        from a per-customer anchor (the earlier mean, else this batch's
         mean), so the running spread never comes from a difference of large
         sums.
         """
