@@ -19,9 +19,10 @@ def first_n_rows(tx: DataFrame, n: int) -> DataFrame:
     Stored order is files by ascending path, then rows in file order. A row's
     place is its file's offset plus its ``_metadata.row_index``, so it depends
     only on what is stored, never on values, on how the scan is split or on
-    parallelism. A first pass counts rows per file (footers only, no data
-    columns); only the files that hold the first ``n`` rows are read again,
-    with their offsets joined from a table of at most ``n`` files.
+    parallelism. A first pass counts rows per file (no data columns are read)
+    and keeps the first ``n`` files by path, since every file holds at least
+    one row; only the files that hold the first ``n`` rows are read again,
+    with their offsets joined from that table of at most ``n`` files.
     """
     spark = tx.sparkSession
     per_file = (
@@ -29,6 +30,7 @@ def first_n_rows(tx: DataFrame, n: int) -> DataFrame:
         .groupBy("_file")
         .agg(F.count(F.lit(1)).alias("_rows"))
         .orderBy("_file")
+        .limit(n)
         .collect()
     )
     offsets = []
@@ -92,16 +94,17 @@ def split_quarantine(tx: DataFrame, kept_path: str, set_aside_path: str) -> Data
 
     Returns the status of every distinct transaction, read back from both.
     """
-    marked = dedupe_transactions(tx).withColumn("status", quarantine_status())
+    marked = dedupe_transactions(tx).withColumn("status", quarantine_status()).persist()
     marked.where(F.col("status") == "kept").drop("status").write.mode("overwrite").parquet(kept_path)
     marked.where(F.col("status") != "kept").write.mode("overwrite").parquet(set_aside_path)
     spark = tx.sparkSession
     kept = spark.read.parquet(kept_path).select("tx_id", F.lit("kept").alias("status"))
     aside = spark.read.parquet(set_aside_path).select("tx_id", "status")
+    marked.unpersist()
     return kept.unionByName(aside)
 
 
-# Transactions with a stored position in file order (the feed is one ordered table).
+# One row per distinct transaction id (rows sharing an id are copies).
 DEDUPE_TRANSACTIONS_SQL = """
 SELECT * FROM tx_log QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY received_at) = 1
 """
