@@ -153,3 +153,18 @@ def test_fault_kinds_are_caught(spark):
     assert reasons["b.csv"].startswith("1 malformed")
     with pytest.raises(ValueError, match="amount"):
         csv_lines.assert_headers_valid(csv_lines.csv_file_check(lines))
+
+
+def test_value_check_and_ingest_match_sql(spark, mid_dir):
+    assert_same(jobs.csv_value_check(spark, mid_dir), mid_dir, csv_lines.CSV_VALUE_CHECK_SQL, key=["file_name"])
+    assert_same(jobs.csv_ingest(spark, mid_dir), mid_dir, csv_lines.CSV_INGEST_SQL, key=["file_name", "line_no"])
+    assert_same(jobs.csv_ingest_profile(spark, mid_dir), mid_dir, csv_lines.CSV_INGEST_PROFILE_SQL)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_csv_jobs_match_sql_on_other_tables(spark, scale):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same(jobs.csv_value_check(spark, folder), folder, csv_lines.CSV_VALUE_CHECK_SQL, key=["file_name"])
+    assert_same(jobs.csv_ingest(spark, folder), folder, csv_lines.CSV_INGEST_SQL, key=["file_name", "line_no"])

@@ -215,3 +215,93 @@ SELECT file_name, CAST(len(cols) AS INTEGER) AS n_columns,
                        lambda c: NOT list_contains(cols, c))) = 0 AS valid
 FROM h
 """
+
+
+def _csv_parsed_sql() -> str:
+    ints = {"step": "INTEGER", "isFraud": "TINYINT", "isFlaggedFraud": "TINYINT"}
+    doubles = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+
+    def raw(c: str) -> str:
+        return f"CASE WHEN list_position(h.cols, '{c}') > 0 THEN d.fields[list_position(h.cols, '{c}')] END"
+
+    checks = ["len(d.fields) <> len(h.cols)"]
+    for c, t in ints.items():
+        checks.append(
+            f"(list_contains(h.cols, '{c}') AND NOT coalesce(regexp_full_match({raw(c)}, '[+-]?[0-9]+')"
+            f" AND TRY_CAST({raw(c)} AS {t}) IS NOT NULL, false))"
+        )
+    for c in doubles:
+        checks.append(
+            f"(list_contains(h.cols, '{c}') AND coalesce({raw(c)}, '') <> ''"
+            f" AND NOT regexp_full_match({raw(c)}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'))"
+        )
+    typed = []
+    for c in CSV_COLUMNS:
+        v = f"nullif({raw(c)}, '')"
+        if c in ints:
+            typed.append(f"TRY_CAST({v} AS {ints[c]}) AS {c}")
+        elif c in doubles:
+            typed.append(f"TRY_CAST({v} AS DOUBLE) AS {c}")
+        else:
+            typed.append(f"{v} AS {c}")
+    required = ", ".join(f"'{c}'" for c in REQUIRED_CSV_COLUMNS)
+    return f"""
+WITH h AS (
+  SELECT file_name,
+         string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^' || chr(65279), ''), ',') AS cols
+  FROM tx_csv_lines WHERE line_no = 1
+),
+hv AS (
+  SELECT file_name, cols, len(list_filter([{required}], lambda c: NOT list_contains(cols, c))) = 0 AS valid
+  FROM h
+),
+d AS (
+  SELECT file_name, CAST(line_no AS INTEGER) AS line_no,
+         list_transform(regexp_extract_all(regexp_replace(line, '\\r$', ''), '(?:^|,)("[^"]*"|[^,]*)', 1),
+                        lambda f: regexp_replace(f, '^"(.*)"$', '\\1')) AS fields
+  FROM tx_csv_lines
+  WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''
+),
+p AS (
+  SELECT d.file_name, d.line_no, h.valid, ({' OR '.join(checks)}) AS malformed, {', '.join(typed)}
+  FROM d JOIN hv AS h ON d.file_name = h.file_name
+)
+"""
+
+
+_CSV_PARSED = _csv_parsed_sql()
+
+# Per delivered file: data lines, malformed lines, first bad line, and whether it loads.
+CSV_VALUE_CHECK_SQL = (
+    _CSV_PARSED
+    + """
+SELECT hv.file_name,
+       CAST(count(p.line_no) AS BIGINT) AS n_data_lines,
+       CAST(coalesce(sum(CASE WHEN p.malformed THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_malformed,
+       CAST(min(CASE WHEN p.malformed THEN p.line_no END) AS INTEGER) AS first_bad_line,
+       hv.valid AND coalesce(sum(CASE WHEN p.malformed THEN 1 ELSE 0 END), 0) = 0 AS loadable
+FROM hv LEFT JOIN p ON hv.file_name = p.file_name
+GROUP BY hv.file_name, hv.valid
+"""
+)
+
+# Typed rows of every loadable delivered file.
+CSV_INGEST_SQL = (
+    _CSV_PARSED
+    + f"""
+SELECT p.file_name, p.line_no, {', '.join('p.' + c for c in CSV_COLUMNS)}
+FROM p
+WHERE p.file_name IN (
+  SELECT file_name FROM p GROUP BY file_name, valid HAVING valid AND sum(CASE WHEN malformed THEN 1 ELSE 0 END) = 0
+)
+"""
+)
+
+# Rows, loaded files, rejected files and fraud rate of the CSV load.
+CSV_INGEST_PROFILE_SQL = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({CSV_INGEST_SQL}) AS a) AS n_rows,
+       CAST(sum(CASE WHEN loadable THEN 1 ELSE 0 END) AS BIGINT) AS n_files,
+       CAST(sum(CASE WHEN loadable THEN 0 ELSE 1 END) AS BIGINT) AS n_rejected_files,
+       (SELECT avg(CAST(isFraud AS DOUBLE)) FROM ({CSV_INGEST_SQL}) AS b) AS fraud_rate
+FROM ({CSV_VALUE_CHECK_SQL}) AS c
+"""
