@@ -19,14 +19,19 @@ from txrisk.streaming.store import ProfileStore
 EPOCH = dt.date(1970, 1, 1)
 
 
+def utc_date(ts: F.Column) -> F.Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def delivery_dates(tx: DataFrame) -> list[dt.date]:
     """The UTC dates on which rows were received, oldest first (one per calendar day)."""
-    days = tx.select(F.to_date("received_at").alias("d")).distinct().orderBy("d").collect()
+    days = tx.select(utc_date(F.col("received_at")).alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in days if r["d"] is not None]
 
 
 def delivery(tx: DataFrame, day: dt.date) -> DataFrame:
-    return tx.where(F.to_date("received_at") == F.lit(day))
+    return tx.where(utc_date(F.col("received_at")) == F.lit(day))
 
 
 def apply_delivery(store: ProfileStore, tx: DataFrame, day: dt.date) -> DataFrame:
