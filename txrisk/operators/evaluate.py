@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.quantiles import exact_quantiles
-from txrisk.schema import HIGH, KEY, LOW, MEDIUM, NORMAL
+from txrisk.schema import HIGH, KEY, LOW, MEDIUM
 
 SWEEP_RATES = (0.001, 0.005, 0.01, 0.02, 0.05)
 
@@ -85,8 +85,6 @@ def contamination_sweep(
     )
 
 
-LEVELS = (NORMAL, LOW, MEDIUM, HIGH)
-
 
 def _labelled_sql(flags_sql: str, labels_sql: str) -> str:
     return (

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from txrisk.functions.quantiles import exact_quantiles
 from txrisk.schema import FEATURES, KEY
 
-CLASSES = (0, 1)
-
-
 def score_histogram(flags: DataFrame, bins: int = 50, column: str = "risk_score") -> DataFrame:
     """Density histogram of ``column`` per class ``is_anomaly``, each over its own range.
 

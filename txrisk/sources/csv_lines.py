@@ -32,11 +32,6 @@ INTEGER_COLUMNS = [c for c in CSV_COLUMNS if isinstance(CSV_TYPES[c], (T.Integer
 DOUBLE_COLUMNS = [c for c in CSV_COLUMNS if isinstance(CSV_TYPES[c], T.DoubleType)]
 STRING_COLUMNS = [c for c in CSV_COLUMNS if isinstance(CSV_TYPES[c], T.StringType)]
 
-LOADED_SCHEMA = T.StructType(
-    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
-    + [T.StructField(c, CSV_TYPES[c]) for c in CSV_COLUMNS]
-)
-
 
 def _strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")

@@ -20,7 +20,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import risk
 from txrisk.plans.model import RiskModel
 from txrisk.schema import KEY, TX_COLUMNS, TX_SCHEMA
 from txrisk.streaming.store import ProfileStore, latest_per_key
@@ -141,8 +140,3 @@ def live_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _read_batches(spark, f"{root}/alerts", _ALERT_SCHEMA).select(
         KEY, "first_alert_at", "tx_id", "risk_score"
     )
-
-
-def flag_profiles(model: RiskModel, profiles: DataFrame) -> DataFrame:
-    """Score profiles with a fitted model and its cut, never refitting."""
-    return risk.flag_with_cut(model.score(profiles), model.cut)

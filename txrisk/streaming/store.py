@@ -28,24 +28,6 @@ from txrisk.schema import CASH_OUT, FEATURES, KEY, TRANSFER, TX_COLUMNS
 # Width of the arrival-time slices that bound one task's share of a customer's rows.
 CHUNK_SECONDS = 60
 
-STATE_COLUMNS = [
-    "n_tx",
-    "n_amt",
-    "sum_amt",
-    "mean_amt",
-    "m2_amt",
-    "max_amt",
-    "min_amt",
-    "n_bal",
-    "sum_bal",
-    "n_delta",
-    "sum_delta",
-    "n_cashout",
-    "n_transfer",
-    "n_dest",
-]
-
-
 def partial_state_aggregates() -> list[Column]:
     """Aggregate state of a group of transactions (``n_dest`` comes from pairs)."""
     amount = F.col("amount")
