@@ -177,3 +177,18 @@ def test_approx_unique_destinations_error_bounds(spark):
     errs = [(got[f"C{c}"] - (1 + c * 37)) / (1 + c * 37) for c in range(60)]
     assert max(abs(e) for e in errs) <= 0.25
     assert math.sqrt(sum(e * e for e in errs) / len(errs)) <= 0.05
+
+
+def test_alert_feature_drivers(spark):
+    from txrisk.operators.drivers import alert_feature_drivers
+
+    rows = [("a", 1.0, 10.0, 5.0, 1, 0.3, "HIGH"), ("b", 3.0, 10.0, 5.0, 0, -0.1, "NORMAL"),
+            ("c", 2.0, 40.0, None, 1, 0.1, "LOW")]
+    df = spark.createDataFrame(rows, "nameOrig string, x double, y double, k double, is_anomaly int, "
+                                     "risk_score double, risk_level string")
+    sc = scaling.fit_scaler(scaling.clean_features(df, ["x", "y", "k"]), ["x", "y", "k"])
+    got = {(r["nameOrig"], r["driver_rank"]): r for r in alert_feature_drivers(df, sc, top=2).collect()}
+    assert set(got) == {("a", 1), ("a", 2), ("c", 1), ("c", 2)}
+    assert got[("c", 1)]["feature"] == "y" and got[("c", 1)]["value"] == 40.0
+    assert abs(got[("a", 1)]["z"]) >= abs(got[("a", 2)]["z"])
+    assert got[("c", 2)]["feature"] == "k" and got[("c", 2)]["value"] is None

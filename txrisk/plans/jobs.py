@@ -449,3 +449,11 @@ def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from txrisk.plans.upsert import upsert_daily
 
     return upsert_daily(_run(spark, folder).tx, job_dir(spark, "profile_upsert"))
+
+
+def alert_feature_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three features that put each forest alert furthest from the population."""
+    from txrisk.operators.drivers import alert_feature_drivers as drivers
+
+    run = _run(spark, folder)
+    return drivers(run.results, run.scaler)
