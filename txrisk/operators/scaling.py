@@ -141,10 +141,12 @@ def fit_scaler(clean: DataFrame, features: list[str] = FEATURES) -> Scaler:
 def scaled_diagnostics(scaled: DataFrame, features: list[str] = FEATURES, key: str = KEY) -> DataFrame:
     """Rows, features, and mean and population deviation over all cells."""
     cells = scaled.unpivot(key, features, "feature", "value")
-    n = scaled.agg(F.count(F.lit(1)).alias("n_rows"))
-    stats = cells.agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
-    return n.crossJoin(stats).select(
-        "n_rows", F.lit(len(features)).cast("int").alias("n_features"), "mean", "std"
+    # Every row gives exactly one cell per feature, so rows = cells / features.
+    return cells.agg(
+        (F.count(F.lit(1)) / F.lit(len(features))).cast("bigint").alias("n_rows"),
+        F.lit(len(features)).cast("int").alias("n_features"),
+        F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("std"),
     )
 
 

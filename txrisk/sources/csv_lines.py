@@ -181,15 +181,13 @@ class CsvDelivery:
         """n_rows, n_files, n_rejected_files and fraud_rate of the load."""
         files = self.check.agg(
             F.count_if("loadable").alias("n_files"), F.count_if(~F.col("loadable")).alias("n_rejected_files")
-        )
+        ).first()
         rows = self.loaded().agg(
             F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("isFraud").cast("double")).alias("fraud_rate")
-        )
-        return rows.crossJoin(files).select(
-            F.col("n_rows").cast("bigint"),
-            F.col("n_files").cast("bigint"),
-            F.col("n_rejected_files").cast("bigint"),
-            "fraud_rate",
+        ).first()
+        return self.lines.sparkSession.createDataFrame(
+            [(rows["n_rows"], files["n_files"], files["n_rejected_files"], rows["fraud_rate"])],
+            "n_rows bigint, n_files bigint, n_rejected_files bigint, fraud_rate double",
         )
 
 
