@@ -19,6 +19,8 @@ which is spread by (sender, receiver), not by sender.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,7 @@ from txrisk.schema import CASH_OUT, FEATURES, KEY, TRANSFER, TX_COLUMNS
 # Width of the arrival-time slices that bound one task's share of a customer's rows.
 CHUNK_SECONDS = 60
 
+@lru_cache(maxsize=None)
 def partial_state_aggregates() -> list[Column]:
     """Aggregate state of a group of transactions (``n_dest`` comes from pairs)."""
     amount = F.col("amount")
@@ -49,11 +52,13 @@ def partial_state_aggregates() -> list[Column]:
     ]
 
 
+@lru_cache(maxsize=None)
 def merge_state(a: str, b: str) -> list[Column]:
     """Merge two aggregate states column by column; either side may be missing.
 
     Means and M2 combine by Chan's parallel formula, so deviations never go
-    through a difference of large sums.
+    through a difference of large sums. Column expressions hold names only, so
+    one built list serves every batch.
     """
 
     def c(side: str, name: str) -> Column:
