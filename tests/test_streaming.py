@@ -83,7 +83,11 @@ def test_live_profiles_equal_batch_profiles_over_distinct_rows(spark, tx):
     assert_profiles_equal(live.live_profiles(spark, f"{work}/out"), want)
 
 
-def test_store_batch_applied_twice_changes_nothing(spark, tx):
+@pytest.mark.parametrize("snapshot_every", [2, 1000])
+def test_store_batch_applied_twice_changes_nothing(spark, tx, monkeypatch, snapshot_every):
+    from txrisk.streaming import store as store_module
+
+    monkeypatch.setattr(store_module, "SNAPSHOT_EVERY", snapshot_every)
     store = ProfileStore(spark, tempfile.mkdtemp())
     days = upsert.delivery_dates(tx)
     for d in days:

@@ -7,7 +7,10 @@ The store keeps three tables under one folder, each partitioned by the batch
   itself must drop repeated ids; a stream that de-duplicates upstream skips it);
 * ``pairs``: each (sender, receiver) pair the first time it is seen;
 * ``state``: for every customer a batch touched, its mergeable aggregate
-  state after that batch (counts, sums, mean and M2 of the amounts, extremes).
+  state after that batch (counts, sums, mean and M2 of the amounts, extremes);
+  ``snapshots/upto=N`` holds every customer's latest state as of batch N, so a
+  batch reads the newest earlier snapshot and the partitions after it rather
+  than the whole log.
 
 Applying batch N reads only earlier partitions and overwrites partition N,
 so applying a batch again, after a failure or by mistake, changes nothing.
@@ -29,6 +32,9 @@ from txrisk.schema import CASH_OUT, FEATURES, KEY, TRANSFER, TX_COLUMNS
 
 # Width of the arrival-time slices that bound one task's share of a customer's rows.
 CHUNK_SECONDS = 60
+# A snapshot of every customer's latest state is written once this many state
+# partitions have accumulated since the last one.
+SNAPSHOT_EVERY = 16
 
 @lru_cache(maxsize=None)
 def partial_state_aggregates() -> list[Column]:
@@ -164,15 +170,42 @@ class ProfileStore:
     def transactions(self) -> DataFrame:
         return self._read("transactions", _TX_SCHEMA)
 
+    def _numbers(self, table: str, prefix: str) -> list[int]:
+        """Partition numbers under ``table`` (a folder listing on the driver)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._path(table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+    def _log_before(self, batch: int) -> DataFrame:
+        """State rows needed for the latest state before ``batch``."""
+        snaps = [n for n in self._numbers("snapshots", "upto=") if n < batch]
+        log = self._read("state", _STATE_SCHEMA).where(F.col("batch_id") < F.lit(batch))
+        if not snaps:
+            return log
+        base = self.spark.read.schema(_STATE_SCHEMA).parquet(f"{self._path('snapshots')}/upto={snaps[-1]}")
+        return base.unionByName(log.where(F.col("batch_id") > F.lit(snaps[-1])))
+
+    def _maybe_snapshot(self, batch: int) -> None:
+        snaps = [n for n in self._numbers("snapshots", "upto=") if n < batch]
+        since = [n for n in self._numbers("state", "batch_id=") if (not snaps or n > snaps[-1]) and n <= batch]
+        if len(since) >= SNAPSHOT_EVERY:
+            latest_per_key(self._log_before(batch + 1)).write.mode("overwrite").parquet(
+                f"{self._path('snapshots')}/upto={batch}"
+            )
+
     def state(self) -> DataFrame:
-        return latest_per_key(self._read("state", _STATE_SCHEMA))
+        return latest_per_key(self._log_before(2**31 - 1))
 
     def profiles(self) -> DataFrame:
         return profile_from_state(self.state())
 
     def prior_state(self, batch: int, customers: DataFrame) -> DataFrame:
         """State of ``customers`` before ``batch``."""
-        before = self._before("state", _STATE_SCHEMA, batch).join(customers, KEY, "left_semi")
+        before = self._log_before(batch).join(customers, KEY, "left_semi")
         return latest_per_key(before).drop("batch_id")
 
     def new_pairs(self, new_tx: DataFrame, batch: int) -> DataFrame:
@@ -210,6 +243,7 @@ class ProfileStore:
             .select(KEY, *merge_state("a", "b"))
         )
         merged.write.mode("overwrite").parquet(self._path("state", batch))
+        self._maybe_snapshot(batch)
         new_tx.unpersist()
         pairs.unpersist()
         return self.spark.read.schema(_STATE_SCHEMA.rsplit(",", 1)[0]).parquet(self._path("state", batch))
