@@ -192,3 +192,11 @@ def test_alert_feature_drivers(spark):
     assert got[("c", 1)]["feature"] == "y" and got[("c", 1)]["value"] == 40.0
     assert abs(got[("a", 1)]["z"]) >= abs(got[("a", 2)]["z"])
     assert got[("c", 2)]["feature"] == "k" and got[("c", 2)]["value"] is None
+
+
+def test_cut_on_half_a_million_distinct_scores(spark):
+    scores = spark.range(499953).selectExpr("CAST(id AS STRING) AS nameOrig", "CAST((id * 7919) % 499953 AS DOUBLE) AS score")
+    flags = risk.anomaly_flags(scores)
+    assert flags.where("is_anomaly = 1").count() == 5000
+    n, (median, q01) = exact_quantiles(scores, "score", [0.5, 0.01])
+    assert n == 499953 and median == 249976.0 and q01 == pytest.approx(0.01 * 499952)

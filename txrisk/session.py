@@ -73,9 +73,3 @@ def job_dir(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder so a lost executor costs no long recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
