@@ -149,3 +149,23 @@ def test_live_scores_and_first_alerts(spark, tx, model, expected_alerts, monkeyp
         assert alerts[k]["tx_id"] == tx_id
         assert alerts[k]["risk_score"] == pytest.approx(score, abs=1e-9)
     assert all(r["risk_score"] > 0 for r in alerts.values())
+
+
+def test_backfill_equals_one_by_one_and_later_deliveries_merge(spark, tx):
+    days = upsert.delivery_dates(tx)
+    a = tempfile.mkdtemp()
+    b = tempfile.mkdtemp()
+    upsert.upsert_daily_one_by_one(tx, a)
+    head = tx.where(upsert.utc_date(F.col("received_at")) < F.lit(days[-1]))
+    store = ProfileStore(spark, b)
+    store.backfill(head, upsert.delivery_number(F.col("received_at")))
+    upsert.apply_delivery(store, tx, days[-1])
+    upsert.apply_delivery(store, tx, days[-1])
+    upsert.apply_delivery(store, tx, days[1])
+    assert_profiles_equal(store.profiles(), ProfileStore(spark, a).profiles())
+    want = features.customer_profile(feed.dedupe_transactions(tx))
+    assert_profiles_equal(upsert.upsert_daily(tx, tempfile.mkdtemp()), want)
+    for table in ("transactions", "pairs"):
+        got = sorted(tuple(r) for r in spark.read.parquet(f"{b}/{table}").collect())
+        exp = sorted(tuple(r) for r in spark.read.parquet(f"{a}/{table}").collect())
+        assert got == exp

@@ -5,6 +5,8 @@ order. Applying a delivery stores its transactions not seen before, and
 replaces the profile of every customer with a new transaction (inserting new
 customers); every other customer's row is untouched. A delivery is keyed by
 its date, so applying it again rewrites the same rows and changes nothing.
+A history of deliveries can be applied in one backfill that leaves the store
+exactly as merging them one by one would.
 """
 
 from __future__ import annotations
@@ -39,8 +41,25 @@ def apply_delivery(store: ProfileStore, tx: DataFrame, day: dt.date) -> DataFram
     return store.apply(delivery(tx, day), (day - EPOCH).days, deduplicated=False)
 
 
+def delivery_number(ts: F.Column) -> F.Column:
+    """A delivery's number: days since 1970-01-01 of its UTC date."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")
+
+
 def upsert_daily(tx: DataFrame, root: str) -> DataFrame:
-    """Apply every daily delivery of ``tx`` in date order; return the profile table."""
+    """Apply every daily delivery of ``tx`` in date order; return the profile table.
+
+    The history is applied as one backfill (the store ends exactly as if the
+    deliveries were merged one by one); later deliveries are merged with
+    :func:`apply_delivery`.
+    """
+    store = ProfileStore(tx.sparkSession, root)
+    store.backfill(tx, delivery_number(F.col("received_at")))
+    return store.profiles()
+
+
+def upsert_daily_one_by_one(tx: DataFrame, root: str) -> DataFrame:
+    """Merge every daily delivery of ``tx`` in date order, one delivery at a time."""
     store = ProfileStore(tx.sparkSession, root)
     for day in delivery_dates(tx):
         apply_delivery(store, tx, day)

@@ -30,6 +30,23 @@ from pyspark.sql import functions as F
 
 from txrisk.schema import CASH_OUT, FEATURES, KEY, TRANSFER, TX_COLUMNS
 
+STATE_COLUMNS = [
+    "n_tx",
+    "n_amt",
+    "sum_amt",
+    "mean_amt",
+    "m2_amt",
+    "max_amt",
+    "min_amt",
+    "n_bal",
+    "sum_bal",
+    "n_delta",
+    "sum_delta",
+    "n_cashout",
+    "n_transfer",
+    "n_dest",
+]
+
 # Width of the arrival-time slices that bound one task's share of a customer's rows.
 CHUNK_SECONDS = 60
 # A snapshot of every customer's latest state is written once this many state
@@ -248,6 +265,94 @@ class ProfileStore:
         pairs.unpersist()
         return self.spark.read.schema(_STATE_SCHEMA.rsplit(",", 1)[0]).parquet(self._path("state", batch))
 
+    def backfill(self, tx: DataFrame, batch: Column) -> None:
+        """Apply a history of batches at once; the store ends as if each were applied in order.
+
+        ``batch`` numbers each row's batch (for daily deliveries, the day). A
+        transaction belongs to the first batch that delivered it and a
+        (sender, receiver) pair to the first batch that used it, both found
+        by grouped aggregates. Each customer's state after each of its
+        batches is a running merge over its batches, so a window holds one
+        row per customer and batch, never a customer's transactions. Every
+        batch must come after anything already stored.
+        """
+        rows = tx.select(*TX_COLUMNS, batch.cast("int").alias("batch_id"))
+        first = rows.groupBy("tx_id").agg(
+            F.min_by(F.struct(*[c for c in TX_COLUMNS if c != "tx_id"], "batch_id"), "batch_id").alias("r")
+        ).select("tx_id", "r.*")
+        start = first.agg(F.min("batch_id")).first()[0]
+        if start is None:
+            return
+        stored = self._before("transactions", _TX_SCHEMA, start).select("tx_id")
+        first = first.join(stored, "tx_id", "left_anti")
+        first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            self._path("transactions")
+        )
+        first = self._read("transactions", _TX_SCHEMA).where(F.col("batch_id") >= F.lit(start))
+        seen = self._before("pairs", _PAIR_SCHEMA, start).select(KEY, "nameDest")
+        pairs = (
+            first.where(F.col(KEY).isNotNull() & F.col("nameDest").isNotNull())
+            .groupBy(KEY, "nameDest")
+            .agg(F.min("batch_id").alias("batch_id"))
+            .join(seen, [KEY, "nameDest"], "left_anti")
+        )
+        pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            self._path("pairs")
+        )
+        pairs = self._read("pairs", _PAIR_SCHEMA).where(F.col("batch_id") >= F.lit(start))
+        senders = first.where(F.col(KEY).isNotNull())
+        partial = senders.groupBy(KEY, "batch_id").agg(*partial_state_aggregates()).join(
+            pairs.groupBy(KEY, "batch_id").agg(F.count(F.lit(1)).alias("n_dest")), [KEY, "batch_id"], "left"
+        )
+        prior = self.prior_state(start, partial.select(KEY).distinct()).withColumn("batch_id", F.lit(start - 1))
+        steps = prior.select(KEY, "batch_id", *STATE_COLUMNS).unionByName(
+            partial.select(KEY, "batch_id", *[F.col(c) if c in partial.columns else F.lit(None) for c in STATE_COLUMNS])
+        )
+        anchor = steps.groupBy(KEY).agg(
+            (F.sum(F.col("mean_amt") * F.col("n_amt")) / F.sum("n_amt")).alias("_k")
+        )
+        shift = F.col("mean_amt") - F.coalesce(F.col("_k"), F.lit(0.0))
+        steps = steps.join(anchor, KEY).select(
+            KEY,
+            "batch_id",
+            "_k",
+            *[c for c in STATE_COLUMNS if c not in ("mean_amt", "m2_amt")],
+            (F.col("n_amt") * shift).alias("s1"),
+            (F.col("m2_amt") + F.col("n_amt") * shift * shift).alias("s2"),
+        )
+        w = Window.partitionBy(KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+        def total(c: str) -> Column:
+            return F.sum(F.coalesce(F.col(c), F.lit(0))).over(w)
+
+        n_amt = total("n_amt")
+        s1 = total("s1")
+        running = steps.select(
+            KEY,
+            "batch_id",
+            total("n_tx").alias("n_tx"),
+            n_amt.alias("n_amt"),
+            F.sum("sum_amt").over(w).alias("sum_amt"),
+            F.when(n_amt > 0, F.col("_k") + s1 / n_amt).alias("mean_amt"),
+            F.when(n_amt > 0, F.greatest(total("s2") - s1 * s1 / n_amt, F.lit(0.0))).alias("m2_amt"),
+            F.max("max_amt").over(w).alias("max_amt"),
+            F.min("min_amt").over(w).alias("min_amt"),
+            total("n_bal").alias("n_bal"),
+            F.sum("sum_bal").over(w).alias("sum_bal"),
+            total("n_delta").alias("n_delta"),
+            F.sum("sum_delta").over(w).alias("sum_delta"),
+            total("n_cashout").alias("n_cashout"),
+            total("n_transfer").alias("n_transfer"),
+            total("n_dest").alias("n_dest"),
+        ).where(F.col("batch_id") >= F.lit(start))
+        running.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            self._path("state")
+        )
+        last = self._numbers("state", "batch_id=")[-1]
+        latest_per_key(self._log_before(last + 1)).write.mode("overwrite").parquet(
+            f"{self._path('snapshots')}/upto={last}"
+        )
+
     def running_profiles(self, new_tx: DataFrame, batch: int) -> DataFrame:
         """The profile after each new transaction, in (received_at, tx_id) order.
 
