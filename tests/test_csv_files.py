@@ -56,3 +56,13 @@ def test_columns_bind_by_name_and_float32(spark):
     assert got[4]["amount"] == 1234567.89
     narrowed = {r["step"]: r for r in csv_files.read_transactions(spark, folder, float32=True).collect()}
     assert narrowed[4]["amount"] == 1234567.875
+
+
+def test_byte_order_mark_crlf_quotes_and_several_files(spark):
+    # Made-up delivery files: one starts with a byte-order mark and ends lines
+    # with CR LF, the other quotes a name that holds a comma.
+    folder = tempfile.mkdtemp()
+    write(folder, "a.csv", ["﻿" + HEADER] + ROWS[:2], end="\r\n")
+    write(folder, "b.csv", [HEADER, '3,PAYMENT,50,"C2,x",50,0,M1,100,150,0'])
+    got = sorted((r["step"], r["nameOrig"]) for r in csv_files.read_transactions(spark, folder).collect())
+    assert got == [(1, "C1"), (2, "C1"), (3, "C2,x")]
