@@ -135,3 +135,18 @@ def test_whole_fit_is_identical_under_other_partitionings(spark, small_dir):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
         spark.conf.set("spark.sql.files.maxPartitionBytes", old_split)
     assert runs[0] == runs[1] == runs[2]
+
+
+def test_alert_drivers_cover_every_alert(spark, small_dir):
+    from txrisk.plans import jobs
+
+    drivers = jobs.alert_feature_drivers(spark, small_dir).collect()
+    alerts = jobs.forest_scores(spark, small_dir).where("is_anomaly = 1").count()
+    assert len(drivers) == 3 * alerts
+    by_customer = {}
+    for r in drivers:
+        by_customer.setdefault(r["nameOrig"], []).append(r)
+    for rows in by_customer.values():
+        rows.sort(key=lambda r: r["driver_rank"])
+        assert [r["driver_rank"] for r in rows] == [1, 2, 3]
+        assert abs(rows[0]["z"]) >= abs(rows[1]["z"]) >= abs(rows[2]["z"])
