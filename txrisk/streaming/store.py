@@ -228,7 +228,10 @@ class ProfileStore:
     def new_pairs(self, new_tx: DataFrame, batch: int) -> DataFrame:
         """(sender, receiver) pairs of ``new_tx`` not seen in an earlier batch."""
         pairs = new_tx.where(F.col(KEY).isNotNull() & F.col("nameDest").isNotNull()).select(KEY, "nameDest").distinct()
-        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest")
+        # Only earlier pairs of this batch's senders matter: for a small batch the
+        # sender list is broadcast and the stored pairs are filtered as they are read.
+        senders = pairs.select(KEY).distinct()
+        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest").join(senders, KEY, "left_semi")
         return pairs.join(seen, [KEY, "nameDest"], "left_anti")
 
     def apply(self, batch_df: DataFrame, batch: int, deduplicated: bool = False) -> DataFrame:
