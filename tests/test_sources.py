@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.test_features import made_up_feed
+from pyspark.sql import functions as F
+
 from txrisk.schema import RESULT_COLUMNS, RESULT_SCHEMA
 from txrisk.sources import export, feed, profile_imports
 
@@ -76,6 +78,21 @@ def test_export_round_trip_in_order(spark):
     assert [r["nameOrig"] for r in alerts] == ["C1", "C0"]
 
 
+def test_export_keeps_spaces_in_names(spark):
+    df = results_rows(spark, 2).withColumn("nameOrig", F.concat(F.lit("  "), "nameOrig", F.lit(" ")))
+    for write in (export.export_results, export.export_alerts):
+        names = {r["nameOrig"] for r in write(df, os.path.join(tempfile.mkdtemp(), "res")).collect()}
+        assert names <= {f"  C{i} " for i in range(6)} and len(names) in (2, 6)
+
+
+def test_first_rows_read_only_the_files_that_hold_them(spark):
+    path = os.path.join(tempfile.mkdtemp(), "many")
+    spark.range(1000).repartition(10).write.parquet(path)
+    first = feed.first_n_rows(spark.read.parquet(path), 50)
+    assert first.count() == 50
+    assert len(first.inputFiles()) == 10 and first.select(F.input_file_name()).distinct().count() == 1
+
+
 def test_empty_alerts_still_have_a_header(spark):
     path = os.path.join(tempfile.mkdtemp(), "al")
     export.export_alerts(results_rows(spark, 0), path, single_file=True)

@@ -19,7 +19,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **keep_spaces).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -47,7 +47,7 @@ def first_n_rows(tx: DataFrame, n: int) -> DataFrame:
         *tx.columns,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
-    ).join(F.broadcast(needed), "_file")
+    ).where(F.col("_metadata.file_path").isin([f for f, _ in offsets])).join(F.broadcast(needed), "_file")
     position = (F.col("_offset") + F.col("_row") + F.lit(1)).cast("bigint")
     return rows.select(position.alias("position"), *tx.columns).where(F.col("position") <= F.lit(n))
 
