@@ -7,6 +7,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same
 from txrisk.plans import jobs
@@ -168,3 +169,9 @@ def test_csv_jobs_match_sql_on_other_tables(spark, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(jobs.csv_value_check(spark, folder), folder, csv_lines.CSV_VALUE_CHECK_SQL, key=["file_name"])
     assert_same(jobs.csv_ingest(spark, folder), folder, csv_lines.CSV_INGEST_SQL, key=["file_name", "line_no"])
+
+
+def test_an_empty_first_field_is_a_field(spark):
+    lines = [",a,b", "", ",", '"x,y",,"z"', "a,b,", '"",q']
+    rows = spark.createDataFrame([(t,) for t in lines], "line string").select(csv_lines.split_fields(F.col("line")).alias("f")).collect()
+    assert [r.f for r in rows] == [["", "a", "b"], [""], ["", ""], ["x,y", "", "z"], ["a", "b", ""], ["", "q"]]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.features import narrow_money_to_float32
-from txrisk.sources.csv_lines import CsvDelivery, assert_headers_valid, csv_file_check
+from txrisk.sources.csv_lines import CsvDelivery, assert_headers_valid, csv_file_check, listed
 
 
 def lines_of_files(spark: SparkSession, path: str) -> DataFrame:
@@ -46,9 +46,10 @@ def read_transactions(spark: SparkSession, path: str, float32: bool = False) ->
     lines = lines_of_files(spark, path)
     assert_headers_valid(csv_file_check(lines))
     delivery = CsvDelivery(lines)
-    bad = delivery.check.where(F.col("n_malformed") > 0).limit(5).collect()
-    if bad:
-        detail = "; ".join(f"{r['file_name']}: line {r['first_bad_line']}" for r in bad)
-        raise RuntimeError(f"malformed values in delivered files: {detail}")
+    bad = delivery.check.where(F.col("n_malformed") > 0)
+    first = bad.take(5)
+    if first:
+        detail = "; ".join(f"{r['file_name']}: line {r['first_bad_line']}" for r in first)
+        raise RuntimeError(f"malformed values in delivered files: {detail}; all are listed in {listed(bad, 'malformed_files')}")
     tx = delivery.loaded()
     return narrow_money_to_float32(tx) if float32 else tx

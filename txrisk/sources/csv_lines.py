@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.schema import CSV_COLUMNS, CSV_TYPES, OPTIONAL_CSV_COLUMNS, REQUIRED_CSV_COLUMNS
+from txrisk.session import job_dir
 
-# A field: either a double-quoted run (commas allowed inside) or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*"|[^,]*)'
+# A comma and the field after it: either a double-quoted run (commas allowed inside) or
+# anything up to the next comma. No match is empty, so an empty first field counts.
+FIELD_PATTERN = r',("[^"]*"|[^,]*)'
 # Whole-number text, for integer columns.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # Decimal number text, optional exponent, for DOUBLE columns.
@@ -67,17 +69,26 @@ def csv_file_check(lines: DataFrame) -> DataFrame:
 
 
 def assert_headers_valid(check: DataFrame) -> None:
-    """Fail, naming the files and their missing columns, if any header is invalid."""
-    bad = check.where(~F.col("valid")).select("file_name", "missing_columns").limit(20).collect()
-    if bad:
-        detail = "; ".join(f"{r['file_name']}: missing {', '.join(r['missing_columns'])}" for r in bad)
-        raise ValueError(f"delivered files lack required columns: {detail}")
+    """Fail if any header is invalid: names some files and the table that lists them all."""
+    bad = check.where(~F.col("valid")).select("file_name", "missing_columns")
+    first = bad.take(20)
+    if first:
+        detail = "; ".join(f"{r['file_name']}: missing {', '.join(r['missing_columns'])}" for r in first)
+        raise ValueError(f"delivered files lack required columns: {detail}; all are listed in {listed(bad, 'invalid_headers')}")
+
+
+def listed(files: DataFrame, name: str) -> str:
+    """Write the full list of files behind an error, and return the table's path."""
+    path = job_dir(files.sparkSession, name)
+    files.write.parquet(path)
+    return path
 
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV line; double quotes around a field are removed."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    unquoted = F.transform(quoted, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    return F.when(F.contains(line, F.lit('"')), unquoted).otherwise(F.split(line, ",", -1))
 
 
 def parsed_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
