@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_check import assert_same
-from txrisk.operators import evaluate, features, reports, risk, scaling
+from txrisk.operators import evaluate, features, patterns, reports, risk, scaling
 from txrisk.plans import jobs
 from txrisk.sources import feed, profile_imports
 
@@ -43,6 +43,8 @@ CASES = [
     ("score_histogram", jobs.score_histogram, reports.SCORE_HISTOGRAM_SQL, ["is_anomaly", "bin"], False),
     ("frequency_volume", jobs.frequency_volume, reports.FREQUENCY_VOLUME_SQL, ["nameOrig"], False),
     ("cashout_box_stats", jobs.cashout_box_stats, reports.CASHOUT_BOX_STATS_SQL, ["is_anomaly"], False),
+    ("smurfing_senders", jobs.smurfing_senders, patterns.SMURFING_SENDERS_SQL, ["nameOrig"], False),
+    ("balance_reconciliation", jobs.balance_reconciliation, patterns.BALANCE_RECONCILIATION_SQL, ["account"], False),
     ("feature_correlation", jobs.feature_correlation, reports.FEATURE_CORRELATION_SQL, ["feature_a", "feature_b"], False),
 ]
 

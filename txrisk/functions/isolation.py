@@ -48,8 +48,11 @@ def node_draws(seed: int, tree_id: int, node_id: int) -> tuple[float, float]:
     return int(digest[:13], 16) / scale, int(digest[13:26], 16) / scale
 
 
-def grow_tree(x: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list[tuple]:
-    """Grow one isolation tree on the rows of ``x`` (m x d).
+def grow_tree(x: np.ndarray, tree_id: int, seed: int, max_depth: int, decimals: int = 6) -> list[tuple]:
+    """Grow one isolation tree on the rows of ``x`` (m x d), whose values have ``decimals`` places.
+
+    Thresholds lie halfway between two such values, so a value and its rounded form
+    always fall on the same side.
 
     Returns (node_id, depth, n_samples, feature_idx or None, threshold or None)
     for every node, breadth first.
@@ -73,9 +76,10 @@ def grow_tree(x: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list[tu
                 continue
             u_feature, u_threshold = node_draws(seed, tree_id, node_id)
             f = int(varying[min(int(u_feature * varying.size), varying.size - 1)])
-            threshold = lo[f] + u_threshold * (hi[f] - lo[f])
-            if threshold >= hi[f]:
-                threshold = float(np.nextafter(hi[f], -np.inf))
+            steps = 10.0**decimals
+            first, last = np.rint(lo[f] * steps), np.rint(hi[f] * steps) - 1
+            drawn = np.floor((lo[f] + u_threshold * (hi[f] - lo[f])) * steps)
+            threshold = (min(max(drawn, first), last) + 0.5) / steps
             left = sub[:, f] <= threshold
             nodes.append((node_id, depth, n, f, float(threshold)))
             nxt.append((2 * node_id, rows[left]))

@@ -1,13 +1,12 @@
 """Approximate variants for data too large for exact statistics.
 
 They trade a stated rank or relative error for bounded state: quantile
-summaries (``percentile_approx``) and a k-minimum-values sketch for distinct
-counts, exact below k values. Counts stay exact.
+summaries (``percentile_approx``) and HyperLogLog sketches for distinct counts. Counts stay exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.risk import CONTAMINATION, TIER_PERCENTILES
@@ -15,8 +14,8 @@ from txrisk.schema import KEY
 
 # Relative rank error of the quantile sketches is 1 / ACCURACY.
 ACCURACY = 10000
-# Values kept per sender by the distinct-count sketch (relative error about 1 / sqrt(k - 2)).
-DISTINCT_SKETCH_SIZE = 1024
+# Binary logarithm of the distinct-count sketch's size (relative error about 1.6%).
+DISTINCT_LOG_SIZE = 12
 
 
 def approx_alert_cut(scores: DataFrame, contamination: float = CONTAMINATION, key: str = KEY) -> DataFrame:
@@ -45,34 +44,15 @@ def approx_risk_thresholds(flags: DataFrame, percentiles=TIER_PERCENTILES) -> Da
     )
 
 
-def approx_unique_destinations(tx: DataFrame, key: str = KEY, k: int = DISTINCT_SKETCH_SIZE) -> DataFrame:
+def approx_unique_destinations(tx: DataFrame, key: str = KEY) -> DataFrame:
     """Exact row count and an estimated distinct-receiver count per sender.
 
-    A k-minimum-values sketch: each receiver is hashed to a uniform number in
-    [0, 1), and a sender keeps only its ``k`` smallest distinct values. With
-    fewer than ``k`` the count is exact; otherwise it is (k - 1) / (k-th
-    smallest value), with a relative standard error of about 1 / sqrt(k - 2).
-    Repeated receivers hash alike and never raise it. Distinct (sender, value)
-    pairs are combined map-side, and the per-sender top-k is applied in every
-    task before the exchange on the sender, so a bulk sender with very many
-    receivers sends at most ``k`` values per task.
+    One aggregate of HyperLogLog sketches: each task sends one sketch of a few
+    kilobytes for each of its senders, so a bulk sender with very many receivers
+    costs no more than that. Small counts are exact or nearly so.
     """
-    bits = F.shiftright(F.xxhash64(F.col("nameDest")), 11).bitwiseAND(F.lit((1 << 53) - 1))
-    u = bits.cast("double") / F.lit(float(1 << 53))
-    pairs = (
-        tx.where(F.col(key).isNotNull() & F.col("nameDest").isNotNull())
-        .select(key, u.alias("_u"))
-        .distinct()
-    )
-    w = Window.partitionBy(key).orderBy("_u")
-    kept = pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= F.lit(k))
-    sketch = kept.groupBy(key).agg(F.count(F.lit(1)).alias("_kept"), F.max("_u").alias("_kth"))
-    estimate = F.when(F.col("_kept") < F.lit(k), F.col("_kept")).otherwise(
-        F.round(F.lit(float(k - 1)) / F.col("_kth"))
-    )
-    totals = tx.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("total_transactions"))
-    return totals.join(sketch, key, "left").select(
-        key,
-        "total_transactions",
-        F.coalesce(estimate, F.lit(0)).cast("bigint").alias("approx_unique_destinations"),
+    receivers = F.hll_sketch_estimate(F.hll_sketch_agg("nameDest", DISTINCT_LOG_SIZE))
+    return tx.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.coalesce(receivers, F.lit(0)).cast("bigint").alias("approx_unique_destinations"),
     )

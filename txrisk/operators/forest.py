@@ -174,7 +174,7 @@ def fit_forest(
         out = []
         for tree, rows in pdf.groupby("tree_id", sort=True):
             x = rows[cols].to_numpy(dtype="float64")
-            for node in isolation.grow_tree(x, int(tree), seed, max_depth):
+            for node in isolation.grow_tree(x, int(tree), seed, max_depth, FOREST_DECIMALS):
                 out.append((int(tree), *node))
         frame = pd.DataFrame(out, columns=["tree_id", "node_id", "depth", "n_samples", "feature_idx", "threshold"])
         frame["feature_idx"] = frame["feature_idx"].astype("Int32")

@@ -36,8 +36,12 @@ def run_risk_job(
     max_samples: int = forest.MAX_SAMPLES,
     seed: int = forest.SEED,
     contamination: float = risk.CONTAMINATION,
+    min_transactions: int = 1,
 ) -> PipelineOutputs:
-    """Run every step on the delivered ``lines``, writing all outputs under ``out``."""
+    """Run every step on the delivered ``lines``, writing all outputs under ``out``.
+
+    Customers with fewer than ``min_transactions`` rows are left out.
+    """
     spark = lines.sparkSession
     delivery = csv_lines.CsvDelivery(lines)
     delivery.check.write.mode("overwrite").parquet(f"{out}/file_check")
@@ -48,7 +52,7 @@ def run_risk_job(
 
     # The profile is stored and read back: the one wide shuffle of the job is
     # not recomputed if an executor holding cached blocks is lost.
-    features.customer_profile(tx, with_label=True).write.mode("overwrite").parquet(f"{out}/profiles")
+    features.customer_profile(tx, min_transactions, with_label=True).write.mode("overwrite").parquet(f"{out}/profiles")
     profile = spark.read.parquet(f"{out}/profiles").persist(StorageLevel.MEMORY_AND_DISK)
     fit = fit_risk_model(profile, num_trees, max_samples, seed, contamination)
     flags = risk.flag_with_cut(fit.scored, fit.model.cut)
@@ -57,7 +61,7 @@ def run_risk_job(
 
     fit.nodes.write.mode("overwrite").parquet(f"{out}/forest_nodes")
     export.export_results(results, f"{out}/results_csv")
-    export.export_alerts(results, f"{out}/alerts_csv", single_file=True)
+    export.export_alerts(results, f"{out}/alerts_csv")
     metrics = evaluate.alert_precision(levels)
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     summary = evaluate.risk_summary(levels)

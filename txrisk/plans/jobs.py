@@ -13,14 +13,15 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import approx, evaluate, features, reports, risk, scaling
+from txrisk.operators import approx, evaluate, features, patterns, reports, risk, scaling
 from txrisk.operators import forest as forest_ops
 from txrisk.plans.model import FitResult, fit_risk_model
 from txrisk.schema import KEY, RESULT_COLUMNS
-from txrisk.session import job_dir, read_table
+from txrisk.session import job_dir, output_dir, read_table
 from txrisk.sources import csv_lines, export, feed, profile_imports
 
 FIRST_N = 500000
+SAVED_MODEL_MIN_TRANSACTIONS = 2
 
 
 class FeedRun:
@@ -128,7 +129,7 @@ def first_n_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the feed as a table, replacing an earlier one, and read it back."""
-    target = job_dir(spark, "transactions")
+    target = output_dir(spark, "transactions")
     return feed.store_transactions(_run(spark, folder).tx, target)
 
 
@@ -399,12 +400,12 @@ def score_imported_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_results(spark: SparkSession, folder: str) -> DataFrame:
     """Write every scored customer as CSV in profile order; read it back."""
-    return export.export_results(_run(spark, folder).results, job_dir(spark, "results_csv"))
+    return export.export_results(_run(spark, folder).results, output_dir(spark, "results_csv"))
 
 
 def export_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the alerts as CSV, highest risk first; read them back."""
-    return export.export_alerts(_run(spark, folder).results, job_dir(spark, "alerts_csv"), single_file=True)
+    return export.export_alerts(_run(spark, folder).results, output_dir(spark, "alerts_csv"))
 
 
 # --- delivered CSV files ---------------------------------------------------
@@ -427,7 +428,7 @@ def csv_value_check(spark: SparkSession, folder: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every loadable file; rejected files are recorded with the reason."""
     delivery = _delivery(spark, folder)
-    delivery.rejected().write.mode("overwrite").parquet(job_dir(spark, "rejected_files"))
+    delivery.rejected().write.mode("overwrite").parquet(output_dir(spark, "rejected_files"))
     return delivery.loaded()
 
 
@@ -440,7 +441,7 @@ def risk_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job from delivered files to exported results."""
     from txrisk.plans.full_run import run_risk_job
 
-    out = job_dir(spark, "risk_run")
+    out = output_dir(spark, "risk_run")
     return run_risk_job(read_table(spark, folder, "tx_csv_lines"), out).results
 
 
@@ -451,6 +452,27 @@ def profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_daily(_run(spark, folder).tx, job_dir(spark, "profile_upsert"))
 
 
+def saved_model_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the feed, save the model, and grade the customers of the delivered files with the saved model."""
+    from txrisk.plans import model
+
+    path = output_dir(spark, "risk_model")
+    history = features.customer_profile(read_table(spark, folder, "tx_log"), SAVED_MODEL_MIN_TRANSACTIONS)
+    model.save_model(model.fit_risk_model(history.persist(StorageLevel.MEMORY_AND_DISK)), path)
+    delivered = features.customer_profile(_delivery(spark, folder).loaded(), SAVED_MODEL_MIN_TRANSACTIONS)
+    return model.load_model(spark, path).grade(delivered)
+
+
+def smurfing_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Senders whose transactions each stay under the reporting limit but reach it within 24 hours."""
+    return patterns.smurfing_senders(read_table(spark, folder, "tx_log"))
+
+
+def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's actual balances against those its transactions lead to expect."""
+    return patterns.balance_reconciliation(read_table(spark, folder, "tx_log"))
+
+
 def alert_feature_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that put each forest alert furthest from the population."""
     from txrisk.operators.drivers import alert_feature_drivers as drivers

@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators import forest as forest_ops
 from txrisk.operators import risk, scaling
-from txrisk.schema import FEATURES, KEY
+from txrisk.schema import FEATURES, KEY, RESULT_COLUMNS
 
+SETTINGS = "num_trees int, sample_size int, n long, cut double, contamination double, low double, high double"
 _TMP = [f"__x{i}" for i in range(len(FEATURES))]
 
 
@@ -26,6 +27,8 @@ class RiskModel:
     forest: forest_ops.FittedForest
     cut: float | None
     contamination: float
+    low: float | None = None  # risk scores from which an alert is MEDIUM and HIGH
+    high: float | None = None
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Append ``score`` to profile rows (any other columns pass through)."""
@@ -35,6 +38,34 @@ class RiskModel:
         """Append ``score``, ``risk_score`` and ``is_anomaly`` with the fitted cut."""
         return risk.flag_with_cut(self.score(profiles), self.cut)
 
+    def grade(self, profiles: DataFrame) -> DataFrame:
+        """The results table of profile rows, graded with the saved tiers.
+
+        A customer's row depends on its own profile alone. Where training flagged
+        nobody, every alert is HIGH.
+        """
+        high = self.high if self.high is not None else float("-inf")
+        return self.flag(profiles).withColumn("risk_level", risk.risk_level(self.low, high)).select(*RESULT_COLUMNS)
+
+
+def save_model(fitted: FitResult, path: str) -> None:
+    """Write scaler, forest, cut and tier thresholds as tables under ``path``, replacing an earlier model."""
+    spark, model = fitted.scored.sparkSession, fitted.model
+    _, low, high = risk.tier_thresholds(risk.flag_with_cut(fitted.scored, model.cut))
+    settings = [(model.forest.num_trees, model.forest.sample_size, model.scaler.n, model.cut, model.contamination, low, high)]
+    model.scaler.to_frame(spark).write.mode("overwrite").parquet(f"{path}/scaler")
+    fitted.nodes.write.mode("overwrite").parquet(f"{path}/forest_nodes")
+    spark.createDataFrame(settings, SETTINGS).write.mode("overwrite").parquet(f"{path}/settings")
+
+
+def load_model(spark: SparkSession, path: str) -> RiskModel:
+    """The model that ``save_model`` wrote; nothing is refitted and no training data is read."""
+    rows = spark.read.parquet(f"{path}/scaler").orderBy("position").collect()
+    s = spark.read.parquet(f"{path}/settings").first()
+    scaler = scaling.Scaler(*(tuple(r[c] for r in rows) for c in ("feature", "mean", "std", "constant")), s["n"])
+    forest = forest_ops.FittedForest.from_nodes(spark.read.parquet(f"{path}/forest_nodes"), s["num_trees"], s["sample_size"])
+    return RiskModel(scaler, forest, s["cut"], s["contamination"], s["low"], s["high"])
+
 
 def model_inputs(profiles: DataFrame, scaler: scaling.Scaler) -> list:
     """Cleaned, scaled and rounded feature expressions, named ``__x0``..``__x10``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app: str = "txrisk",
     checkpoint_dir: str | None = None,
 ) -> SparkSession:
@@ -19,15 +20,17 @@ def build_session(
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
     run time and splits skewed join partitions; the UI stays off.
+    ``shuffle_partitions`` is left to the cluster's own setting unless given.
     ``checkpoint_dir`` names the shared folder for checkpoints and job tables.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -50,8 +53,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (or a checkpoint folder set on
-    the context). Only when the session names none (a local run or a test) is
-    a fresh local folder made and set as the checkpoint folder.
+    the context). Only a local session that names none gets a fresh local folder;
+    on a cluster that would leave each executor's part on its own disk, so there it
+    is an error.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
@@ -59,6 +63,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc._jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="txrisk-")
     sc.setCheckpointDir(path)
     return path
@@ -70,6 +76,11 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The folder under the shared folder that holds a job's output; each run replaces it."""
+    return f"{shared_dir(spark).rstrip('/')}/{name}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))

@@ -410,6 +410,8 @@ class ProfileStore:
                 (F.col("type") == F.lit(TRANSFER)).cast("int").alias("_transfer"),
                 F.coalesce(F.col("_new_dest"), F.lit(0)).alias("_dest"),
             )
+            # The joins leave a sender's rows together; spread them by slice for the sums below.
+            .repartition(KEY, "_chunk")
         )
 
         def totals(over=None, prefix: str = ""):
