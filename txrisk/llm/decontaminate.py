@@ -52,37 +52,43 @@ class BenchmarkIndex:
         found = Counter(w for ws in words for w in set(ws))
         self.postings: dict[str, tuple[list[int], list[float], list[float], float]] = {}
         lists: dict[str, list[tuple[int, float]]] = defaultdict(list)
+        self.shares: list[dict[str, float]] = []
         for n, ws in enumerate(words):
             weight = {
                 w: log(1 + (len(items) - found[w] + 0.5) / (found[w] + 0.5)) * c * (K1 + 1) / (c + K1 * (1 - B + B * len(ws) / mean))
                 for w, c in Counter(ws).items()
             }
-            for w, x in weight.items():
-                lists[w].append((n, x / sum(weight.values())))
+            total = sum(weight.values())
+            self.shares.append({w: x / total for w, x in weight.items()})
+            for w, x in self.shares[n].items():
+                lists[w].append((n, x))
         for w, entries in lists.items():
             at, share = map(list, zip(*entries, strict=True))
             blocks = [max(share[i : i + BLOCK]) for i in range(0, len(share), BLOCK)]
             self.postings[w] = at, share, blocks, max(share)
-        self.telling = self._telling(words, found)
+        self.telling = self._telling(found)
         #: Passages of twice the longest item, half overlapping: every item lies whole in one of them.
         self.step = max([32, *map(len, words)])
 
-    def _telling(self, words: list[list[str]], found: Counter) -> set[str]:
-        """Words of which a passage needs one: each item's rarest, without which it can't score enough."""
+    def _telling(self, found: Counter) -> set[str]:
+        """Each item's rarest words, so many that the others give less than half the threshold."""
         out: set[str] = set()
-        share = {w: dict(zip(at, x, strict=True)) for w, (at, x, _, _) in self.postings.items()}
-        for n, ws in enumerate(words):
+        for share in self.shares:
             rest = 1.0 + 1e-9
-            for w in sorted(set(ws), key=lambda w: (found[w], w)):
-                if rest < self.least:
+            for w in sorted(share, key=lambda w: (found[w], w)):
+                if rest < self.least / 2:
                     break
                 out.add(w)
-                rest -= share[w][n]
+                rest -= share[w]
         return out
 
     def search(self, passage: set[str]) -> list[tuple[int, float]]:
-        """All items (by number) whose score reaches the threshold, with it."""
-        lists = [self.postings[w] for w in passage if w in self.postings]
+        """All items (by number) whose score reaches the threshold, with it.
+
+        Only the lists of telling words are walked: an item that reaches the threshold
+        gets at least half of it from them. Its full score counts all its words.
+        """
+        lists, least = [self.postings[w] for w in passage & self.telling], self.least / 2
         place = [0] * len(lists)
         live = list(range(len(lists)))
         out = []
@@ -91,7 +97,7 @@ class BenchmarkIndex:
             best, pivot = 0.0, -1
             for n, t in enumerate(live):
                 best += lists[t][3]
-                if best >= self.least:
+                if best >= least:
                     pivot = n
                     break
             if pivot < 0:
@@ -106,16 +112,11 @@ class BenchmarkIndex:
                 if k < len(at):
                     bound += blocks[k // BLOCK]
                     skip_to = min(skip_to, at[min((k // BLOCK + 1) * BLOCK, len(at)) - 1] + 1)
-            if bound < self.least:
+            if bound < least:
                 # No item up to the nearest end of these blocks, or the next word's item, can do.
                 target = max(item + 1, min([skip_to, *(lists[t][0][place[t]] for t in live[pivot + 1 : pivot + 2])]))
             else:
-                score = 0.0
-                for t in live[: pivot + 1]:
-                    at, share, _, _ = lists[t]
-                    k = bisect_left(at, item, place[t])
-                    if k < len(at) and at[k] == item:
-                        score += share[k]
+                score = sum([x for w, x in self.shares[item].items() if w in passage])
                 if score >= self.least:
                     out.append((item, score))
                 target = item + 1
@@ -127,12 +128,9 @@ class BenchmarkIndex:
     def matches(self, text: str) -> list[dict]:
         """Confirmed items of a whole text, each with its best passage's score."""
         words = WORD.findall(text.lower())
-        telling, step = self.telling, self.step
-        # A word lies in the passage that starts at its own step and in the one before.
-        steps = {i // step for i, w in enumerate(words) if w in telling}
         best: dict[int, float] = {}
-        for start in sorted(steps | {s - 1 for s in steps if s}):
-            for item, score in self.search(set(words[start * step : (start + 2) * step])):
+        for start in range(0, max(len(words) - self.step, 1), self.step):
+            for item, score in self.search(set(words[start : start + 2 * self.step])):
                 best[item] = max(score, best.get(item, 0.0))
         out = []
         for item, score in sorted(best.items()):
