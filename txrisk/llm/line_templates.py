@@ -22,7 +22,10 @@ from txrisk.llm.corpus import stored, table
 
 #: Units end after a line feed, and after a sentence mark with its space. They keep what ends them.
 UNIT_END = r"(?<=\n)|(?<=[.!?] )"
-FIELD = r"\S*[0-9@]\S*|\S+://\S*"
+#: The same places, for units without what ends them.
+BETWEEN_UNITS = r"\n|(?<=[.!?]) "
+#: Numbers, dates, versions, addresses and links, but not a sentence mark in or after them.
+FIELD = r"[^\s.!?]*[0-9@][^\s.!?]*|\w+://[^\s.!?]*"
 LEADING_TOKENS = 3
 MIN_WORDS = 5
 
@@ -32,12 +35,15 @@ def words(unit: Column) -> Column:
     return F.length(unit) - F.length(F.replace(unit, F.lit(" "), F.lit(""))) + 1
 
 
-def leaf(unit: Column) -> Column:
-    """The unit's leaf in the tree; NULL for one of fewer than MIN_WORDS words."""
-    unit = F.trim(F.translate(unit, "\r\n\t", "   "))
-    general = F.when(unit.rlike("[0-9@]|://"), F.regexp_replace(unit, FIELD, "<*>")).otherwise(unit)
-    leading = F.substring_index(general, " ", LEADING_TOKENS)
-    return F.when(words(unit) >= MIN_WORDS, F.xxhash64(words(unit), leading, F.substring(general, F.length(leading) + 1, F.length(general))))
+def leaves(text: Column) -> Column:
+    """For each unit of a text its leaf in the tree; NULL for one of fewer than MIN_WORDS words."""
+    general = F.when(text.rlike("[0-9@]|://"), F.regexp_replace(text, FIELD, "<*>")).otherwise(text)
+
+    def leaf(unit: Column) -> Column:
+        leading = F.substring_index(unit, " ", LEADING_TOKENS)
+        return F.when(words(unit) >= MIN_WORDS, F.xxhash64(words(unit), leading, unit))
+
+    return F.transform(F.split(general, BETWEEN_UNITS), leaf)
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
@@ -51,9 +57,9 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """
     key = [F.coalesce("doc_id", F.lit(-1)).alias("_doc"), F.xxhash64("text").alias("_text")]
     units = F.split("text", UNIT_END)
-    leaves = stored(docs.where("text != ''").select(*key, F.transform(units, leaf).alias("leaves")), "leaves")
-    counts = leaves.select(F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("n"))
-    placed = leaves.select("_doc", "_text", F.size("leaves").alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
+    tree = stored(docs.where("text != ''").select(*key, leaves(F.col("text")).alias("leaves")), "leaves")
+    counts = tree.select(F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("n"))
+    placed = tree.select("_doc", "_text", F.size("leaves").alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
     found = placed.join(counts.where(F.col("n") >= min_documents), "leaf").groupBy("_doc", "_text", "size").agg(F.sort_array(F.collect_set(F.struct("n", "at"))).alias("found"))
     # Half of all units, those that occur here alone included, recur at most this often.
     rank = (F.col("size") / 2).cast("int") - (F.col("size") - F.size("found"))
