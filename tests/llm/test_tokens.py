@@ -30,7 +30,8 @@ def pieces():
 @pytest.fixture(scope="module")
 def byte_tokens():
     with open(BYTES, "rb") as f:
-        return token_counts.ByteVocabulary(f.read()), Tokenizer.from_file(BYTES)
+        content = f.read()
+    return token_counts.ByteVocabulary(content), token_store.TextEncoder(content), Tokenizer.from_file(BYTES)
 
 
 @settings(max_examples=300, deadline=None)
@@ -46,10 +47,10 @@ def test_piece_ids_and_decoded_text_are_the_librarys(pieces, text):
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.one_of(TEXTS, st.text(max_size=60)), max_size=4))
 def test_byte_ids_and_counts_are_the_librarys(byte_tokens, texts):
-    own, library = byte_tokens
+    counter, encoder, library = byte_tokens
     ids = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert own.count(texts) == [len(i) for i in ids]
-    assert [np.frombuffer(b, "<i4").tolist() for b in own.encode(texts)] == ids
+    assert counter.count(texts) == [len(i) for i in ids]
+    assert [np.frombuffer(b, "<i4").tolist() for b in encoder.encode(texts)] == ids
 
 
 def test_odd_rows(odd_docs, no_docs):

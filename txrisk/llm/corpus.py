@@ -81,6 +81,36 @@ def space_chunks(text: str) -> list[str]:
     return SAFE_SPACE.split(text) if TWO_SPACES.search(text) else text.split(" ")
 
 
+class ChunkMemo:
+    """Makes something of whole texts from what ``make`` gives for their chunks, put together by ``add``.
+
+    Chunks met lately are remembered, so ``make`` sees only new ones. It forgets all
+    of them beyond ``size`` chunks, which bounds its memory.
+    """
+
+    def __init__(self, make: Callable[[list[str]], list], add: Callable[[list], object], size: int = 600_000) -> None:
+        self.make, self.add, self.size = make, add, size
+        self.known: dict = {}
+
+    def __call__(self, texts: list[str]) -> list:
+        out: list = []
+        at = 0
+        while at < len(texts):  # about a million characters at a time
+            size, end = 0, at
+            while end < len(texts) and size < 1_000_000:
+                size += len(texts[end])
+                end += 1
+            split = [space_chunks(t) for t in texts[at:end]]
+            firsts = self.make([s.pop(0) for s in split])
+            if len(self.known) > self.size:
+                self.known.clear()
+            new = [*set().union(*split).difference(self.known)]
+            self.known.update(zip(new, self.make([" " + c for c in new]), strict=True))
+            out += [self.add([first, *map(self.known.__getitem__, s)]) for first, s in zip(firsts, split, strict=True)]
+            at = end
+        return out
+
+
 def in_id_order(docs: DataFrame, parts: int, overlap: bool = False) -> DataFrame:
     """Deal rows into ``parts`` ranges of ascending doc_id, each sorted within its partition.
 

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable
-from itertools import pairwise
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm.corpus import batches, space_chunks, table, whole_texts
+from txrisk.llm.corpus import ChunkMemo, batches, table, whole_texts
 
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 #: How byte-level vocabularies cut a text before merging.
@@ -40,19 +38,17 @@ class ByteVocabulary:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.made = np.array([ids[a + b] for a, b in merges], np.int64)[order]
-        self.special = {t["content"]: t["id"] for t in file.get("added_tokens", [])}
+        self.special = {t["content"] for t in file.get("added_tokens", [])}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[Callable, dict] = {}
-        self.remember = remember
+        self.plain = ChunkMemo(self._counts, sum, remember)
 
-    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words end to end, and the number of ids of each word."""
+    def merge(self, words: list[bytes]) -> np.ndarray:
+        """Number of symbols of each word that survive all merges."""
         sizes = np.array([len(w) for w in words], np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
         place = np.arange(len(symbols))
         alive = np.ones(len(symbols), bool)
-        out = symbols.copy()
         while len(symbols) > 1:
             pairs = symbols[:-1] << 32 | symbols[1:]
             at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
@@ -63,65 +59,29 @@ class ByteVocabulary:
             best = np.minimum.reduceat(np.append(rank, NONE), starts)
             left = (best[best < NONE] & 0xFFFFFFFF).astype(np.int64)
             symbols[left] = self.made[at[left]]
-            out[place[left]] = symbols[left]
             alive[place[left + 1]] = False
             keep = np.repeat(best < NONE, np.diff(np.append(starts, len(symbols))))
             keep[left + 1] = False
             symbols, word, place = symbols[keep], word[keep], place[keep]
         ends = np.cumsum(sizes)
         kept = np.concatenate(([0], np.cumsum(alive)))
-        return out[alive], kept[ends] - kept[ends - sizes]
+        return kept[ends] - kept[ends - sizes]
 
-    def _cut(self, chunks: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all chunks of text end to end, and where each chunk's ids end (with a leading 0)."""
+    def _counts(self, chunks: list[str]) -> list[int]:
+        """Number of tokens of each chunk of text."""
         cut = [CUTS.findall(c) for c in chunks]
         if not any(cut):
-            return np.zeros(0, np.int64), np.zeros(len(cut) + 1, np.int64)
-        ids, counts = self.merge([w.encode("utf-8", "replace") for words in cut for w in words])
-        return ids, np.concatenate(([0], np.cumsum(counts)))[np.cumsum([0, *map(len, cut)])]
-
-    def _counts(self, chunks: Iterable[str]) -> list[int]:
-        return np.diff(self._cut(chunks)[1]).tolist()
-
-    def _ids(self, chunks: Iterable[str]) -> list[bytes]:
-        ids, ends = self._cut(chunks)
-        data, ends = ids.astype("<i4").tobytes(), (4 * ends).tolist()
-        return [data[i:j] for i, j in pairwise(ends)]
+            return [0] * len(cut)
+        counts = self.merge([w.encode("utf-8", "replace") for words in cut for w in words])
+        return np.diff(np.concatenate(([0], np.cumsum(counts)))[np.cumsum([0, *map(len, cut)])]).tolist()
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each whole text; the vocabulary's special strings count as one token each."""
-        return self._whole(texts, self._counts, sum, dict.fromkeys(self.special, 1))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each whole text as little-endian 32-bit integers."""
-        return self._whole(texts, self._ids, b"".join, {s: i.to_bytes(4, "little") for s, i in self.special.items()})
-
-    def _whole(self, texts: list[str], make: Callable, add: Callable, special: dict) -> list:
-        """``add`` what ``make`` gives for the chunks of each text."""
-        if any(s in t for t in texts for s in special):
-            parts = [[p for p in self.cut_special.split(t) if p] for t in texts]
-            plain = iter(self._plain([p for t in parts for p in t if p not in special], make, add))
-            return [add([special[p] if p in special else next(plain) for p in t]) for t in parts]
-        return self._plain(texts, make, add)
-
-    def _plain(self, texts: list[str], make: Callable, add: Callable) -> list:
-        out: list = []
-        known = self.known.setdefault(add, {})
-        at = 0
-        while at < len(texts):  # about a million characters at a time
-            size, end = 0, at
-            while end < len(texts) and size < 1_000_000:
-                size += len(texts[end])
-                end += 1
-            split = [space_chunks(t) for t in texts[at:end]]
-            firsts = make([s.pop(0) for s in split])
-            if len(known) > self.remember:
-                known.clear()
-            new = [*set().union(*split).difference(known)]
-            known.update(zip(new, make(" " + c for c in new), strict=True))
-            out += [add([first, *map(known.__getitem__, s)]) for first, s in zip(firsts, split, strict=True)]
-            at = end
-        return out
+        if not any(s in t for t in texts for s in self.special):
+            return self.plain(texts)
+        parts = [[p for p in self.cut_special.split(t) if p] for t in texts]
+        plain = iter(self.plain([p for t in parts for p in t if p not in self.special]))
+        return [sum(1 if p in self.special else next(plain) for p in t) for t in parts]
 
 
 _VOCABULARIES: dict[int, ByteVocabulary] = {}

@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from txrisk.llm.corpus import in_id_order, parts, table, whole_texts
-from txrisk.llm.token_counts import vocabulary
+from txrisk.llm.corpus import ChunkMemo, in_id_order, parts, table, whole_texts
 from txrisk.session import job_dir
 
 LAYOUT = {
@@ -30,10 +30,44 @@ LAYOUT = {
 }
 
 
+SCHEMA = "doc_id long, part int, n_tokens int, ids array<int>"
+
+
+class TextEncoder:
+    """Ids of whole texts by the tokenizers library, for one tokenizer file's content (JSON, byte-level BPE)."""
+
+    def __init__(self, content: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
+        self.library = Tokenizer.from_buffer(content)
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.plain = ChunkMemo(self._ids, b"".join)
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers; texts with special strings aren't cut into chunks."""
+        whole = [any(s in t for s in self.special) for t in texts]
+        special = iter(self._ids([t for t, w in zip(texts, whole, strict=True) if w]))
+        plain = iter(self.plain([t for t, w in zip(texts, whole, strict=True) if not w]))
+        return [next(special if w else plain) for w in whole]
+
+
+_ENCODERS: dict[int, TextEncoder] = {}
+
+
+def encoder(content: bytes) -> TextEncoder:
+    """The worker's encoder for a file's content, built once."""
+    if hash(content) not in _ENCODERS:
+        _ENCODERS[hash(content)] = TextEncoder(content)
+    return _ENCODERS[hash(content)]
+
+
 def write_token_ids(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 0) -> None:
-    """Encode every whole text, append ``end_id``, and write (doc_id, part, ids) to the new folder ``path``.
+    """Encode every whole text, append ``end_id``, and write (doc_id, part, n_tokens, ids) to the new folder ``path``.
 
     Rows lie in ascending doc_id order over the files; ``part`` numbers the file.
+    ``n_tokens`` lets a reader place documents without unpacking their ids.
     A NULL text is an empty one and has the end id only. Rows without doc_id come first.
     """
     with open(tokenizer_path, "rb") as f:
@@ -44,18 +78,19 @@ def write_token_ids(docs: DataFrame, tokenizer_path: str, path: str, end_id: int
         for batch in rows:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                ids = [b + end for b in vocabulary(content.value).encode(part.column("text").to_pylist())]
-                offsets = np.cumsum([0, *(len(b) // 4 for b in ids)], dtype=np.int32)
+                ids = [b + end for b in encoder(content.value).encode(part.column("text").to_pylist())]
+                sizes = np.array([len(b) // 4 for b in ids], np.int32)
+                offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int32))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("part"), lists], names=["doc_id", "part", "ids"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("part"), pa.array(sizes), lists], names=["doc_id", "part", "n_tokens", "ids"])
 
     rows = in_id_order(whole_texts(docs), parts(docs.sparkSession)).select("doc_id", "part", "text")
-    rows.mapInArrow(encode, "doc_id long, part int, ids array<int>").write.options(**LAYOUT).orc(path)
+    rows.mapInArrow(encode, SCHEMA).write.options(**LAYOUT).orc(path)
 
 
 def read_token_ids(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
     """The stored rows; with ``doc_ids`` only those documents, reading only row groups that may hold them."""
-    rows = spark.read.schema("doc_id long, part int, ids array<int>").orc(path)
+    rows = spark.read.schema(SCHEMA).orc(path)
     return rows if doc_ids is None else rows.where(F.col("doc_id").isin([*doc_ids]))
 
 
@@ -78,7 +113,7 @@ def token_index(stored: DataFrame) -> DataFrame:
             )
 
     rows = stored.select("doc_id", "part", "ids").mapInArrow(sums, "doc_id long, part int, n_tokens long, ids_crc32 long")
-    totals = stored.groupBy("part").agg(F.sum(F.size("ids")).alias("total"))
+    totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("part").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
