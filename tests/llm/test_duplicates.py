@@ -25,6 +25,30 @@ def test_near_duplicate_classes(spark, odd_docs, no_docs):
     assert near_dedup.one_of_each(odd_docs).columns == odd_docs.columns
 
 
+def same_sketch_other_text(words: list[str], i: int) -> str:
+    """The two word runs behind a text's sketch ``i``, alone: that sketch is the same, the text is not."""
+    wanted = near_dedup.sketches(" ".join(words))[i]
+
+    def holds(part: list[str]) -> bool:
+        return near_dedup.sketches(" ".join(part))[i] == wanted
+
+    first = max(s for s in range(len(words) - 5) if holds(words[s:]))
+    end = min(e for e in range(first + 6, len(words) + 1) if holds(words[first:e]))
+    return " ".join(words[first : first + 5] + words[max(end - 5, first + 5) : end])
+
+
+def test_copies_are_found_behind_unlike_texts_in_every_bucket(spark):
+    text = prose(300, 8)
+    copy = text + " more"
+    shared = [i for i, (a, b) in enumerate(zip(near_dedup.sketches(text), near_dedup.sketches(copy), strict=True)) if a == b]
+    others = [same_sketch_other_text(text.split(), i) for i in shared]
+    assert all(near_dedup.sketches(o)[i] == near_dedup.sketches(text)[i] for i, o in zip(shared, others, strict=True))
+    docs = spark.createDataFrame(list(enumerate([*others, text, copy])), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    n = len(others)
+    assert classes[n] == classes[n + 1] == n
+
+
 def test_long_chains_of_links_are_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.label for r in near_dedup.components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}

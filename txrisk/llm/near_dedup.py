@@ -5,6 +5,8 @@ least hashes, repeated runs told apart by their occurrence number, and keeps the
 text order, so it agrees for two texts as often as their content and its order do.
 Texts that share a sketch are candidates: each is compared with the first text of its
 bucket, which needs one comparison for each text and bucket, however large the bucket.
+Texts unlike that first one are dealt anew by a further sketch and compared again,
+until none share a bucket, so an unlike first text doesn't hide the links of the others.
 An alignment of the words within a band around the diagonal decides. Linked texts form
 classes, found by passing on the least id.
 """
@@ -86,6 +88,26 @@ def links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
 
 
+def all_links(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the texts of ``sketched`` (id, sketches) that share a bucket."""
+    members = sketched.select(F.col("id").alias("a"), F.posexplode("sketches").alias("at", "bucket"))
+    found = texts = None
+    for step in range(1, SKETCHES + 1):
+        firsts = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+        met = stored(members.join(firsts, "bucket").where("a != b"), "met")
+        if texts is None:
+            compared = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
+            texts = stored(whole_texts(docs).join(compared, "doc_id", "left_semi"), "compared")
+        elif met.isEmpty():
+            break
+        linked = stored(links(met.select("a", "b").distinct(), texts, similarity), "linked")
+        found = linked if found is None else found.union(linked)
+        further = F.get("sketches", (F.col("at") + step) % SKETCHES)
+        unlike = met.join(linked, ["a", "b"], "left_anti").join(sketched, F.col("a") == F.col("id"))
+        members = stored(unlike.select("a", "at", F.xxhash64("bucket", further).alias("bucket")), "unlike")
+    return found
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, label) of every node of the links (a, b): the least id that it is linked with, directly or not.
 
@@ -120,12 +142,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     schema = "doc_id long, text_key binary, sketches array<long>"
     rows = stored(whole_texts(docs).mapInArrow(batches(columns, schema), schema), "sketches")
     distinct = stored(rows.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.min("sketches").alias("sketches")), "distinct")
-    members = distinct.where("id IS NOT NULL").select(F.col("id").alias("a"), F.explode("sketches").alias("bucket"))
-    firsts = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
-    pairs = stored(members.join(firsts, "bucket").where("a != b").select("a", "b").distinct(), "pairs")
-    compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(whole_texts(docs).join(compared, "doc_id", "left_semi"), "compared")
-    labels = components(links(pairs, texts, similarity))
+    labels = components(all_links(distinct.where("id IS NOT NULL").select("id", "sketches"), docs, similarity))
     classes = distinct.join(labels, F.col("id") == F.col("node"), "left").select("text_key", F.coalesce("label", "id").alias("class_id"))
     found = stored(rows.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id"), "classes")
     return found.join(found.groupBy("class_id").agg(F.count("*").alias("copies")), "class_id", "left").select("doc_id", "class_id", "copies")
