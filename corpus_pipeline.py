@@ -32,7 +32,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts and digests of the documents that are left."""
+    """The documents that are left, as token ids and the text decoded from them."""
     return piece_codec.encode_documents(docs, piece_codec.default_model())
 
 

@@ -12,4 +12,5 @@ def test_every_stage_keeps_the_columns_and_some_documents(spark, small_dir):
         assert after.columns == start.columns
         assert 0.7 * docs.count() <= after.count() <= docs.count()
         docs = after
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).count() == docs.count()
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
+    assert encoded.where("size(ids) > 0").count() == docs.count()

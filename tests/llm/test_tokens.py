@@ -41,7 +41,8 @@ def test_piece_ids_and_decoded_text_are_the_librarys(pieces, text):
     ids = library.encode(text, add_eos=True)
     assert own.encode(text) == ids
     assert own.decode(ids) == library.decode(ids)
-    assert own.digest(text) == (len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(library.decode(ids).encode()).hexdigest())
+    both = own.encode_and_decode(text)
+    assert (both[0].tolist(), both[1]) == (ids, library.decode(ids))
 
 
 @settings(max_examples=300, deadline=None)
@@ -53,6 +54,16 @@ def test_byte_ids_and_counts_are_the_librarys(byte_tokens, texts):
     assert [np.frombuffer(b, "<i4").tolist() for b in encoder.encode(texts)] == ids
 
 
+def test_documents_come_back_as_ids_and_text(pieces, odd_docs):
+    library = pieces[1]
+    encoded = piece_codec.encode_documents(odd_docs, PIECES)
+    wanted = [(r.doc_id, library.encode(r.text or "", add_eos=True)) for r in odd_docs.collect()]
+    rows = [(r.doc_id, r.ids, r.decoded) for r in encoded.collect()]
+    assert sorted(rows, key=str) == sorted([(i, ids, library.decode(ids)) for i, ids in wanted], key=str)
+    hashed = [(i, len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(library.decode(ids).encode()).hexdigest()) for i, ids in wanted]
+    assert sorted(map(tuple, piece_codec.digests(encoded).collect()), key=str) == sorted(hashed, key=str)
+
+
 def test_odd_rows(odd_docs, no_docs):
     n = odd_docs.count()
     for count in (lambda d: piece_codec.encode_documents(d, PIECES), lambda d: token_counts.count_tokens(d, BYTES)):

@@ -15,16 +15,17 @@ each worker remembers the ids of the words it met lately.
 from __future__ import annotations
 
 import os
-from hashlib import sha256
 from math import inf
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.llm.corpus import Memo, batches, table, whole_texts
 
 MARK = "▁"
-SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+SCHEMA = "doc_id long, ids array<int>, decoded string"
 
 
 class PieceCodec:
@@ -42,7 +43,7 @@ class PieceCodec:
         self.surface = [b"" if vocab.is_control(i) else p.replace(MARK, " ").encode() for i, p in enumerate(self.pieces)]
         for b, i in self.bytes.items():
             self.surface[i] = bytes([b])
-        self.end_id, self.unknown_id = vocab.eos_id(), vocab.unk_id()
+        self.end, self.unknown_id = np.int32(vocab.eos_id()).tobytes(), vocab.unk_id()
         self.finder = ahocorasick.Automaton()
         for piece in self.ids:
             self.finder.add_word(piece, piece)
@@ -128,15 +129,15 @@ class PieceCodec:
         """The longest piece that is a proper prefix of this one, or an empty text."""
         return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids), "")
 
-    def _word(self, word: str) -> tuple[str, str]:
-        """For a word without its first space mark: its ids, each with a space after it, and the text decoded from them."""
+    def _word(self, word: str) -> tuple[bytes, str]:
+        """For a word without its first space mark: its ids, four bytes each, and the text decoded from them."""
         marked = MARK + word
         ids: list[int] = []
         # Runs of space marks have pieces of equal score, where order decides: merge those.
         for piece in self.merged(marked) if marked.startswith(MARK * 2) else self.split(marked):
             ids += (self.ids[piece],) if piece in self.ids else [self.bytes.get(b, self.unknown_id) for b in piece.encode("utf-8", "replace")]
         text = self.decode(ids)
-        return " ".join(map(str, ids)) + " ", word if text == word else text
+        return np.array(ids, np.int32).tobytes(), word if text == word else text
 
     def _words(self, text: str) -> list[str]:
         """Words as the encoder sees them after putting a space before the text, each without its first space mark."""
@@ -156,17 +157,16 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text, with the end id."""
-        return [*map(int, "".join([self.words[w][0] for w in self._words(text)]).split()), self.end_id]
+        return self.encode_and_decode(text)[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the encoder's own first space; bytes that form no character become U+FFFD."""
         return b"".join([self.surface[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
-    def digest(self, text: str) -> tuple[int, str, str]:
-        """Number of ids, hash of the ids, hash of the text decoded from them, without holding them as numbers."""
+    def encode_and_decode(self, text: str) -> tuple[np.ndarray, str]:
+        """Ids of the whole text, with the end id, and the text decoded from them."""
         ids, words = zip(*map(self.words.__getitem__, self._words(text)), strict=True) if text else ((), ())
-        joined = "".join(ids) + str(self.end_id)
-        return joined.count(" ") + 1, sha256(joined.encode()).hexdigest(), sha256(" ".join(words).encode()).hexdigest()
+        return np.frombuffer(b"".join([*ids, self.end]), np.int32), " ".join(words)
 
 
 _CODECS: dict[int, PieceCodec] = {}
@@ -180,28 +180,40 @@ def codec(model: bytes) -> PieceCodec:
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """Encode every whole text, decode the ids again, and return one row for each document.
+    """Encode every whole text and decode the ids again: doc_id, ids and decoded, one row for each document.
 
-    ``n_tokens`` counts all ids with the end id; ``ids_sha256`` hashes the decimal ids
-    joined by one space; ``decoded_sha256`` hashes the text decoded from them. A NULL
+    ``ids`` ends with the end id; ``decoded`` is the text decoded from them. A NULL
     text is an empty one and has the end id only; repeated rows stay, a NULL doc_id too.
     """
     with open(model_path, "rb") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def columns(doc_id: list, text: list) -> dict:
-        digest = codec(model.value).digest
-        n, ids, decoded = zip(*map(digest, text), strict=True) if text else ((), (), ())
-        return {"doc_id": doc_id, "n_tokens": n, "ids_sha256": ids, "decoded_sha256": decoded}
+        run = codec(model.value).encode_and_decode
+        ids, decoded = zip(*map(run, text), strict=True) if text else ((), ())
+        return {"doc_id": doc_id, "ids": ids, "decoded": decoded}
 
     return whole_texts(docs).mapInArrow(batches(columns, SCHEMA), SCHEMA)
 
 
+def digests(encoded: DataFrame) -> DataFrame:
+    """For each row of :func:`encode_documents` the number of ids, a hash of the ids and one of the decoded text.
+
+    ``n_tokens`` counts the end id too; ``ids_sha256`` hashes the decimal ids joined by one space.
+    """
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def default_model() -> str:
     """The model file piece_bpe_32k in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode and decode the table ``documents`` with the vocabulary piece_bpe_32k of TOKENIZER_DIR."""
-    return encode_documents(table(spark, folder, "documents"), default_model())
+    """Digests of the table ``documents``, encoded and decoded with the vocabulary piece_bpe_32k of TOKENIZER_DIR."""
+    return digests(encode_documents(table(spark, folder, "documents"), default_model()))
