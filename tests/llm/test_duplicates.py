@@ -100,6 +100,14 @@ def test_recurring_passages_go_and_the_rest_stays(spark, odd_docs, no_docs):
     assert line_templates.drop_recurring_lines(no_docs).count() == 0
 
 
+def test_short_lines_go_where_they_recur(spark):
+    footer = "All rights reserved.\nThis letter was sent to all members. Read more.\n"
+    docs = [(i, f"{prose(60, i)}\n\n{footer}{i * 7}\nOwn line {'abcdef'[i]}\n{prose(40, 70 + i)} Read more.") for i in range(6)]
+    out = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, text in docs:
+        assert out[i].text == text.replace(footer, "") and out[i].n_dropped == 3
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, odd_docs, no_docs):
     items = [(i, prose(20 + i, 500 + i), prose(1 + i % 5, 700 + i)) for i in range(60)] + [(60, "", ""), (61, None, "")]
     docs = [(i, f"{prose(37 * i, i)} {items[i][1]} {items[i][2]} {prose(90, 40 + i)}" if i % 3 else prose(400, i)) for i in range(30)]

@@ -22,11 +22,14 @@ from txrisk.llm.corpus import stored, table
 
 #: Units end after a line feed, and after a sentence mark with its space. They keep what ends them.
 UNIT_END = r"(?<=\n)|(?<=[.!?] )"
-#: The same places, for units without what ends them.
-BETWEEN_UNITS = r"\n|(?<=[.!?]) "
+#: Where a line's sentences part, for units without what ends them.
+BETWEEN_SENTENCES = r"(?<=[.!?]) "
 #: Numbers, dates, versions, addresses and links, but not a sentence mark in or after them.
 FIELD = r"[^\s.!?]*[0-9@][^\s.!?]*|\w+://[^\s.!?]*"
+#: Lines of fields alone; they have no constant word that could make them one template, so they keep their fields.
+ONLY_FIELDS = r"(?md)^((?:[^\s0-9@:]*+(?:[0-9@]|://)\S*+[^\S\n]*+)++)$"
 LEADING_TOKENS = 3
+#: A sentence of fewer words counts only as part of its line.
 MIN_WORDS = 5
 
 
@@ -36,14 +39,23 @@ def words(unit: Column) -> Column:
 
 
 def leaves(text: Column) -> Column:
-    """For each unit of a text its leaf in the tree; NULL for one of fewer than MIN_WORDS words."""
-    general = F.when(text.rlike("[0-9@]|://"), F.regexp_replace(text, FIELD, "<*>")).otherwise(text)
+    """For each unit of a text its leaf in the tree; NULL for a blank line.
 
-    def leaf(unit: Column) -> Column:
+    A sentence of fewer than MIN_WORDS words has the leaf of its whole line, so it
+    recurs as often as that line does, whatever the line's length.
+    """
+    general = F.when(text.rlike("[0-9@]|://"), F.regexp_replace(text, f"{ONLY_FIELDS}|{FIELD}", "$1<*>")).otherwise(text)
+
+    def line_leaves(line: Column) -> Column:
+        # An array of one, so that a long line is hashed once and not for each of its sentences.
+        whole = F.array(F.when(F.trim(line) != "", F.xxhash64(line)))
+        return F.get(F.transform(whole, lambda w: F.transform(F.split(line, BETWEEN_SENTENCES), lambda unit: leaf(unit, w))), 0)
+
+    def leaf(unit: Column, whole: Column) -> Column:
         leading = F.substring_index(unit, " ", LEADING_TOKENS)
-        return F.when(words(unit) >= MIN_WORDS, F.xxhash64(words(unit), leading, unit))
+        return F.when(words(unit) >= MIN_WORDS, F.xxhash64(words(unit), leading, unit)).otherwise(whole)
 
-    return F.transform(F.split(general, BETWEEN_UNITS), leaf)
+    return F.flatten(F.transform(F.split(general, "\n"), line_leaves))
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
@@ -51,7 +63,8 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
 
     A unit goes from every document where its template occurs in at least
     ``min_documents`` documents and in twice as many as half of the document's own
-    units do. A short unit goes if both its neighbours go. Texts without such units stay
+    units do. Whole lines count whatever their length; a short sentence goes with its line,
+    or if both its neighbours go. Texts without such units stay
     as they are, NULL and empty ones too; a text of boilerplate alone becomes empty.
     Rows are never dropped, and repeated rows count as documents of their own.
     """
@@ -59,7 +72,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     units = F.split("text", UNIT_END)
     tree = stored(docs.where("text != ''").select(*key, leaves(F.col("text")).alias("leaves")), "leaves")
     counts = tree.select(F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("n"))
-    placed = tree.select("_doc", "_text", F.size("leaves").alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
+    placed = tree.select("_doc", "_text", F.size(F.array_compact("leaves")).alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
     found = placed.join(counts.where(F.col("n") >= min_documents), "leaf").groupBy("_doc", "_text", "size").agg(F.sort_array(F.collect_set(F.struct("n", "at"))).alias("found"))
     # Half of all units, those that occur here alone included, recur at most this often.
     rank = (F.col("size") / 2).cast("int") - (F.col("size") - F.size("found"))
@@ -68,7 +81,14 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     cut = found.withColumn("usual", usual).select("_doc", "_text", F.transform(recurring, lambda f: f["at"]).alias("cut")).where("size(cut) > 0")
     between = F.array_intersect(F.transform("cut", lambda i: i + 1), F.transform("cut", lambda i: i - 1))
     joined = docs.withColumns({"_doc": key[0], "_text": key[1]}).join(cut, ["_doc", "_text"], "left").withColumn("_units", F.when(F.col("cut").isNotNull(), units))
-    gone = F.array_union("cut", F.filter(between, lambda i: words(F.get("_units", i)) < MIN_WORDS))
+
+    def part_of_line(i: Column) -> Column:
+        """Whether a unit between two others is blank or a short sentence, not a line that was counted itself."""
+        unit = F.get("_units", i)
+        line = F.endswith(F.get("_units", i - 1), F.lit("\n")) & F.endswith(unit, F.lit("\n"))
+        return (words(unit) < MIN_WORDS) & (~line | (F.trim(F.replace(unit, F.lit("\n"), F.lit(""))) == ""))
+
+    gone = F.array_union("cut", F.filter(between, part_of_line))
     joined = joined.withColumn("_gone", gone)
     left = F.array_except(F.sequence(F.lit(0), F.size("_units") - 1), F.col("_gone"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("_units", i)), ""))
