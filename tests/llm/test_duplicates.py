@@ -108,6 +108,16 @@ def test_short_lines_go_where_they_recur(spark):
         assert out[i].text == text.replace(footer, "") and out[i].n_dropped == 3
 
 
+def test_copies_do_not_hide_a_shared_passage(spark):
+    passage = "Subscribe to our weekly letter today."
+    texts = [f"{prose(80, i)}\n{passage}\n{prose(80, 50 + i)}" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:1] * 30)), "doc_id long, text string")
+    out = line_templates.drop_recurring_lines(docs).collect()
+    assert len(out) == 35
+    for row in out:
+        assert row.text == (texts + texts[:1] * 30)[row.doc_id].replace(passage + "\n", "")
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, odd_docs, no_docs):
     items = [(i, prose(20 + i, 500 + i), prose(1 + i % 5, 700 + i)) for i in range(60)] + [(60, "", ""), (61, None, "")]
     docs = [(i, f"{prose(37 * i, i)} {items[i][1]} {items[i][2]} {prose(90, 40 + i)}" if i % 3 else prose(400, i)) for i in range(30)]

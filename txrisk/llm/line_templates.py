@@ -5,12 +5,14 @@ number of tokens, then by its leading tokens, then by the constant tokens that
 follow. Fields that vary (numbers, dates, versions, addresses, links) become one mark
 on the way, so "Page 3 of 9" and "Page 4 of 9" are one template.
 
-A template is boilerplate where it occurs in more documents than the text around it.
-In a copied document every unit recurs as often as the document was copied; such units
-stay, as whole copies are the near-duplicate step's work.
+A template is boilerplate where it occurs in more distinct texts than the text around
+it. Exact copies of a document count once, so they neither make its own sentences
+boilerplate nor hide a passage that it shares with others. In near copies every unit
+recurs as often as the document was copied; such units stay, as whole copies are the
+near-duplicate step's work.
 
 Everything here is built-in DataFrame functions. What is shuffled by template is one
-64-bit leaf for each distinct unit of a document, counted within each task first.
+64-bit leaf for each distinct unit of a distinct text, counted within each task first.
 """
 
 from __future__ import annotations
@@ -62,25 +64,26 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     """``docs`` with recurring units cut out of ``text``, and the number of units cut as ``n_dropped``.
 
     A unit goes from every document where its template occurs in at least
-    ``min_documents`` documents and in twice as many as half of the document's own
+    ``min_documents`` distinct texts and in twice as many as half of the document's own
     units do. Whole lines count whatever their length; a short sentence goes with its line,
     or if both its neighbours go. Texts without such units stay
     as they are, NULL and empty ones too; a text of boilerplate alone becomes empty.
-    Rows are never dropped, and repeated rows count as documents of their own.
+    Rows are never dropped; rows with equal texts count as one and lose the same units.
     """
-    key = [F.coalesce("doc_id", F.lit(-1)).alias("_doc"), F.xxhash64("text").alias("_text")]
+    # 128 bits, so that no two texts are taken for one.
+    key = {"_text": F.xxhash64("text"), "_more": F.xxhash64(F.lit(1), "text")}
     units = F.split("text", UNIT_END)
-    tree = stored(docs.where("text != ''").select(*key, leaves(F.col("text")).alias("leaves")), "leaves")
+    tree = stored(docs.where("text != ''").select(*(c.alias(k) for k, c in key.items()), leaves(F.col("text")).alias("leaves")).dropDuplicates([*key]), "leaves")
     counts = tree.select(F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("n"))
-    placed = tree.select("_doc", "_text", F.size(F.array_compact("leaves")).alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
-    found = placed.join(counts.where(F.col("n") >= min_documents), "leaf").groupBy("_doc", "_text", "size").agg(F.sort_array(F.collect_set(F.struct("n", "at"))).alias("found"))
+    placed = tree.select(*key, F.size(F.array_compact("leaves")).alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
+    found = placed.join(counts.where(F.col("n") >= min_documents), "leaf").groupBy(*key, "size").agg(F.sort_array(F.collect_set(F.struct("n", "at"))).alias("found"))
     # Half of all units, those that occur here alone included, recur at most this often.
     rank = (F.col("size") / 2).cast("int") - (F.col("size") - F.size("found"))
     usual = F.when(rank < 0, 1).otherwise(F.get("found", rank)["n"])
     recurring = F.filter("found", lambda f: f["n"] >= 2 * F.col("usual"))
-    cut = found.withColumn("usual", usual).select("_doc", "_text", F.transform(recurring, lambda f: f["at"]).alias("cut")).where("size(cut) > 0")
+    cut = found.withColumn("usual", usual).select(*key, F.transform(recurring, lambda f: f["at"]).alias("cut")).where("size(cut) > 0")
     between = F.array_intersect(F.transform("cut", lambda i: i + 1), F.transform("cut", lambda i: i - 1))
-    joined = docs.withColumns({"_doc": key[0], "_text": key[1]}).join(cut, ["_doc", "_text"], "left").withColumn("_units", F.when(F.col("cut").isNotNull(), units))
+    joined = docs.withColumns(key).join(cut, [*key], "left").withColumn("_units", F.when(F.col("cut").isNotNull(), units))
 
     def part_of_line(i: Column) -> Column:
         """Whether a unit between two others is blank or a short sentence, not a line that was counted itself."""
