@@ -1,8 +1,10 @@
 """Find secrets in documents and tell live-looking ones from copied examples.
 
-A credential that many owners publish is an example from some manual; one that a single
-owner has is likelier to be live. So every candidate value is counted over the whole
-corpus by the distinct repositories and owners that have it.
+A credential that many owners publish, or that stands all over one owner's repositories,
+is an example from some manual; one that a single owner has in a few places is likelier
+to be live. So every candidate value is counted over the whole corpus by the distinct
+repositories and owners that have it. A text copied elsewhere takes its secrets along, which
+says nothing about them: for tokens each distinct text counts for one owner.
 """
 
 from __future__ import annotations
@@ -28,8 +30,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 #: A value of more owners than this is a copied example.
 LIVE_OWNERS = 1
+#: So is one of more repositories than this; an owner's own key may stand in several of them.
+LIVE_REPOS = 10
 
-FOUND = "row long, doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans array<struct<start:int,kind:int,end:int>>, values array<struct<value:binary,start:int,kind:int,end:int>>, repo string, owner string"
+FOUND = "row long, doc_id long, text_key binary, n_assign long, n_access long, n_hex long, base_sha256 string, spans array<struct<start:int,kind:int,end:int>>, values array<struct<value:binary,start:int,kind:int,end:int>>, repo string, owner string"
 
 
 def base_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -51,14 +55,16 @@ def more_spans(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[
     return [s for s in found if not any(s[0] < t[2] and t[0] < s[2] for t in taken)]
 
 
-def scan_secrets(docs: DataFrame, repo: str = "doc_id", owner: str = "source", live_owners: int = LIVE_OWNERS) -> DataFrame:
+def scan_secrets(docs: DataFrame, repo: str = "doc_id", owner: str = "source", live_owners: int = LIVE_OWNERS, live_repos: int = LIVE_REPOS) -> DataFrame:
     """Secrets of every document, one row for each row of ``docs``.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the spans found by pattern, and
     ``base_sha256`` hashes them as kind:start:end joined by commas. ``spans`` lists these and
-    also random-looking tokens whose value at most ``live_owners`` owners have.
-    ``n_live`` and ``n_copied`` count the document's values by owners. ``repo`` and ``owner``
-    name the columns that tell repositories and owners; all NULLs count as one.
+    also random-looking tokens that are live: at most ``live_owners`` owners and
+    ``live_repos`` repositories have the value, where equal texts count once. ``n_live`` and
+    ``n_copied`` count the document's values that are live and that aren't; for those found by
+    pattern, which are listed either way, every owner of a copy counts. ``repo`` and
+    ``owner`` name the columns that tell repositories and owners; all NULLs count as one.
     A NULL text is an empty one.
     """
 
@@ -74,7 +80,8 @@ def scan_secrets(docs: DataFrame, repo: str = "doc_id", owner: str = "source", l
                 values = [{"value": blake2b(v.encode(), digest_size=16).digest(), "start": i, "kind": k, "end": j} for i, k, j, v in base + more_spans(text, base)]
                 kinds = [k for _, k, _, _ in base]
                 spans = [{"start": i, "kind": k, "end": j} for i, k, j, _ in base]
-                out.append((row, doc_id, *map(kinds.count, range(3)), sha256(",".join(named).encode()).hexdigest(), spans, values, own_repo, own))
+                text_key = blake2b(text.encode(), digest_size=16).digest() if values else None
+                out.append((row, doc_id, text_key, *map(kinds.count, range(3)), sha256(",".join(named).encode()).hexdigest(), spans, values, own_repo, own))
                 row += 1
             columns = zip(*out, strict=True) if out else [[] for _ in schema]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], names=schema.names)
@@ -82,10 +89,13 @@ def scan_secrets(docs: DataFrame, repo: str = "doc_id", owner: str = "source", l
     who = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((repo, "repo"), (owner, "owner"))]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *who)
     found = stored(texts.mapInArrow(scan, FOUND), "secrets")
-    uses = found.where(F.size("values") > 0).select("row", "repo", "owner", F.inline("values"))
+    uses = found.where(F.size("values") > 0).select("row", "text_key", "repo", "owner", F.inline("values"))
     owners = uses.groupBy("value").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repo").alias("repos"))
-    live = F.col("owners") <= live_owners
-    judged = uses.join(owners, "value").groupBy("row").agg(
+    texts_with = uses.groupBy("value", "text_key").agg(F.min("owner").alias("owner"), F.min("repo").alias("repo"))
+    own_texts = texts_with.groupBy("value").agg(F.countDistinct("owner").alias("text_owners"), F.countDistinct("repo").alias("text_repos"))
+    counted = F.when(F.col("kind") == 3, F.col("text_owners")).otherwise(F.col("owners"))
+    live = (counted <= live_owners) & (F.col("text_repos") <= live_repos)
+    judged = uses.join(owners.join(own_texts, "value"), "value").groupBy("row").agg(
         F.count_if(live).alias("n_live"),
         F.count_if(~live).alias("n_copied"),
         F.max("repos").alias("most_repos"),
