@@ -49,6 +49,18 @@ def test_copies_are_found_behind_unlike_texts_in_every_bucket(spark):
     assert classes[n] == classes[n + 1] == n
 
 
+def test_texts_that_grow_by_additions_are_one_class(spark):
+    def shared(a: str, b: str) -> set[int]:
+        return {i for i, (x, y) in enumerate(zip(near_dedup.sketches(a), near_dedup.sketches(b), strict=True)) if x == y}
+
+    # Texts whose second and third version share sketches only where the first one has them too.
+    grown = ([prose(300, s), f"{prose(300, s)} {prose(50, s + 1)}", f"{prose(300, s)} {prose(50, s + 1)} {prose(50, s + 2)}"] for s in range(1000, 4000, 3))
+    texts = next(t for t in grown if shared(t[1], t[2]) and shared(t[1], t[2]) <= shared(t[0], t[1]))
+    assert near_dedup.aligned_share(texts[0].split(), texts[2].split()) < near_dedup.SIMILARITY
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
+
+
 def test_long_chains_of_links_are_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.label for r in near_dedup.components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}

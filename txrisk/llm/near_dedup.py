@@ -5,8 +5,9 @@ least hashes, repeated runs told apart by their occurrence number, and keeps the
 text order, so it agrees for two texts as often as their content and its order do.
 Texts that share a sketch are candidates: each is compared with the first text of its
 bucket, which needs one comparison for each text and bucket, however large the bucket.
-Texts unlike that first one are dealt anew by a further sketch and compared again,
-until none share a bucket, so an unlike first text doesn't hide the links of the others.
+A bucket with texts unlike that first one is dealt anew by a further sketch and compared
+again, the texts like it too, until no unlike ones are left. So a first text doesn't hide
+links between the others, and each unlike text also meets those that the first is like.
 An alignment of the words within a band around the diagonal decides. Linked texts form
 classes, found by passing on the least id.
 """
@@ -90,21 +91,26 @@ def links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
 def all_links(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the texts of ``sketched`` (id, sketches) that share a bucket."""
-    members = sketched.select(F.col("id").alias("a"), F.posexplode("sketches").alias("at", "bucket"))
+    members = sketched.select(F.col("id").alias("a"), F.posexplode("sketches").alias("at", "bucket"), F.lit(None).cast("long").alias("near"))
     found = texts = None
     for step in range(1, SKETCHES + 1):
-        firsts = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+        firsts = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"), F.min_by("near", "a").alias("b_near")).where("b < last").drop("last")
         met = stored(members.join(firsts, "bucket").where("a != b"), "met")
+        # Texts linked with the same one before are in one class already.
+        known = F.coalesce(F.col("near") == F.col("b_near"), F.lit(False))
         if texts is None:
             compared = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
             texts = stored(whole_texts(docs).join(compared, "doc_id", "left_semi"), "compared")
-        elif met.isEmpty():
+        elif met.where(~known).isEmpty():
             break
-        linked = stored(links(met.select("a", "b").distinct(), texts, similarity), "linked")
+        linked = stored(links(met.where(~known).select("a", "b").distinct(), texts, similarity), "linked")
         found = linked if found is None else found.union(linked)
+        judged = met.join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left")
+        judged = stored(judged.select("a", "at", "bucket", F.when(F.col("linked"), F.coalesce("b_near", "b")).otherwise(F.col("near")).alias("near"), (known | F.col("linked").isNotNull()).alias("like")), "judged")
+        mixed_buckets = judged.where(~F.col("like")).select("bucket").distinct()
         further = F.get("sketches", (F.col("at") + step) % SKETCHES)
-        unlike = met.join(linked, ["a", "b"], "left_anti").join(sketched, F.col("a") == F.col("id"))
-        members = stored(unlike.select("a", "at", F.xxhash64("bucket", further).alias("bucket")), "unlike")
+        again = judged.join(mixed_buckets, "bucket", "left_semi").join(sketched, F.col("a") == F.col("id"))
+        members = stored(again.select("a", "at", F.xxhash64("bucket", further).alias("bucket"), "near"), "again")
     return found
 
 
