@@ -7,6 +7,10 @@ of any notice (length filter), and enough words must follow the common one in bo
 (positional filter). Only pairs that pass are compared in full, and no pair that meets
 the threshold is lost.
 
+Blocks are sentences and lines, and also overlapping runs of words across line ends, as
+notices in source files are wrapped. Such a run holds more than one notice's length, so
+there the words must also stand close together.
+
 Everything here is built-in DataFrame functions; only the notices' own words, a fixed
 number, are collected with their frequencies.
 """
@@ -98,17 +102,28 @@ def containing_blocks(docs: DataFrame, notices: list[tuple[str, str]], threshold
         rows += [(i, label, words, needed, at, word) for at, word in enumerate(first)]
     start = docs.sparkSession.createDataFrame(rows, "notice int, label string, notice_words array<string>, needed int, notice_at int, word string")
     likely = F.lower("text").rlike("|".join(sorted(prefix)))
-    blocks = docs.where(likely).select(*keys, F.explode(F.split("text", UNIT_END)).alias("block")).where(F.lower("block").rlike("|".join(sorted(prefix))))
+    # Every run of twice the longest notice lies within one of the overlapping blocks.
+    step = 2 * max(len(notice.split()) for _, notice in notices)
+    runs = F.regexp_extract_all(F.concat(plain_words(F.col("text")), F.lit(" ")), F.lit(f"(?=((?:[^ ]++ ){{1,{2 * step}}}+))(?:[^ ]++ ){{1,{step}}}+"), 1)
+    joined = F.when(F.contains("text", F.lit("\n")), runs).otherwise(F.array().cast("array<string>"))
+    units = F.transform(F.split("text", UNIT_END), lambda unit: F.struct(unit.alias("block"), F.lit(False).alias("joined")))
+    joined = F.transform(joined, lambda run: F.struct(run.alias("block"), F.lit(True).alias("joined")))
+    blocks = docs.where(likely).select(*keys, F.inline(F.concat(units, joined))).where(F.lower("block").rlike("|".join(sorted(prefix))))
     # In the common order, as array_intersect keeps the order of its first array.
-    blocks = blocks.select(*keys, F.array_intersect(F.array(*map(F.lit, order)), F.split(plain_words(F.col("block")), " ")).alias("block_words"))
+    in_order = F.array_intersect(F.array(*map(F.lit, order)), F.split(plain_words(F.col("block")), " "))
+    blocks = blocks.select(*keys, in_order.alias("block_words"), F.when(F.col("joined"), F.col("block")).alias("run"))
     blocks = blocks.where(F.size("block_words") >= min(r[3] for r in rows))
     # A few rows for each notice: small enough to broadcast.
-    pairs = blocks.select(*keys, "block_words", F.posexplode("block_words").alias("block_at", "word")).join(F.broadcast(start), "word")
+    pairs = blocks.select(*keys, "block_words", "run", F.posexplode("block_words").alias("block_at", "word")).join(F.broadcast(start), "word")
     rest = F.least(F.size("notice_words") - F.col("notice_at"), F.size("block_words") - F.col("block_at"))
     first_common = F.size(F.array_intersect(F.slice("notice_words", F.lit(1), F.col("notice_at")), F.col("block_words"))) == 0
     pairs = pairs.where((F.size("block_words") >= F.col("needed")) & (rest >= F.col("needed")) & first_common)
     common = F.size(F.array_intersect("notice_words", "block_words"))
-    return pairs.where(common >= F.col("needed")).select(*keys, "label", (common / F.size("notice_words")).alias("containment"))
+    # In a run across lines, the most of the notice's words that stand within twice its length.
+    run = F.split(F.trim("run"), " ")
+    close = F.transform(F.sequence(F.lit(1), F.size(run)), lambda i: F.size(F.array_intersect("notice_words", F.slice(run, i, 2 * F.size("notice_words")))))
+    pairs = pairs.where(common >= F.col("needed")).withColumn("common", F.when(F.col("run").isNull(), common).otherwise(F.array_max(close)))
+    return pairs.where("common >= needed").select(*keys, "label", (F.col("common") / F.size("notice_words")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
@@ -117,7 +132,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     Words are runs of letters, digits and characters beyond ASCII; A to Z count as lower
     case. ``n_base`` counts the places of ``phrases``, ``first_word`` and ``last_word`` are
     the least and greatest start (NULL without any), ``base_labels`` their labels. ``labels``
-    adds those of notices of which a block has at least ``threshold`` of the words.
+    adds those of notices of which a block has at least ``threshold`` of the words, wrapped
+    over lines or not.
     ``score`` is 1 for a phrase, else the highest such share, else 0. A NULL text is an
     empty one; rows with equal doc_id and text get equal results, and none is lost.
     """
