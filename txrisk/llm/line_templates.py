@@ -73,9 +73,11 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     # 128 bits, so that no two texts are taken for one.
     key = {"_text": F.xxhash64("text"), "_more": F.xxhash64(F.lit(1), "text")}
     units = F.split("text", UNIT_END)
-    tree = stored(docs.where("text != ''").select(*(c.alias(k) for k, c in key.items()), leaves(F.col("text")).alias("leaves")).dropDuplicates([*key]), "leaves")
+    tree = docs.where("text != ''").select(*(c.alias(k) for k, c in key.items()), leaves(F.col("text")).alias("leaves")).dropDuplicates([*key])
+    # The number of units is stored: counted beside the explode, each unit would carry its whole text's leaves.
+    tree = stored(tree.withColumn("size", F.size(F.array_compact("leaves"))), "leaves")
     counts = tree.select(F.explode(F.array_distinct("leaves")).alias("leaf")).where("leaf IS NOT NULL").groupBy("leaf").agg(F.count("*").alias("n"))
-    placed = tree.select(*key, F.size(F.array_compact("leaves")).alias("size"), F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
+    placed = tree.select(*key, "size", F.posexplode("leaves").alias("at", "leaf")).where("leaf IS NOT NULL")
     found = placed.join(counts.where(F.col("n") >= min_documents), "leaf").groupBy(*key, "size").agg(F.sort_array(F.collect_set(F.struct("n", "at"))).alias("found"))
     # Half of all units, those that occur here alone included, recur at most this often.
     rank = (F.col("size") / 2).cast("int") - (F.col("size") - F.size("found"))
