@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.sources import csv_files
 
@@ -66,3 +67,20 @@ def test_byte_order_mark_crlf_quotes_and_several_files(spark):
     write(folder, "b.csv", [HEADER, '3,PAYMENT,50,"C2,x",50,0,M1,100,150,0'])
     got = sorted((r["step"], r["nameOrig"]) for r in csv_files.read_transactions(spark, folder).collect())
     assert got == [(1, "C1"), (2, "C1"), (3, "C2,x")]
+
+
+def test_large_files_are_numbered_across_splits(spark):
+    folder = tempfile.mkdtemp()
+    files = {"a.csv": 5000, "b.csv": 1, "c.csv": 900}
+    for name, n in files.items():
+        write(folder, name, [f"{name} {'x' * (i % 40)} {i}" for i in range(1, n + 1)])
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = csv_files.lines_of_files(spark, folder)
+        assert lines.where("line LIKE 'a.csv%'").select(F.spark_partition_id()).distinct().count() > 1
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert len(rows) == sum(files.values())
+    assert all(r.line.split()[-1] == str(r.line_no) and r.line.startswith(os.path.basename(r.file_name)) for r in rows)

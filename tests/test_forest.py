@@ -150,3 +150,19 @@ def test_alert_drivers_cover_every_alert(spark, small_dir):
         rows.sort(key=lambda r: r["driver_rank"])
         assert [r["driver_rank"] for r in rows] == [1, 2, 3]
         assert abs(rows[0]["z"]) >= abs(rows[1]["z"]) >= abs(rows[2]["z"])
+
+
+def test_trees_draw_uniformly_and_apart_from_each_other(spark):
+    n, psi, trees = 6000, 64, 100
+    rows = spark.range(n).select(F.format_string("c%05d", "id").alias("nameOrig"), F.col("id").cast("double").alias("f0"))
+    drawn = forest.draw_tree_samples(rows, n, trees, psi).toPandas()
+    assert drawn.groupby("tree_id").nameOrig.nunique().tolist() == [psi] * trees
+    # How often a customer is drawn follows the binomial law; so do the shares of trees that two halves of the table get.
+    times = drawn.groupby("nameOrig").size().reindex([f"c{i:05d}" for i in range(n)], fill_value=0)
+    p = psi / n
+    assert times.var() == pytest.approx(trees * p * (1 - p), rel=0.1)
+    assert (times == 0).mean() == pytest.approx((1 - p) ** trees, abs=0.03)
+    members = [set(tree) for _, tree in drawn.groupby("tree_id").nameOrig]
+    shared = [len(a & b) for i, a in enumerate(members) for b in members[:i]]
+    assert np.mean(shared) == pytest.approx(psi * psi / n, rel=0.1)
+    assert np.var(shared) == pytest.approx(psi * p * (1 - p), rel=0.2)

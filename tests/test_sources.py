@@ -85,6 +85,15 @@ def test_export_keeps_spaces_in_names(spark):
         assert names <= {f"  C{i} " for i in range(6)} and len(names) in (2, 6)
 
 
+def test_exports_return_every_name(spark):
+    # Made-up names that CSV files need quotes for.
+    names = ["", " ", "a\nb", "\r\n", 'say "hi", then', "back\\slash\\", "\\\"", '"']
+    df = spark.createDataFrame([(name, *r[1:]) for name, r in zip(names, results_rows(spark, 6).collect() * 2)], RESULT_SCHEMA)
+    for write in (export.export_results, export.export_alerts):
+        back = write(df, os.path.join(tempfile.mkdtemp(), "res"))
+        assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+
+
 def test_first_rows_read_only_the_files_that_hold_them(spark):
     path = os.path.join(tempfile.mkdtemp(), "many")
     spark.range(1000).repartition(10).write.parquet(path)

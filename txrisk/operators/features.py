@@ -57,19 +57,20 @@ def fraud_label() -> Column:
     return F.coalesce(F.max(F.col("isFraud") == F.lit(1)), F.lit(False)).cast("int")
 
 
-def customer_profile(tx: DataFrame, min_transactions: int = 1, with_label: bool = False) -> DataFrame:
+def customer_profile(tx: DataFrame, min_transactions: int = 1, with_label: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Profile every non-NULL sender with at least ``min_transactions`` rows.
 
     Names are compared exactly (no trimming or case folding); every row counts,
     repeats included. Means over no values are NULL. The result is unordered;
     use :func:`order_profiles` at a sink. ``with_label`` adds the fraud label
     ``is_real_fraud`` from the same aggregate (for evaluation, never a feature).
+    ``by`` names columns that split a sender's rows into several profiles.
     """
     aggs = _profile_aggregates() + ([fraud_label().alias("is_real_fraud")] if with_label else [])
-    profile = tx.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*aggs)
+    profile = tx.where(F.col(KEY).isNotNull()).groupBy(*by, KEY).agg(*aggs)
     if min_transactions > 1:
         profile = profile.where(F.col("total_transactions") >= F.lit(min_transactions))
-    return profile.select(KEY, *FEATURES, *(["is_real_fraud"] if with_label else []))
+    return profile.select(*by, KEY, *FEATURES, *(["is_real_fraud"] if with_label else []))
 
 
 def profile_order() -> list[Column]:

@@ -2,22 +2,23 @@
 
 Three steps, each a Spark job:
 
-1. **Sample** (:func:`draw_tree_samples`). Tree t takes the psi = min(256, n)
-   customers with the smallest draw u(seed, t, customer), a hash, so the sample
-   never depends on partitioning and each tree's sample is uniform and drawn
-   independently of the others. A customer is a candidate for tree t only when
-   u < 4 psi / n (about 4 psi candidates per tree), so the per-tree top-psi runs
-   over a few thousand rows, with a partial limit in every map task before
-   the exchange on ``tree_id``. If a tree ever gets fewer than psi candidates
-   the draw is repeated without the bound, so the result is always exact.
-2. **Fit** (:func:`fit_forest`). One ``applyInPandas`` group per tree grows
-   it from its psi rows. The result is the node table, at most
-   trees x (2^(depth+1) - 1) rows: the model, and the only thing collected.
+1. **Sample** (:func:`draw_tree_samples`). Every tree takes psi = min(256, n)
+   customers. One hash of (seed, customer) first draws how many trees consider
+   the customer (a binomial number), a second one which, so each tree has about
+   4 psi candidates, chosen independently of the other trees, and most customers of a
+   large table are never looked at again. Of its candidates a tree takes the psi
+   with the smallest third hash. No draw depends on partitioning. If a tree ever gets
+   fewer than psi candidates, all customers become candidates.
+2. **Fit** (:func:`fit_forest`). Each task grows whole trees from their psi
+   rows. The result is the node table, at most trees x (2^(depth+1) - 1) rows:
+   the model, and the only thing collected.
 3. **Score** (:func:`score_rows`). The node table is broadcast as dense arrays
    and ``mapInPandas`` walks every Arrow batch down all trees at once. No
    shuffle: scoring is a narrow step over the customer rows, which carry any
    other columns through untouched.
 
+Steps 1 and 2 can fit the forests of several groups of rows at once, each as if alone.
+
 Inputs are rounded to ``FOREST_DECIMALS`` places before fitting and scoring so
 that last-bit differences from summation order cannot move a row across a
 threshold.
@@ -25,6 +26,7 @@ threshold.
 
 from __future__ import annotations
 
+import math
 import sys
 from dataclasses import dataclass
 
@@ -63,108 +65,117 @@ def _ship_kernels() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[isolation.__name__])
 
 
-def uniform_draw(seed: int, tree: Column, key: Column, method: str = "xxhash64") -> Column:
-    """A uniform number in [0, 1) fixed by (seed, tree, key).
+def md5_draw(seed: int, tree: Column, key: Column) -> Column:
+    """A uniform number in [0, 1) fixed by (seed, tree, key): the first 13 hex digits of md5("seed:tree:key").
 
-    ``xxhash64`` is Spark's built-in 64-bit hash (fast, codegen); ``md5`` uses
-    the first 13 hex digits of md5("seed:tree:key") and can be replayed by any
-    engine with MD5.
+    Any engine with MD5 can replay it.
     """
-    if method == "md5":
-        text = F.concat_ws(":", F.lit(str(seed)), tree.cast("string"), key)
-        digits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double")
-        return digits / F.lit(float(16**13))
-    return draw_from_key_hash(key_hash(seed, key), tree)
-
+    text = F.concat_ws(":", F.lit(str(seed)), tree.cast("string"), key)
+    digits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double")
+    return digits / F.lit(float(16**13))
 
-def key_hash(seed: int, key: Column) -> Column:
-    """The 64-bit hash of (seed, key): computed once per row, before trees fan out."""
-    return F.xxhash64(F.lit(seed), key)
 
-
-def draw_from_key_hash(h0: Column, tree: Column) -> Column:
-    """Uniform [0, 1) draw of one tree from a row's key hash (53 bits of xxhash64)."""
-    h = F.xxhash64(h0, tree)
+def uniform(h: Column) -> Column:
+    """A hash as a number in [0, 1) (53 bits)."""
     return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
-def forest_input(scaled: DataFrame, features: list[str] = FEATURES, key: str = KEY) -> DataFrame:
-    """Scaled features rounded for the forest."""
-    return scaled.select(key, *[F.round(F.col(f), FOREST_DECIMALS).alias(f) for f in features])
-
-
 def sample_size(n: int, max_samples: int = MAX_SAMPLES) -> int:
     return min(max_samples, n)
 
 
+def tree_count_odds(n: int, psi: int, num_trees: int) -> list[float]:
+    """For k = 0, 1, ... the chance that at most k trees consider one of ``n`` rows.
+
+    The number of trees is binomial. The list ends where the chance reaches 1 in a double.
+    """
+    p = min(1.0, (CANDIDATE_FACTOR * psi + 16) / n)
+    odds, total = [], 0.0
+    for k in range(num_trees):
+        total += math.comb(num_trees, k) * p**k * (1 - p) ** (num_trees - k)
+        if total >= 1.0:
+            break
+        odds.append(total)
+    return odds
+
+
 def draw_tree_samples(
     rows: DataFrame,
-    n: int,
+    n: int | dict[int, int],
     num_trees: int = NUM_TREES,
     max_samples: int = MAX_SAMPLES,
     seed: int = SEED,
     method: str = "xxhash64",
     key: str = KEY,
+    group: str | None = None,
 ) -> DataFrame:
-    """(tree_id, key, features...) for the psi rows drawn for every tree."""
-    psi = sample_size(n, max_samples)
-    if psi == 0:
-        raise ValueError("cannot fit a forest on no rows")
+    """(tree_id, key, features...) for the psi rows drawn for every tree.
 
-    def choose(bound: float) -> DataFrame:
-        # Only (tree, key) pairs are exploded and hashed; the per-tree top-psi
-        # keeps at most trees x psi keys.
+    With ``group``, the column of that name splits the rows, ``n`` gives each group's size,
+    and every group has trees of its own. ``method`` "md5" ranks all customers for every
+    tree by a hash that other engines can replay; it makes a row for each such pair.
+    """
+    sizes = n if isinstance(n, dict) else {0: n}
+    if not sizes or min(sizes.values()) == 0:
+        raise ValueError("cannot fit a forest on no rows")
+    spark = rows.sparkSession
+    keys = rows.select(F.col(group) if group else F.lit(0).alias("_group"), key)
+    grouped = group or "_group"
+
+    def choose(everyone: bool) -> DataFrame:
+        drawn = {g: sample_size(m, max_samples) for g, m in sizes.items()}
+        odds = [(g, psi, [] if everyone else tree_count_odds(sizes[g], psi, num_trees)) for g, psi in drawn.items()]
+        cand = keys.join(F.broadcast(spark.createDataFrame(odds, f"{grouped} int, _psi int, _odds array<double>")), grouped)
+        every_tree = F.sequence(F.lit(0), F.lit(num_trees - 1))
         if method == "md5":
-            cand = rows.select(
-                F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id"), F.col(key)
-            ).withColumn("_u", uniform_draw(seed, F.col("tree_id"), F.col(key), method))
+            cand = cand.select(grouped, key, "_psi", F.explode(every_tree).alias("tree_id"))
+            cand = cand.withColumn("_u", md5_draw(seed, F.col("tree_id"), F.col(key)))
         else:
-            cand = (
-                rows.select(F.col(key), key_hash(seed, F.col(key)).alias("_h0"))
-                .select(F.explode(F.sequence(F.lit(0), F.lit(num_trees - 1))).alias("tree_id"), key, "_h0")
-                .withColumn("_u", draw_from_key_hash(F.col("_h0"), F.col("tree_id")))
-                .drop("_h0")
-            )
-        if bound < 1.0:
-            cand = cand.where(F.col("_u") < F.lit(bound))
-        w = Window.partitionBy("tree_id").orderBy(F.col("_u"), F.col(key))
-        return (
-            cand.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= F.lit(psi))
-            .select(F.col("tree_id").cast("int").alias("tree_id"), key)
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-
-    bound = CANDIDATE_FACTOR * psi / n + 16.0 / n
-    chosen = choose(bound)
-    if bound < 1.0:
-        counts = {r["tree_id"]: r["count"] for r in chosen.groupBy("tree_id").count().collect()}
-        if len(counts) != num_trees or any(c != psi for c in counts.values()):
+            h = F.xxhash64(F.lit(seed), key)
+            none = F.coalesce(F.try_element_at("_odds", F.lit(1)), F.lit(0.0))
+            cand = cand.withColumn("_h", h).withColumn("_part", uniform(F.col("_h"))).where(F.col("_part") >= none)
+            count = F.when(F.size("_odds") > 0, F.size(F.filter("_odds", lambda o: o <= F.col("_part")))).otherwise(num_trees)
+            shuffled = F.array_sort(F.transform(every_tree, lambda t: F.struct(F.xxhash64("_h", t).alias("h"), t.alias("tree"))))
+            cand = cand.select(grouped, key, "_psi", "_h", F.explode(F.slice(shuffled, F.lit(1), count)).alias("t"))
+            cand = cand.select(grouped, key, "_psi", F.col("t.tree").alias("tree_id"), F.xxhash64("_h", "t.tree", F.lit(1)).alias("_u"))
+        w = Window.partitionBy(grouped, "tree_id").orderBy("_u", key)
+        ranked = cand.withColumn("_rank", F.row_number().over(w)).where((F.col("_rank") <= F.col("_psi")) & (F.col("_rank") <= max_samples))
+        return ranked.select(grouped, F.col("tree_id").cast("int").alias("tree_id"), key).persist(StorageLevel.MEMORY_AND_DISK)
+
+    chosen = choose(method == "md5")
+    if method != "md5":
+        wanted = num_trees * sum(sample_size(m, max_samples) for m in sizes.values())
+        if chosen.count() != wanted:  # no tree holds more than its psi, so one has fewer
             chosen.unpersist()
-            chosen = choose(1.0)
-    # The chosen keys are bounded by trees x psi, so they are broadcast to
+            chosen = choose(True)
+    # The chosen keys are bounded by trees x psi for each group, so they are broadcast to
     # pick the sampled rows' features in one narrow pass.
-    return rows.join(F.broadcast(chosen), key).select("tree_id", *rows.columns)
+    if group:
+        return rows.join(F.broadcast(chosen), [group, key]).select("tree_id", *rows.columns)
+    return rows.join(F.broadcast(chosen.drop("_group")), key).select("tree_id", *rows.columns)
 
 
 def fit_forest(
     samples: DataFrame,
-    sample_size_: int,
+    sample_size_: int | dict[int, int],
     seed: int = SEED,
     features: list[str] = FEATURES,
     tasks: int | None = None,
+    group: str | None = None,
 ) -> DataFrame:
     """Grow every tree from its sample.
 
     The samples (at most trees x psi rows, a size fixed by the parameters) are
-    hash-partitioned by ``tree_id`` so each task grows whole trees; a task
+    hash-partitioned by tree so each task grows whole trees; a task
     gathers its partition's Arrow batches and grows its trees one by one.
+    With ``group``, trees belong to groups, whose sample sizes are given by group.
     """
     _ship_kernels()
-    max_depth = isolation.depth_limit(sample_size_)
     cols = list(features)
     spark = samples.sparkSession
     tasks = tasks or max(1, spark.sparkContext.defaultParallelism)
+    keys = [group, "tree_id"] if group else ["tree_id"]
+    columns = [*keys, *(f.name for f in NODE_SCHEMA.fields[1:])]
 
     def grow(batches):
         parts = [pdf for pdf in batches if len(pdf)]
@@ -172,16 +183,18 @@ def fit_forest(
             return
         pdf = pd.concat(parts, ignore_index=True)
         out = []
-        for tree, rows in pdf.groupby("tree_id", sort=True):
+        for tree, rows in pdf.groupby(keys, sort=True):
             x = rows[cols].to_numpy(dtype="float64")
-            for node in isolation.grow_tree(x, int(tree), seed, max_depth, FOREST_DECIMALS):
-                out.append((int(tree), *node))
-        frame = pd.DataFrame(out, columns=["tree_id", "node_id", "depth", "n_samples", "feature_idx", "threshold"])
+            size = sample_size_[int(tree[0])] if group else sample_size_
+            for node in isolation.grow_tree(x, int(tree[-1]), seed, isolation.depth_limit(size), FOREST_DECIMALS):
+                out.append((*map(int, tree), *node))
+        frame = pd.DataFrame(out, columns=columns)
         frame["feature_idx"] = frame["feature_idx"].astype("Int32")
         frame["threshold"] = frame["threshold"].astype("float64")
         yield frame
 
-    return samples.select("tree_id", *cols).repartition(tasks, "tree_id").mapInPandas(grow, NODE_SCHEMA)
+    schema = T.StructType(([T.StructField(group, T.IntegerType())] if group else []) + NODE_SCHEMA.fields)
+    return samples.select(*keys, *cols).repartition(tasks, *keys).mapInPandas(grow, schema)
 
 
 @dataclass

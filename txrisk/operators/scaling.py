@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,6 +112,26 @@ class Scaler:
         return spark.createDataFrame(rows, schema)
 
 
+def scaler_aggregates(features: list[str] = FEATURES) -> list[Column]:
+    """What ``scaler_from`` needs to know of a feature matrix."""
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for f in features:
+        aggs += [
+            F.avg(f).alias(f"{f}__mean"),
+            F.stddev_pop(f).alias(f"{f}__std"),
+            (F.min(f) == F.max(f)).alias(f"{f}__const"),
+        ]
+    return aggs
+
+
+def scaler_from(row: Row, features: list[str] = FEATURES) -> Scaler:
+    """The scaler of the matrix that ``scaler_aggregates`` summed up as ``row``."""
+    consts = tuple(bool(row[f"{f}__const"]) for f in features)
+    means = tuple(_round_sig(row[f"{f}__mean"]) for f in features)
+    stds = tuple(0.0 if const else _round_sig(row[f"{f}__std"]) for f, const in zip(features, consts))
+    return Scaler(tuple(features), means, stds, consts, int(row["__n"]))
+
+
 def fit_scaler(clean: DataFrame, features: list[str] = FEATURES) -> Scaler:
     """Mean and population deviation of every feature, in one aggregate.
 
@@ -119,23 +139,10 @@ def fit_scaler(clean: DataFrame, features: list[str] = FEATURES) -> Scaler:
     is not trusted: partial sums can leave a tiny remainder); its scale is 1.
     Fails on an empty matrix.
     """
-    aggs = []
-    for f in features:
-        aggs += [
-            F.avg(f).alias(f"{f}__mean"),
-            F.stddev_pop(f).alias(f"{f}__std"),
-            (F.min(f) == F.max(f)).alias(f"{f}__const"),
-        ]
-    row = clean.agg(F.count(F.lit(1)).alias("__n"), *aggs).first()
+    row = clean.agg(*scaler_aggregates(features)).first()
     if not row or row["__n"] == 0:
         raise ValueError("cannot fit a scaler on an empty feature matrix")
-    means, stds, consts = [], [], []
-    for f in features:
-        const = bool(row[f"{f}__const"])
-        consts.append(const)
-        means.append(_round_sig(row[f"{f}__mean"]))
-        stds.append(0.0 if const else _round_sig(row[f"{f}__std"]))
-    return Scaler(tuple(features), tuple(means), tuple(stds), tuple(consts), int(row["__n"]))
+    return scaler_from(row, features)
 
 
 def scaled_diagnostics(scaled: DataFrame, features: list[str] = FEATURES, key: str = KEY) -> DataFrame:

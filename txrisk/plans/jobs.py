@@ -12,8 +12,9 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txrisk.operators import approx, evaluate, features, patterns, reports, risk, scaling
+from txrisk.operators import approx, cashouts, evaluate, features, layering, patterns, reports, risk, scaling
 from txrisk.operators import forest as forest_ops
 from txrisk.plans.model import FitResult, fit_risk_model
 from txrisk.schema import KEY, RESULT_COLUMNS
@@ -473,6 +474,36 @@ def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.balance_reconciliation(read_table(spark, folder, "tx_log"))
 
 
+def layering_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions that pass on money received within a day, with the longest chain behind each."""
+    return layering.layering_chains(read_table(spark, folder, "tx_log"))
+
+
+def sender_receiver_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """The most different receivers each sender reached within any 24 hours."""
+    return layering.receiver_fanout(read_table(spark, folder, "tx_log"))
+
+
+def cashout_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cash-out matched with the money that entered the account before it, oldest first."""
+    return cashouts.cashout_sources(read_table(spark, folder, "tx_log"))
+
+
+def weekly_retraining(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's customers scored by last week's model and by the first week's, compared on real fraud."""
+    from txrisk.plans import retraining
+
+    return retraining.weekly_retraining(read_table(spark, folder, "tx_log"))
+
+
+def alert_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """What each profile feature contributed to the score of every forest alert."""
+    from txrisk.operators.explain import explain_scores
+
+    run = _run(spark, folder)
+    return explain_scores(run.forest_flags.where(F.col("is_anomaly") == 1), run.fit.model)
+
+
 def alert_feature_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that put each forest alert furthest from the population."""
     from txrisk.operators.drivers import alert_feature_drivers as drivers

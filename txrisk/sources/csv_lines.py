@@ -39,14 +39,17 @@ def _strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
+def header_fields(line: Column) -> Column:
+    """The names in a header: its line without a leading byte-order mark or a trailing carriage return, split on commas."""
+    return F.split(F.regexp_replace(_strip_line_end(line), "^\ufeff", ""), ",", -1)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header fields and the header check.
 
-    The header is line 1 without a leading byte-order mark or a trailing
-    carriage return, split on commas; names compare exactly, in any order.
+    The header is line 1; names compare exactly, in any order.
     """
-    header = F.regexp_replace(_strip_line_end(F.col("line")), "^\ufeff", "")
-    cols = F.split(header, ",", -1)
+    cols = header_fields(F.col("line"))
     required = F.array(*[F.lit(c) for c in REQUIRED_CSV_COLUMNS])
     missing = F.array_sort(F.array_except(required, F.col("columns")))
     return (

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.features import profile_order
 from txrisk.operators.risk import alert_order
-from txrisk.schema import RESULT_COLUMNS, RESULT_SCHEMA
+from txrisk.schema import KEY, RESULT_COLUMNS, RESULT_SCHEMA
+
+#: Stands for an empty name while an export is read; no name holds this control character alone.
+EMPTY = "\x01"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -20,12 +23,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     if single_file:
         df = df.coalesce(1)
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(header=True, **keep_spaces).csv(path)
+    df.write.mode("overwrite").options(header=True, escape='"', **keep_spaces).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back with the results schema (empty fields are NULL)."""
-    return spark.read.option("header", True).schema(RESULT_SCHEMA).csv(path)
+    """Read an export back with the results schema (empty fields are NULL).
+
+    Names come back as they were, with line breaks and quotes; a quoted empty field is an
+    empty name. Spark's reader takes that for NULL too, so it gives it a mark first.
+    """
+    rows = spark.read.schema(RESULT_SCHEMA).csv(path, header=True, escape='"', multiLine=True, lineSep="\n", emptyValue=EMPTY)
+    return rows.withColumn(KEY, F.when(F.col(KEY) == EMPTY, "").otherwise(F.col(KEY)))
 
 
 def export_results(results: DataFrame, path: str) -> DataFrame:
