@@ -29,7 +29,7 @@ def mean_path(nodes: pd.DataFrame, row: np.ndarray, known: frozenset) -> float:
 
     def walk(tree: int, node: int) -> float:
         n = by_id[tree, node]
-        if np.isnan(n.threshold):
+        if pd.isna(n.threshold):
             return n.depth + isolation.average_path_length(n.n_samples)
         if n.feature_idx in known:
             return walk(tree, 2 * node + int(row[int(n.feature_idx)] > n.threshold))

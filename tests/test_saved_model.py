@@ -54,3 +54,16 @@ def test_a_loaded_model_grades_alike(spark, mid_dir):
 def test_delivered_customers_are_graded_by_the_saved_model(spark, small_dir):
     rows = jobs.saved_model_run(spark, small_dir).collect()
     assert all(r.total_transactions >= 2 and (r.is_anomaly == 1) == (r.risk_score > 0) == (r.risk_level != "NORMAL") for r in rows)
+
+
+def test_a_restart_goes_on_with_the_first_model(spark, mid_dir):
+    tx = read_table(spark, mid_dir, "tx_log")
+    path = os.path.join(tempfile.mkdtemp(), "model")
+    first, longer = (features.customer_profile(tx.where(f"step <= {n}")) for n in (200, 744))
+    before = model.fitted_once(path, spark, lambda: model.fit_risk_model(first, num_trees=10))
+    after = model.fitted_once(path, spark, lambda: model.fit_risk_model(longer, num_trees=10))
+    unchanged = first.intersect(longer)
+    assert unchanged.count() > 0
+    scores = [{r[KEY]: r.score for r in m.flag(unchanged).collect()} for m in (before, after)]
+    assert scores[0] == scores[1]
+    assert model.fit_risk_model(longer, num_trees=10).model.cut != after.cut

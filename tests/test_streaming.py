@@ -151,6 +151,27 @@ def test_live_scores_and_first_alerts(spark, tx, model, expected_alerts, monkeyp
     assert all(r["risk_score"] > 0 for r in alerts.values())
 
 
+@pytest.mark.parametrize("batches", [1, 7])
+def test_daily_drift_is_the_same_for_any_batches(spark, tx, model, batches):
+    work = tempfile.mkdtemp()
+    glob, chunks = f"{work}/landing/delivery_*/*.parquet", bounds(tx, batches)
+    for landed in (chunks[: batches // 2 + 1], chunks):  # a stop in between
+        land(tx, f"{work}/landing", landed)
+        live.run_live_profiles(live.feed_stream(spark, glob), f"{work}/out", f"{work}/ckpt", model=model, daily=True)
+    distinct = feed.dedupe_transactions(tx).where(F.col(KEY).isNotNull()).persist()
+    found = {r.day: r for r in live.daily_drift(spark, f"{work}/out").collect()}
+    days = upsert.delivery_dates(distinct)
+    assert sorted(found) == days
+    for day in days:
+        until = distinct.where(upsert.utc_date(F.col("received_at")) <= F.lit(day))
+        active = upsert.delivery(distinct, day).select(KEY).distinct()
+        scores = model.flag(features.customer_profile(until)).join(active, KEY).collect()
+        alerts = sum(r.is_anomaly for r in scores)
+        assert (found[day].n_customers, found[day].n_alerts) == (len(scores), alerts)
+        assert found[day].alert_rate == alerts / len(scores)
+        assert found[day].mean_score == pytest.approx(sum(r.score for r in scores) / len(scores), abs=1e-12)
+
+
 def test_backfill_equals_one_by_one_and_later_deliveries_merge(spark, tx):
     days = upsert.delivery_dates(tx)
     a = tempfile.mkdtemp()

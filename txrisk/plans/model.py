@@ -7,6 +7,7 @@ to new rows (imported profiles, streamed profiles) never refits anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import forest as forest_ops
 from txrisk.operators import risk, scaling
 from txrisk.schema import FEATURES, KEY, RESULT_COLUMNS
+from txrisk.session import path_exists
 
 SETTINGS = "num_trees int, sample_size int, n long, cut double, contamination double, low double, high double"
 _TMP = [f"__x{i}" for i in range(len(FEATURES))]
@@ -67,6 +69,16 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
     return RiskModel(scaler, forest, s["cut"], s["contamination"], s["low"], s["high"])
 
 
+def fitted_once(path: str, spark: SparkSession, fit: Callable[[], FitResult]) -> RiskModel:
+    """The model saved at ``path``. Only if there is none yet, ``fit`` makes one, which is saved first.
+
+    A job that restarts, on more data too, so goes on with the model it began with.
+    """
+    if not path_exists(spark, f"{path}/settings/_SUCCESS"):  # written last
+        save_model(fit(), path)
+    return load_model(spark, path)
+
+
 def model_inputs(profiles: DataFrame, scaler: scaling.Scaler) -> list:
     """Cleaned, scaled and rounded feature expressions, named ``__x0``..``__x10``."""
     out = []

@@ -16,14 +16,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.session import utc_date
 from txrisk.streaming.store import ProfileStore
 
 EPOCH = dt.date(1970, 1, 1)
-
-
-def utc_date(ts: F.Column) -> F.Column:
-    """The UTC calendar date of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+#: Deliveries that are merged one by one; a longer history before them is applied at once.
+LATEST = 3
 
 
 def delivery_dates(tx: DataFrame) -> list[dt.date]:
@@ -46,15 +44,19 @@ def delivery_number(ts: F.Column) -> F.Column:
     return F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int")
 
 
-def upsert_daily(tx: DataFrame, root: str) -> DataFrame:
+def upsert_daily(tx: DataFrame, root: str, latest: int = LATEST) -> DataFrame:
     """Apply every daily delivery of ``tx`` in date order; return the profile table.
 
-    The history is applied as one backfill (the store ends exactly as if the
-    deliveries were merged one by one); later deliveries are merged with
-    :func:`apply_delivery`.
+    The ``latest`` deliveries are merged one by one, as each further one will be. What
+    came before them is applied as one backfill, which leaves the store exactly as
+    merging those one by one would.
     """
     store = ProfileStore(tx.sparkSession, root)
-    store.backfill(tx, delivery_number(F.col("received_at")))
+    days = delivery_dates(tx)
+    if len(days) > latest:
+        store.backfill(tx.where(utc_date(F.col("received_at")) < F.lit(days[-latest])), delivery_number(F.col("received_at")))
+    for day in days[-latest:]:
+        apply_delivery(store, tx, day)
     return store.profiles()
 
 

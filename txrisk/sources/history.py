@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txrisk.schema import CSV_COLUMNS, CSV_TYPES
+from txrisk.session import path_exists
 from txrisk.sources.csv_lines import DECIMAL_PATTERN, INTEGER_PATTERN, assert_headers_valid, csv_file_check, header_fields
 
 #: A header longer than this is no header; reading stops there.
@@ -36,9 +37,7 @@ def files_under(spark: SparkSession, path: str) -> list[str]:
 
     Raises ``FileNotFoundError`` when there is nothing at ``path``.
     """
-    jvm = spark.sparkContext._jvm
-    place = jvm.org.apache.hadoop.fs.Path(path)
-    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     return sorted(spark.read.text(path).inputFiles())
 

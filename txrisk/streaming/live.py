@@ -4,8 +4,9 @@
   table through the file sink, exactly once per ``tx_id``.
 * :func:`run_live_profiles` keeps every customer's profile current in a
   :class:`~txrisk.streaming.store.ProfileStore`; given a fitted model it also
-  rescores the customers each batch touched, and can raise an alert at the
-  first transaction whose running profile scores above the fitted cut.
+  rescores the customers each batch touched, can raise an alert at the
+  first transaction whose running profile scores above the fitted cut, and can
+  score every customer's profile at the end of each day, to watch for drift.
 
 Repeated ids are dropped by the stream's own de-duplication, whose state
 (one key per transaction id, spread over the state store's partitions) is
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.plans.model import RiskModel
-from txrisk.schema import KEY, TX_COLUMNS, TX_SCHEMA
+from txrisk.schema import FEATURES, KEY, TX_COLUMNS, TX_SCHEMA
+from txrisk.session import utc_date
 from txrisk.streaming.store import ProfileStore, latest_per_key
 
 
@@ -62,6 +64,7 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
 
 
 _SCORE_SCHEMA = "nameOrig string, score double, risk_score double, is_anomaly int, batch_id int"
+_DAILY_SCHEMA = "nameOrig string, day date, score double, is_anomaly int, batch_id int"
 _ALERT_SCHEMA = "nameOrig string, first_alert_at timestamp, tx_id bigint, risk_score double, batch_id int"
 
 
@@ -71,12 +74,14 @@ def run_live_profiles(
     checkpoint: str,
     model: RiskModel | None = None,
     alerts: bool = False,
+    daily: bool = False,
 ) -> None:
     """Merge each micro-batch into the profile store; optionally score and alert.
 
     Under ``root``: ``store`` (the profile store), ``scores`` (every touched
-    customer's score after each batch) and ``alerts`` (each customer's first
-    alert, written once).
+    customer's score after each batch), ``alerts`` (each customer's first
+    alert, written once) and ``daily`` (each customer's score at the end of each
+    day with a transaction; where a day goes on in a later batch, that one's counts).
     """
     spark = stream.sparkSession
     store = ProfileStore(spark, f"{root}/store")
@@ -106,6 +111,11 @@ def run_live_profiles(
                 )
             )
             _write(first, f"{root}/alerts/batch_id={batch_id}")
+        if daily and model is not None:
+            running = store.running_profiles(batch, batch_id).withColumn("day", utc_date(F.col("received_at")))
+            evening = F.max_by(F.struct(*FEATURES), F.struct("received_at", "tx_id")).alias("profile")
+            evenings = running.groupBy(KEY, "day").agg(evening).select(KEY, "day", "profile.*")
+            _write(model.flag(evenings).select(KEY, "day", "score", "is_anomaly"), f"{root}/daily/batch_id={batch_id}")
         changed = store.apply(batch, batch_id, deduplicated=True)
         if model is not None:
             from txrisk.streaming.store import profile_from_state
@@ -135,6 +145,18 @@ def live_scores(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(scores).select(KEY, "score", "risk_score", "is_anomaly")
 
 
+def daily_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per received day (UTC): active customers, alerts among them, alert rate and mean score.
+
+    A customer counts once a day, scored on everything received up to the day's end. The
+    result depends on neither batch sizes nor restarts: a batch replayed after a failure
+    writes the same rows again.
+    """
+    evenings = _read_batches(spark, f"{root}/daily", _DAILY_SCHEMA).groupBy(KEY, "day").agg(F.max_by(F.struct("score", "is_anomaly"), "batch_id").alias("last"))
+    n, alerts = F.count(F.lit(1)), F.count_if(F.col("last.is_anomaly") == 1)
+    return evenings.groupBy("day").agg(n.alias("n_customers"), alerts.alias("n_alerts"), (alerts / n).alias("alert_rate"), F.avg("last.score").alias("mean_score"))
+
+
 def live_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every alert raised, once per customer."""
     return _read_batches(spark, f"{root}/alerts", _ALERT_SCHEMA).select(
