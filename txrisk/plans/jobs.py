@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import approx, cashouts, evaluate, features, layering, patterns, reports, risk, scaling
+from txrisk.operators import approx, cashouts, dossiers, evaluate, features, layering, patterns, reports, risk, scaling
 from txrisk.operators import forest as forest_ops
 from txrisk.plans.model import FitResult, fit_risk_model
 from txrisk.schema import KEY, RESULT_COLUMNS
@@ -504,6 +504,20 @@ def alert_explanations(spark: SparkSession, folder: str) -> DataFrame:
     return explain_scores(run.forest_flags.where(F.col("is_anomaly") == 1), run.fit.model)
 
 
+def alert_case_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every forest alert with the evidence that its transactions give."""
+    run = _run(spark, folder)
+    return dossiers.case_files(run.tx, run.results)
+
+
+def compliance_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume and fraud by day, type and risk tier with all subtotals, stored in place of the last table."""
+    run = _run(spark, folder)
+    path = output_dir(spark, "compliance_dashboard")
+    dossiers.compliance_dashboard(run.tx, run.results).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def alert_feature_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The three features that put each forest alert furthest from the population."""
     from txrisk.operators.drivers import alert_feature_drivers as drivers
