@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
 from difflib import SequenceMatcher
 from hashlib import sha256
 
@@ -120,6 +122,60 @@ def test_short_lines_go_where_they_recur(spark):
         assert out[i].text == text.replace(footer, "") and out[i].n_dropped == 3
 
 
+def test_lines_that_differ_in_a_plain_name_go_and_ordinary_sentences_stay(spark):
+    names = ["alice", "bob", "carol", "dave", "erin", "frank", "grace", "heidi"]
+    own = ["It was cold at the sea.", "It was dark in the old house.", "We saw that the boats had left early.", "We saw how the children had left late."]
+    docs = [(i, f"{prose(60, i)}\nPosted by {name} to the general forum\n{own[i % 4]} {prose(30, 50 + i)}") for i, name in enumerate(names)]
+    out = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, text in docs:
+        assert out[i].text == text.replace(f"Posted by {names[i]} to the general forum\n", "") and out[i].n_dropped == 1
+
+
+def plain_tree(texts: list[str], min_documents: int) -> dict[str, set[int]]:
+    """The units that go from each text of sentences of 5 words or more, one on each line, without digits."""
+    def template(line: str) -> tuple:
+        tokens = line.split(" ")
+        field = len(tokens) // 6
+        return len(tokens), *tokens[:2], None, *tokens[2 + field :]
+
+    n = Counter(t for text in set(texts) for t in {template(line) for line in text.split("\n")})
+    out = {}
+    for text in set(texts):
+        often = [n[template(line)] for line in text.split("\n")]
+        found = sorted(often)
+        usual = max(found[len(found) // 2], 1) if found[len(found) // 2] >= min_documents else 1
+        out[text] = {i for i, times in enumerate(often) if times >= min_documents and times >= 2 * usual}
+    return out
+
+
+def test_templates_equal_a_plain_tree(spark):
+    rng = random.Random(4)
+    word = [*"abcdefghij"]
+
+    def line() -> str:
+        start = rng.choice(["aa bb", "cc dd"])
+        return " ".join([start, *(rng.choice(word) for _ in range(rng.choice([1, 2]))), *rng.choice([["x", "y", "z"], ["x", "y", "w", "v"], [rng.choice(word) for _ in range(5)]])])
+
+    texts = ["\n".join(line() for _ in range(rng.randrange(1, 9))) for _ in range(80)]
+    texts += texts[:10]
+    want = plain_tree(texts, 3)
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sum(map(len, want.values())) > 50
+    for row in out:
+        lines = texts[row.doc_id].split("\n")
+        assert row.n_dropped == len(want[texts[row.doc_id]])
+        assert row.text.split() == " ".join(own for i, own in enumerate(lines) if i not in want[texts[row.doc_id]]).split()
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(i, f"{prose(40, i)}\nAll rights reserved to us here.", i, "c", "t", 7) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cut int, units string, _text string, n_dropped int")
+    out = line_templates.drop_recurring_lines(docs, count=None)
+    assert out.columns == docs.columns
+    assert {tuple(r)[2:] for r in out.collect()} == {r[2:] for r in rows}
+    assert {r.n_dropped for r in line_templates.drop_recurring_lines(docs).collect()} == {1}
+
+
 def test_copies_do_not_hide_a_shared_passage(spark):
     passage = "Subscribe to our weekly letter today."
     texts = [f"{prose(80, i)}\n{passage}\n{prose(80, 50 + i)}" for i in range(5)]

@@ -1,9 +1,12 @@
 """Drop boilerplate: sentences and lines whose template recurs across documents.
 
 A tree of fixed depth sorts every unit of text (a line, or a sentence of one): by its
-number of tokens, then by its leading tokens, then by the constant tokens that
-follow. Fields that vary (numbers, dates, versions, addresses, links) become one mark
-on the way, so "Page 3 of 9" and "Page 4 of 9" are one template.
+number of tokens, then by its leading tokens, then by the constant tokens at its end.
+What stands between may vary: a sixth of the tokens, so "Posted by alice to the general
+forum" and "Posted by bob to the general forum" share a leaf, while units of fewer than 6
+tokens must agree in all. Fields that vary by nature (numbers, dates, versions, addresses,
+links) become one mark on the way, wherever they stand, so "Page 3 of 9" and "Page 4 of 9"
+are one template too.
 
 A template is boilerplate where it occurs in more distinct texts than the text around
 it. Exact copies of a document count once, so they neither make its own sentences
@@ -30,7 +33,9 @@ BETWEEN_SENTENCES = r"(?<=[.!?]) "
 FIELD = r"[^\s.!?]*[0-9@][^\s.!?]*|\w+://[^\s.!?]*"
 #: Lines of fields alone; they have no constant word that could make them one template, so they keep their fields.
 ONLY_FIELDS = r"(?md)^((?:[^\s0-9@:]*+(?:[0-9@]|://)\S*+[^\S\n]*+)++)$"
-LEADING_TOKENS = 3
+LEADING_TOKENS = 2
+#: One token in so many may vary, right after the leading ones.
+TOKENS_PER_FIELD = 6
 #: A sentence of fewer words counts only as part of its line.
 MIN_WORDS = 5
 
@@ -54,14 +59,16 @@ def leaves(text: Column) -> Column:
         return F.get(F.transform(whole, lambda w: F.transform(F.split(line, BETWEEN_SENTENCES), lambda unit: leaf(unit, w))), 0)
 
     def leaf(unit: Column, whole: Column) -> Column:
+        n = words(unit)
+        constant = n - LEADING_TOKENS - F.floor(n / TOKENS_PER_FIELD).cast("int")
         leading = F.substring_index(unit, " ", LEADING_TOKENS)
-        return F.when(words(unit) >= MIN_WORDS, F.xxhash64(words(unit), leading, unit)).otherwise(whole)
+        return F.when(n >= MIN_WORDS, F.xxhash64(n, leading, F.call_function("substring_index", unit, F.lit(" "), -constant))).otherwise(whole)
 
     return F.flatten(F.transform(F.split(general, "\n"), line_leaves))
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
-    """``docs`` with recurring units cut out of ``text``, and the number of units cut as ``n_dropped``.
+def drop_recurring_lines(docs: DataFrame, min_documents: int = 3, count: str | None = "n_dropped") -> DataFrame:
+    """``docs`` with recurring units cut out of ``text``, and the number of units cut in the column ``count``.
 
     A unit goes from every document where its template occurs in at least
     ``min_documents`` distinct texts and in twice as many as half of the document's own
@@ -69,10 +76,11 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     or if both its neighbours go. Texts without such units stay
     as they are, NULL and empty ones too; a text of boilerplate alone becomes empty.
     Rows are never dropped; rows with equal texts count as one and lose the same units.
+    All columns of ``docs`` stay, but for one named like ``count``, which is replaced;
+    with ``count`` None there is no such column.
     """
     # 128 bits, so that no two texts are taken for one.
-    key = {"_text": F.xxhash64("text"), "_more": F.xxhash64(F.lit(1), "text")}
-    units = F.split("text", UNIT_END)
+    key = {"key": F.xxhash64("text"), "more": F.xxhash64(F.lit(1), "text")}
     tree = docs.where("text != ''").select(*(c.alias(k) for k, c in key.items()), leaves(F.col("text")).alias("leaves")).dropDuplicates([*key])
     # The number of units is stored: counted beside the explode, each unit would carry its whole text's leaves.
     tree = stored(tree.withColumn("size", F.size(F.array_compact("leaves"))), "leaves")
@@ -85,19 +93,21 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = 3) -> DataFrame:
     recurring = F.filter("found", lambda f: f["n"] >= 2 * F.col("usual"))
     cut = found.withColumn("usual", usual).select(*key, F.transform(recurring, lambda f: f["at"]).alias("cut")).where("size(cut) > 0")
     between = F.array_intersect(F.transform("cut", lambda i: i + 1), F.transform("cut", lambda i: i - 1))
-    joined = docs.withColumns(key).join(cut, [*key], "left").withColumn("_units", F.when(F.col("cut").isNotNull(), units))
+    # The caller's columns travel as one, so that their names can't clash with those here.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), *(c.alias(k) for k, c in key.items())).join(cut, [*key], "left")
+    rows = rows.withColumn("units", F.when(F.col("cut").isNotNull(), F.split("doc.text", UNIT_END)))
 
     def part_of_line(i: Column) -> Column:
         """Whether a unit between two others is blank or a short sentence, not a line that was counted itself."""
-        unit = F.get("_units", i)
-        line = F.endswith(F.get("_units", i - 1), F.lit("\n")) & F.endswith(unit, F.lit("\n"))
+        unit = F.get("units", i)
+        line = F.endswith(F.get("units", i - 1), F.lit("\n")) & F.endswith(unit, F.lit("\n"))
         return (words(unit) < MIN_WORDS) & (~line | (F.trim(F.replace(unit, F.lit("\n"), F.lit(""))) == ""))
 
-    gone = F.array_union("cut", F.filter(between, part_of_line))
-    joined = joined.withColumn("_gone", gone)
-    left = F.array_except(F.sequence(F.lit(0), F.size("_units") - 1), F.col("_gone"))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("_units", i)), ""))
-    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns], F.coalesce(F.size("_gone"), F.lit(0)).alias("n_dropped"))
+    rows = rows.withColumn("gone", F.array_union("cut", F.filter(between, part_of_line)))
+    left = F.array_except(F.sequence(F.lit(0), F.size("units") - 1), F.col("gone"))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("units", i)), ""))
+    kept = [(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != count]
+    return rows.select(*kept, *([F.coalesce(F.size("gone"), F.lit(0)).alias(count)] if count else []))
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
