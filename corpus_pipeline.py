@@ -17,7 +17,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without lines and passages that recur across them."""
-    kept = line_templates.drop_recurring_lines(docs).drop("n_dropped")
+    kept = line_templates.drop_recurring_lines(docs, count=None)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
