@@ -126,7 +126,3 @@ def exact_quantiles(
         return n, _interpolate(n, probs, value_at)
     finally:
         vals.unpersist()
-
-
-def exact_quantile(df: DataFrame, column: str, p: float) -> float | None:
-    return exact_quantiles(df, column, [p])[1][0]

@@ -11,20 +11,6 @@ from txrisk.schema import HIGH, KEY, LOW, MEDIUM
 SWEEP_RATES = (0.001, 0.005, 0.01, 0.02, 0.05)
 
 
-def labelled_customers(flags: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
-    """Each scored customer's flag and fraud label; a missing label counts as 0.
-
-    Both sides are keyed by customer and near-unique, so this is a shuffle join
-    on the key; adaptive execution broadcasts a side only when its measured
-    size is small.
-    """
-    return (
-        flags.select(key, "is_anomaly")
-        .join(labels.select(key, "is_real_fraud"), on=key, how="left")
-        .select(key, "is_anomaly", F.coalesce(F.col("is_real_fraud"), F.lit(0)).cast("int").alias("is_real_fraud"))
-    )
-
-
 def alert_precision(labelled: DataFrame) -> DataFrame:
     """Precision, alerts and true positives; always one row (NULL, 0, 0 without alerts)."""
     flagged = F.col("is_anomaly") == F.lit(1)

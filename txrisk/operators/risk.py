@@ -77,10 +77,6 @@ def with_risk_levels(flags: DataFrame, percentiles: tuple[float, float] = TIER_P
     return flags.withColumn("risk_level", risk_level(low, high))
 
 
-def risk_levels(flags: DataFrame, key: str = KEY) -> DataFrame:
-    return with_risk_levels(flags).select(key, "risk_score", "is_anomaly", "risk_level")
-
-
 def alert_order() -> list[Column]:
     return [F.col("risk_score").desc(), F.col(KEY).asc()]
 

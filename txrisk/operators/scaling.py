@@ -157,12 +157,6 @@ def scaled_diagnostics(scaled: DataFrame, features: list[str] = FEATURES, key: s
     )
 
 
-def stand_in_scores(scaled: DataFrame, features: list[str] = FEATURES, key: str = KEY) -> DataFrame:
-    """Sum of squared standardised features: an exact, simple stand-in score."""
-    total = sum((F.col(f) * F.col(f) for f in features[1:]), F.col(features[0]) * F.col(features[0]))
-    return scaled.select(key, total.alias("score"))
-
-
 def stand_in_score(scaler: Scaler, profile: DataFrame) -> Column:
     """The stand-in score as one expression over raw profile columns (cleaned, then scaled)."""
     terms = []

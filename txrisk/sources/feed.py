@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from txrisk.schema import TX_COLUMNS
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The stored transaction feed (Parquet) at ``path``."""
-    return spark.read.parquet(path)
-
-
 def first_n_rows(tx: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows of a Parquet scan in stored order, with 1-based ``position``.
 
@@ -84,11 +79,6 @@ def quarantine_status() -> F.Column:
     )
 
 
-def quarantine_transactions(tx: DataFrame) -> DataFrame:
-    """Every distinct transaction with its status; none is lost."""
-    return dedupe_transactions(tx).select("tx_id", quarantine_status().alias("status"))
-
-
 def split_quarantine(tx: DataFrame, kept_path: str, set_aside_path: str) -> DataFrame:
     """Write kept rows and set-aside rows (with their reason) to separate tables.
 
