@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 import zlib
 from hashlib import sha256
 
@@ -54,6 +56,24 @@ def test_byte_ids_and_counts_are_the_librarys(byte_tokens, texts):
     assert [np.frombuffer(b, "<i4").tolist() for b in encoder.encode(texts)] == ids
 
 
+def long_texts(size: int) -> list[str]:
+    """Texts without a place to cut them: random letters, one letter, spaces, and spaces before a word."""
+    letters = "".join(random.Random(size).choices("aeinrst", k=size))
+    return [letters, "a" * size, " " * size, " " * size + "word" + " " * size, "▁" * size + letters]
+
+
+def test_very_long_words_and_runs_of_spaces(pieces, byte_tokens):
+    for size in (255, 256, 257, 3000, 100_000):
+        texts = long_texts(size)
+        start = time.process_time()
+        ids, counts = [pieces[0].encode(t) for t in texts], byte_tokens[0].count(texts)
+        taken = time.process_time() - start
+        assert ids == [pieces[1].encode(t, add_eos=True) for t in texts]
+        assert counts == [len(byte_tokens[2].encode(t, add_special_tokens=False).ids) for t in texts]
+        # Time that grew with the square of the length would be many minutes here.
+        assert taken < 60
+
+
 def test_documents_come_back_as_ids_and_text(pieces, odd_docs):
     library = pieces[1]
     encoded = piece_codec.encode_documents(odd_docs, PIECES)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,31 @@ class Memo(dict):
         return value
 
 
+def merged(parts: list, rule: Callable[[object, object], tuple | None]) -> list:
+    """Merge the adjacent pair of least rank, the leftmost among equals, until no pair has a rule.
+
+    ``rule(a, b)`` gives the rank of a pair and what it becomes, or None. A heap holds
+    the pairs, so long inputs take little more than time in proportion to their length.
+    """
+    parts, size = list(parts), len(parts)
+    before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+    heap = [(found[0], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (found := rule(a, b))]
+    heapify(heap)
+    while heap:
+        _, i, a, b = heappop(heap)
+        j = after[i]
+        if parts[i] != a or j >= size or parts[j] != b:
+            continue  # one of the two has merged since
+        parts[i], parts[j] = rule(a, b)[1], None
+        after[i] = j = after[j]
+        if j < size:
+            before[j] = i
+        for left, right in ((before[i], i), (i, j)):
+            if left >= 0 and right < size and (found := rule(parts[left], parts[right])):
+                heappush(heap, (found[0], left, parts[left], parts[right]))
+    return [p for p in parts if p is not None]
+
+
 def space_chunks(text: str) -> list[str]:
     """Split ``text`` at every single space between two visible characters.
 

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.corpus import Memo, batches, table, whole_texts
+from txrisk.llm.corpus import Memo, batches, merged, table, whole_texts
 
 MARK = "▁"
 SCHEMA = "doc_id long, ids array<int>, decoded string"
@@ -53,16 +53,9 @@ class PieceCodec:
         self.shorter = Memo(self._shorter)
         self.words = Memo(self._word)
 
-    def merged(self, text: str) -> list[str]:
+    def merge(self, text: str) -> list[str]:
         """Merge the best-scored adjacent pair, the leftmost among equals, until none is a piece."""
-        parts = list(text)
-        while len(parts) > 1:
-            found = [(-self.score[p], i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in self.score]
-            if not found:
-                break
-            i = min(found)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return merged(list(text), lambda a, b: (-self.score[a + b], a + b) if a + b in self.score else None)
 
     def _edges(self, piece: str) -> tuple[list, list] | None:
         """What stood at the piece's left and right edge while it was merged, each with the
@@ -134,7 +127,7 @@ class PieceCodec:
         marked = MARK + word
         ids: list[int] = []
         # Runs of space marks have pieces of equal score, where order decides: merge those.
-        for piece in self.merged(marked) if marked.startswith(MARK * 2) else self.split(marked):
+        for piece in self.merge(marked) if marked.startswith(MARK * 2) else self.split(marked):
             ids += (self.ids[piece],) if piece in self.ids else [self.bytes.get(b, self.unknown_id) for b in piece.encode("utf-8", "replace")]
         text = self.decode(ids)
         return np.array(ids, np.int32).tobytes(), word if text == word else text

@@ -3,7 +3,8 @@
 Many short byte sequences (words with their leading space) lie end to end in one
 array. Each step looks up the rank of every adjacent pair, finds the lowest one of
 each sequence and merges all those pairs at once; a sequence is done when no pair of
-it can merge, and its surviving symbols are its tokens. Each worker remembers
+it can merge, and its surviving symbols are its tokens. The few words too long for that
+merge one by one, their pairs kept in a heap. Each worker remembers
 the tokens of the text chunks it met lately and merges only new ones.
 """
 
@@ -16,12 +17,14 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.llm.corpus import ChunkMemo, batches, table, whole_texts
+from txrisk.llm.corpus import ChunkMemo, batches, merged, table, whole_texts
 
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 #: How byte-level vocabularies cut a text before merging.
 CUTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NONE = np.int64(1) << 62
+#: Words of more bytes merge by a heap: the steps over the array grow with the longest word.
+LONG_WORD = 256
 
 
 class ByteVocabulary:
@@ -38,12 +41,22 @@ class ByteVocabulary:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order.astype(np.int64)
         self.made = np.array([ids[a + b] for a, b in merges], np.int64)[order]
+        self.rules = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
         self.special = {t["content"] for t in file.get("added_tokens", [])}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.plain = ChunkMemo(self._counts, sum, remember)
 
     def merge(self, words: list[bytes]) -> np.ndarray:
         """Number of symbols of each word that survive all merges."""
+        long = [i for i, w in enumerate(words) if len(w) > LONG_WORD]
+        if long:
+            counts = self._merge_together([b"" if len(w) > LONG_WORD else w for w in words])
+            counts[long] = [len(merged(self.byte_ids[np.frombuffer(words[i], np.uint8)].tolist(), lambda a, b: self.rules.get((a, b)))) for i in long]
+            return counts
+        return self._merge_together(words)
+
+    def _merge_together(self, words: list[bytes]) -> np.ndarray:
+        """The same for short words, all at once."""
         sizes = np.array([len(w) for w in words], np.int64)
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), sizes)
