@@ -7,6 +7,8 @@ from collections import Counter
 from difflib import SequenceMatcher
 from hashlib import sha256
 
+import pytest
+
 from tests.llm.conftest import prose
 from txrisk.llm import decontaminate, fingerprints, line_templates, near_dedup
 
@@ -192,6 +194,12 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, odd_docs, no_docs)
     bench = spark.createDataFrame(items, "item_id long, question string, answer string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
     assert found == {(i, i) for i in range(30) if i % 3}
+    # Searched in several parts, the benchmark gives the same items with the same scores.
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    whole, split = (sorted(map(tuple, decontaminate.contaminated(docs, bench, size).collect())) for size in (decontaminate.MAX_CHARS, 4000))
+    assert [r[:2] for r in split] == [r[:2] for r in whole]
+    assert [r[2:] for r in split] == [pytest.approx(r[2:]) for r in whole]
+    assert decontaminate.clean_documents(docs, bench, 4000).count() == 10
     assert decontaminate.contaminated(odd_docs, bench).count() == decontaminate.contaminated(no_docs, bench).count() == 0
     assert decontaminate.contaminated(odd_docs, bench.limit(0)).count() == 0
 

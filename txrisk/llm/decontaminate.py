@@ -15,17 +15,20 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from math import log
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.corpus import table
+from txrisk.llm.corpus import stored, table
 
 WORD = re.compile(r"\w+")
 BLOCK = 16
 K1, B = 1.2, 0.75
 SCORE, OVERLAP = 0.5, 0.6
+#: Characters of the benchmark that one index holds.
+MAX_CHARS = 8_000_000
 MATCHES = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
 
 
@@ -41,21 +44,33 @@ def share_found(part: list[str], words: list[str]) -> float:
     return len(wanted & runs(words, n)) / len(wanted) if wanted else 1.0
 
 
+class WordCounts(NamedTuple):
+    """What the search needs to know of a whole benchmark: its items, their mean and greatest number of words, and how many have each word."""
+
+    items: int
+    mean: float
+    longest: int
+    found: dict[str, int]
+
+
 class BenchmarkIndex:
-    """Inverted index of benchmark items given as (item_id, question, answer)."""
+    """Inverted index of benchmark items given as (item_id, question, answer).
 
-    def __init__(self, items: list[tuple[int, str, str]], score: float = SCORE, overlap: float = OVERLAP) -> None:
+    ``counts`` describes the whole benchmark where the items are only a part of it.
+    """
+
+    def __init__(self, items: list[tuple[int, str, str]], score: float = SCORE, overlap: float = OVERLAP, counts: WordCounts | None = None) -> None:
         self.least, self.overlap = score, overlap
         words = [WORD.findall(f"{q} {a}".lower()) for _, q, a in items]
         self.items = [(i, WORD.findall(q.lower()), WORD.findall(a.lower())) for i, q, a in items]
-        mean = sum(map(len, words)) / max(1, len(words))
-        found = Counter(w for ws in words for w in set(ws))
+        sizes = [len(ws) for ws in words] or [0]
+        n_items, mean, longest, found = counts or WordCounts(len(items), sum(sizes) / len(sizes), max(sizes), Counter(w for ws in words for w in set(ws)))
         self.postings: dict[str, tuple[list[int], list[float], list[float], float]] = {}
         lists: dict[str, list[tuple[int, float]]] = defaultdict(list)
         self.shares: list[dict[str, float]] = []
         for n, ws in enumerate(words):
             weight = {
-                w: log(1 + (len(items) - found[w] + 0.5) / (found[w] + 0.5)) * c * (K1 + 1) / (c + K1 * (1 - B + B * len(ws) / mean))
+                w: log(1 + (n_items - found[w] + 0.5) / (found[w] + 0.5)) * c * (K1 + 1) / (c + K1 * (1 - B + B * len(ws) / mean))
                 for w, c in Counter(ws).items()
             }
             total = sum(weight.values())
@@ -68,9 +83,9 @@ class BenchmarkIndex:
             self.postings[w] = at, share, blocks, max(share)
         self.telling = self._telling(found)
         #: Passages of twice the longest item, half overlapping: every item lies whole in one of them.
-        self.step = max([32, *map(len, words)])
+        self.step = max(32, longest)
 
-    def _telling(self, found: Counter) -> set[str]:
+    def _telling(self, found: dict[str, int]) -> set[str]:
         """Each item's rarest words, so many that the others give less than half the threshold."""
         out: set[str] = set()
         for share in self.shares:
@@ -141,18 +156,31 @@ class BenchmarkIndex:
         return out
 
 
-def indexes(benchmark: DataFrame, max_chars: int = 8_000_000) -> list[BenchmarkIndex]:
-    """Indexes of (item_id, question, answer) rows, each of about ``max_chars`` characters at most.
+def indexes(benchmark: DataFrame, max_chars: int = MAX_CHARS) -> Iterator[tuple[BenchmarkIndex, bool]]:
+    """Indexes of (item_id, question, answer) rows, each of about ``max_chars`` characters, and whether more follow.
 
-    A larger benchmark makes more indexes, so what is broadcast at once keeps its bound.
-    Items without words are left out, and equal rows count once.
+    A larger benchmark makes more indexes, one after another, so what is held and
+    broadcast at once keeps its bound. Words are counted over all items, so an item's
+    scores don't depend on the split. Items without words are left out, and equal rows
+    count once.
     """
+
+    @F.pandas_udf("array<string>")
+    def words(question: pd.Series, answer: pd.Series) -> pd.Series:
+        return (question + " " + answer).str.lower().map(WORD.findall)
+
     rows = benchmark.select("item_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer"))).distinct()
-    size = rows.agg(F.sum(F.length("question") + F.length("answer"))).first()[0] or 0
-    n = -(-size // max_chars)
-    parts = (rows.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(n)) == i) for i in range(n))
-    found = ([tuple(r) for r in part.collect() if WORD.search(r[1] + r[2])] for part in parts)
-    return [BenchmarkIndex(sorted(items, key=str)) for items in found if items]
+    rows = stored(rows.withColumn("words", words("question", "answer")).where(F.size("words") > 0), "benchmark")
+    n_items, mean, longest, size = rows.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words")), F.sum(F.length("question") + F.length("answer"))).first()
+    n = -(-(size or 0) // max_chars)
+    found = rows.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    found = stored(found, "benchmark-words") if n > 1 else found
+    for i in range(n):
+        part = rows.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(n)) == i)
+        items = [tuple(r) for r in part.select("item_id", "question", "answer").collect()]
+        own = found.join(part.select(F.explode("words").alias("word")), "word", "left_semi") if n > 1 else found
+        if items:
+            yield BenchmarkIndex(sorted(items, key=str), counts=WordCounts(n_items, mean, longest, dict(map(tuple, own.collect())))), i < n - 1
 
 
 def matched_items(spark: SparkSession, index: BenchmarkIndex, text: Column) -> Column:
@@ -173,24 +201,26 @@ def question_and_answer(items: DataFrame) -> DataFrame:
     return items.select("item_id", parts[0].alias("question"), parts[1].alias("answer"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) for every item in every document.
 
     ``benchmark`` has item_id, question and answer. Every passage of every whole text is
     searched. Texts that are NULL or have no words match nothing; an empty benchmark
-    gives no rows; repeated documents give repeated rows.
+    gives no rows; repeated documents give repeated rows. ``max_chars`` bounds the part of
+    the benchmark that is searched at once and changes no result.
     """
-    found = [docs.select("doc_id", F.inline(matched_items(docs.sparkSession, i, F.col("text")))) for i in indexes(benchmark)]
     out = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
-    for part in found:
-        out = out.union(part)
+    for index, more in indexes(benchmark, max_chars):
+        found = docs.select("doc_id", F.inline(matched_items(docs.sparkSession, index, F.col("text"))))
+        out = out.union(stored(found, "leaks") if more else found)
     return out
 
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def clean_documents(docs: DataFrame, benchmark: DataFrame, max_chars: int = MAX_CHARS) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    for index in indexes(benchmark):
-        docs = docs.where(F.size(matched_items(docs.sparkSession, index, F.col("text"))) == 0)
+    for index, more in indexes(benchmark, max_chars):
+        kept = docs.where(F.size(matched_items(docs.sparkSession, index, F.col("text"))) == 0)
+        docs = stored(kept, "clean") if more else kept
     return docs
 
 
