@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from txrisk.operators import cashouts, layering
+from txrisk.operators import cashouts, layering, stolen_money
 from txrisk.schema import TX_SCHEMA
 from txrisk.session import read_table
 
@@ -88,6 +88,39 @@ def replayed_sources(rows) -> set[tuple]:
     return out
 
 
+def replayed_trail(rows) -> set[tuple]:
+    held, first, totals = defaultdict(int), {}, defaultdict(lambda: [0, 0, 0])
+    for tx_id, step, kind, amount, sender, _, _, receiver, _, _, fraud, *_ in in_order(rows):
+        cash = kind == "CASH_OUT"
+        if kind not in ("TRANSFER", "PAYMENT", "DEBIT", "CASH_OUT") or sender is None or not (cash or receiver not in (None, sender)):
+            continue
+        if amount is None or not 0.01 <= amount < float("inf"):
+            continue
+        moved = min(held[sender], round(amount * 100))
+        held[sender] -= moved
+        totals[sender][2 if cash else 1] += moved
+        handed = 0 if cash else round(amount * 100) if kind == "TRANSFER" and fraud == 1 else moved
+        if handed:
+            first.setdefault(receiver, step)
+            held[receiver] += handed
+            totals[receiver][0] += handed
+    return {(a, step, *(c / 100 for c in totals[a]), held[a] / 100) for a, step in first.items()}
+
+
+def with_thefts(rows, every: int) -> list[tuple]:
+    return [(*r[:10], int(r[0] % every == 0), *r[11:]) for r in rows]
+
+
+STOLEN = [with_thefts(transactions(300, 60, 200, 4), 5), with_thefts(transactions(50, 4, 5, 5), 4), transactions(40, 5, 9, 6), []]
+
+
+@pytest.mark.parametrize("rows", STOLEN, ids=["sparse", "ties", "no thefts", "none"])
+def test_stolen_money_equals_a_replay(spark, rows):
+    found = stolen_money.stolen_money_trail(frame(spark, rows)).collect()
+    assert len(found) == len({r.account for r in found})
+    assert set(map(tuple, found)) == replayed_trail(rows)
+
+
 @pytest.mark.parametrize("rows", CASES, ids=["sparse", "busy", "ties", "none"])
 def test_chains_equal_a_replay(spark, rows):
     found = layering.layering_chains(frame(spark, rows)).collect()
@@ -119,3 +152,4 @@ def test_stored_transactions(spark, mid_dir):
     rows = [tuple(r) for r in tx.collect()]
     assert {repr(tuple(r)) for r in layering.layering_chains(tx).collect()} == replayed_chains(rows)
     assert set(map(tuple, cashouts.cashout_sources(tx).collect())) == replayed_sources(rows)
+    assert set(map(tuple, stolen_money.stolen_money_trail(tx).collect())) == replayed_trail(rows)

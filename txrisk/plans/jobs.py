@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import approx, cashouts, dossiers, evaluate, features, layering, patterns, reports, risk, scaling
+from txrisk.operators import approx, cashouts, dossiers, evaluate, features, layering, patterns, reports, risk, scaling, stolen_money
 from txrisk.operators import forest as forest_ops
 from txrisk.plans.model import FitResult, fit_risk_model
 from txrisk.schema import KEY, RESULT_COLUMNS
@@ -489,6 +489,11 @@ def cashout_sources(spark: SparkSession, folder: str) -> DataFrame:
     return cashouts.cashout_sources(read_table(spark, folder, "tx_log"))
 
 
+def stolen_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the money of fraudulent transfers went: passed on, cashed out or still held, by account."""
+    return stolen_money.stolen_money_trail(read_table(spark, folder, "tx_log"))
+
+
 def weekly_retraining(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's customers scored by last week's model and by the first week's, compared on real fraud."""
     from txrisk.plans import retraining
