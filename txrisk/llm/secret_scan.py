@@ -50,9 +50,14 @@ def looks_random(value: str) -> bool:
 
 
 def more_spans(text: str, taken: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Random-looking runs outside the spans already found."""
-    found = ((m.start(), 3, m.end(), m[0]) for m in TOKEN.finditer(text) if looks_random(m[0]))
-    return [s for s in found if not any(s[0] < t[2] and t[0] < s[2] for t in taken)]
+    """Random-looking runs outside the spans already found, which are in order of their starts."""
+    out, at, end = [], 0, 0
+    for m in TOKEN.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            end, at = max(end, taken[at][2]), at + 1
+        if end <= m.start() and looks_random(m[0]):
+            out.append((m.start(), 3, m.end(), m[0]))
+    return out
 
 
 def scan_secrets(docs: DataFrame, repo: str = "doc_id", owner: str = "source", live_owners: int = LIVE_OWNERS, live_repos: int = LIVE_REPOS) -> DataFrame:
