@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from txrisk.functions.quantiles import exact_quantiles
@@ -151,6 +152,27 @@ def test_correlation_never_fails(spark):
     assert len(got) == 6
 
 
+def test_correlation_over_many_batches_with_missing_and_large_values(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(25_000, 3))
+    # b is large with small differences; batches differ in their means, as a rises with the row number.
+    values = pd.DataFrame({"a": base[:, 0] + np.arange(25_000) / 5_000, "b": 1e9 + base[:, 0] + base[:, 1], "c": base[:, 2] - base[:, 1]})
+    for i, name in enumerate("abc"):
+        values.loc[rng.random(25_000) < 0.1 * (i + 1), name] = None
+    rows = [tuple(None if pd.isna(v) else v for v in r) for r in values.itertuples(index=False)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in reports.feature_correlation(df, ["a", "b", "c"]).collect()}
+    want = values.assign(b=values.b - 1e9).corr()  # an exact difference
+    assert got == {(x, y): pytest.approx(want.loc[x, y], abs=1e-9) for x, y in (("b", "a"), ("c", "a"), ("c", "b"))}
+    assert "Generate" not in reports.feature_correlation(df, ["a", "b", "c"])._jdf.queryExecution().toString()
+
+
+def test_correlation_takes_nan_for_a_value(spark):
+    df = spark.createDataFrame([(1.0, 2.0, None), (float("nan"), 3.0, 1.0), (3.0, 5.0, 1.0)], "x double, y double, z double")
+    got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in reports.feature_correlation(df, ["x", "y", "z"]).collect()}
+    assert math.isnan(got[("y", "x")]) and got[("z", "x")] is None and got[("z", "y")] is None
+
+
 def test_short_label(spark):
     df = spark.createDataFrame([("C123456789", 1.0, 1, "HIGH"), ("C12", 0.5, 1, "LOW")],
                                "nameOrig string, risk_score double, is_anomaly int, risk_level string")

@@ -7,12 +7,20 @@ statistics and the feature correlation matrix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.quantiles import exact_quantiles
 from txrisk.schema import FEATURES, KEY
 
+MOMENTS = ["feature_a", "feature_b", "n", "mean_x", "mean_y", "min_x", "max_x", "min_y", "max_y", "xx", "yy", "xy"]
+MOMENTS_SCHEMA = "feature_a string, feature_b string, n long, " + ", ".join(f"{m} double" for m in MOMENTS[3:])
+
+
 def score_histogram(flags: DataFrame, bins: int = 50, column: str = "risk_score") -> DataFrame:
     """Density histogram of ``column`` per class ``is_anomaly``, each over its own range.
 
@@ -167,37 +175,31 @@ def feature_correlation(profile: DataFrame, features: list[str] = FEATURES) -> D
 
     Strict lower triangle: ``feature_a`` comes after ``feature_b`` in profile
     order. NULL when fewer than two rows pair up or either side is constant
-    over them; never a division error. Each row is stacked into one row per
-    pair where both values are present, and a grouped aggregate over the
-    pairs (map-side partial, one group per pair) computes all of them.
+    over them; never a division error. One pass reads each row once: every Arrow
+    batch gives one row of moments for each pair, and these few rows are merged
+    around the pair's common mean, so large values keep their digits.
     """
     pairs = [(a, b) for i, a in enumerate(features) for b in features[:i]]
-    stacked = profile.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("feature_a"),
-                        F.lit(b).alias("feature_b"),
-                        F.col(a).cast("double").alias("x"),
-                        F.col(b).cast("double").alias("y"),
-                    )
-                    for a, b in pairs
-                ]
-            )
-        ).alias("p")
-    ).select("p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = stacked.groupBy("feature_a", "feature_b").agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.min("x") < F.max("x")).alias("x_varies"),
-        (F.min("y") < F.max("y")).alias("y_varies"),
-        F.covar_pop("x", "y").alias("cov"),
-        F.stddev_pop("x").alias("sx"),
-        F.stddev_pop("y").alias("sy"),
+    values = profile.select(*(F.col(f).cast("double").alias(f) for f in features))
+    moments = values.mapInArrow(_pair_moments(pairs), MOMENTS_SCHEMA)
+    pair = Window.partitionBy("feature_a", "feature_b")
+    rows = F.sum("n").over(pair)
+    # How far each batch's means lie from the pair's own.
+    moments = moments.withColumns({
+        "dx": F.col("mean_x") - F.sum(F.col("mean_x") * F.col("n")).over(pair) / rows,
+        "dy": F.col("mean_y") - F.sum(F.col("mean_y") * F.col("n")).over(pair) / rows,
+    })
+    stats = moments.groupBy("feature_a", "feature_b").agg(
+        F.sum("n").alias("n"),
+        (F.min("min_x") < F.max("max_x")).alias("x_varies"),
+        (F.min("min_y") < F.max("max_y")).alias("y_varies"),
+        F.sum(F.col("xx") + F.col("n") * F.col("dx") * F.col("dx")).alias("xx"),
+        F.sum(F.col("yy") + F.col("n") * F.col("dy") * F.col("dy")).alias("yy"),
+        F.sum(F.col("xy") + F.col("n") * F.col("dx") * F.col("dy")).alias("xy"),
     )
     corr = F.when(
         (F.col("n") >= F.lit(2)) & F.col("x_varies") & F.col("y_varies"),
-        F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")),
+        F.try_divide(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")),
     )
     grid = profile.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
     # Both sides hold at most one row per feature pair: a size fixed by the feature list.
@@ -205,6 +207,32 @@ def feature_correlation(profile: DataFrame, features: list[str] = FEATURES) -> D
                      ["feature_a", "feature_b"], "left")
 
 
+def _pair_moments(pairs: list[tuple[str, str]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each batch and pair: rows with both values, their means, ranges and centred sums of products."""
+
+    def moments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            columns = {name: part.column(name) for name in part.schema.names}
+            present = {name: c.is_valid().to_numpy(zero_copy_only=False) for name, c in columns.items()}
+            numbers = {name: c.to_numpy(zero_copy_only=False) for name, c in columns.items()}
+            out = []
+            for a, b in pairs:
+                both = present[a] & present[b]
+                if not both.any():
+                    continue
+                x, y = numbers[a][both], numbers[b][both]
+                with np.errstate(all="ignore"):
+                    mean_x, mean_y = x.mean(), y.mean()
+                    dx, dy = x - mean_x, y - mean_y
+                    # The least value skips NaN and the greatest one doesn't: a NaN counts as the greatest.
+                    ranges = (np.fmin.reduce(x), x.max(), np.fmin.reduce(y), y.max())
+                    out.append((a, b, len(x), mean_x, mean_y, *ranges, dx @ dx, dy @ dy, dx @ dy))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], names=MOMENTS)
+
+    return moments
+
+
 def _histogram_sql(flags_sql: str, bins: int = 50, column: str = "risk_score") -> str:
     return f"""
 WITH f AS ({flags_sql}),
