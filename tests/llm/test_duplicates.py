@@ -6,11 +6,12 @@ import random
 from collections import Counter
 from difflib import SequenceMatcher
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
 from tests.llm.conftest import prose
-from txrisk.llm import decontaminate, fingerprints, line_templates, near_dedup
+from txrisk.llm import corpus, decontaminate, fingerprints, line_templates, near_dedup
 
 
 def edit(text: str, every: int) -> str:
@@ -65,6 +66,50 @@ def test_texts_that_grow_by_additions_are_one_class(spark):
     assert {r.class_id for r in near_dedup.near_duplicates(docs).collect()} == {0}
 
 
+def classes_of(n: int, linked) -> list[int]:
+    """The least number that each of ``n`` texts is linked with, directly or not, by comparing all pairs."""
+    label = list(range(n))
+    for a in range(n):
+        for b in range(a):
+            if label[a] != label[b] and linked(a, b):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    return label
+
+
+def test_classes_against_all_pairs(spark):
+    rng = random.Random(6)
+    texts = [prose(rng.randint(30, 250), i) for i in range(12)]
+    while len(texts) < 90:  # each one an edited version of an earlier one
+        words = rng.choice(texts).split()
+        for _ in range(rng.choice([1, 1, 2, 5, 20])):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 2)] = prose(rng.randint(0, 2), rng.randrange(10**6)).split()
+        texts.append(" ".join(words))
+    words = [t.split() for t in texts]
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in words]
+    close = classes_of(len(texts), lambda a, b: len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]))
+    aligned = classes_of(len(texts), lambda a, b: near_dedup.aligned_share(words[a], words[b]) >= 0.8)
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(set(close)) < 60
+    # Texts that share 0.8 of their runs are together, and only texts linked by alignment are.
+    assert all(found[i] == found[close[i]] for i in found)
+    assert all(aligned[i] == aligned[found[i]] for i in found)
+
+
+def test_an_empty_text_may_come_first(monkeypatch):
+    monkeypatch.setattr(corpus, "_POWERS", {})
+    assert near_dedup.sketches("") == []
+
+
+def test_inner_tables_are_removed(spark, odd_docs):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {p.name for p in folder.iterdir()}
+    near_dedup.near_duplicates(odd_docs).collect()
+    left = [p.name.split("-")[0] for p in folder.iterdir() if p.name not in before and any(p.glob("*.parquet"))]
+    assert left == ["classes"]
+
+
 def test_long_chains_of_links_are_one_class(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert {r.node: r.label for r in near_dedup.components(links).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}

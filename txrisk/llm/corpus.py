@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -40,11 +41,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps read the table, so neither a second use nor a lost executor
     computes ``df`` again.
     """
-    path = job_dir(df.sparkSession, name)
+    return _written(df, job_dir(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``stored`` for the inner tables of a job: they are removed when the block ends.
+
+    What outlives the block must not read them, so store its result with ``stored`` inside.
+    """
+    made = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        made.append(job_dir(spark, name))
+        return _written(df, made[-1])
+
+    try:
+        yield store
+    finally:
+        for name in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def batches(columns: Callable[..., dict], schema: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function for ``mapInArrow``: ``columns`` turns Python lists of the input columns into output columns."""
     arrow = to_arrow_schema(StructType.fromDDL(schema))
@@ -183,7 +207,7 @@ _POWERS: dict[int, np.ndarray] = {}
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n-1) modulo 2**64."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         made = np.full(max(n, 1 << 16), base, np.uint64)
         made[0] = 1
         _POWERS[base] = np.cumprod(made, dtype=np.uint64)

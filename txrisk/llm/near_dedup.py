@@ -6,7 +6,8 @@ text order, so it agrees for two texts as often as their content and its order d
 Texts that share a sketch are candidates: each is compared with the first text of its
 bucket, which needs one comparison for each text and bucket, however large the bucket.
 A bucket with texts unlike that first one is dealt anew by a further sketch and compared
-again, the texts like it too, until no unlike ones are left. So a first text doesn't hide
+again, the texts like it too, until no unlike ones are left. Each step takes the first
+text out of every bucket, so this ends. So a first text doesn't hide
 links between the others, and each unlike text also meets those that the first is like.
 Pairs that share 0.8 of their five-word runs are proposed almost always. Scattered edits
 break more runs than words: of pairs with 0.8 of their words aligned 37% are proposed,
@@ -17,15 +18,16 @@ classes, found by passing on the least id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.corpus import batches, mixed, span_hashes, stored, table, whole_texts, word_hashes
+from txrisk.llm.corpus import batches, mixed, scratch, span_hashes, stored, table, whole_texts, word_hashes
 
 SHINGLE_WORDS = 5
 SKETCHES = 12
@@ -92,46 +94,46 @@ def links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
 
 
-def all_links(sketched: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the texts of ``sketched`` (id, sketches) that share a bucket."""
+def all_links(sketched: DataFrame, docs: DataFrame, similarity: float, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links (a, b) between the texts of ``sketched`` (id, sketches) that share a bucket; ``store`` keeps the steps' tables."""
     members = sketched.select(F.col("id").alias("a"), F.posexplode("sketches").alias("at", "bucket"), F.lit(None).cast("long").alias("near"))
     found = texts = None
-    for step in range(1, SKETCHES + 1):
+    for step in count(1):
         firsts = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"), F.min_by("near", "a").alias("b_near")).where("b < last").drop("last")
-        met = stored(members.join(firsts, "bucket").where("a != b"), "met")
+        met = store(members.join(firsts, "bucket").where("a != b"), "met")
         # Texts linked with the same one before are in one class already.
         known = F.coalesce(F.col("near") == F.col("b_near"), F.lit(False))
         if texts is None:
             compared = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
-            texts = stored(whole_texts(docs).join(compared, "doc_id", "left_semi"), "compared")
+            texts = store(whole_texts(docs).join(compared, "doc_id", "left_semi"), "compared")
         elif met.where(~known).isEmpty():
             break
-        linked = stored(links(met.where(~known).select("a", "b").distinct(), texts, similarity), "linked")
+        linked = store(links(met.where(~known).select("a", "b").distinct(), texts, similarity), "linked")
         found = linked if found is None else found.union(linked)
         judged = met.join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left")
-        judged = stored(judged.select("a", "at", "bucket", F.when(F.col("linked"), F.coalesce("b_near", "b")).otherwise(F.col("near")).alias("near"), (known | F.col("linked").isNotNull()).alias("like")), "judged")
+        judged = store(judged.select("a", "at", "bucket", F.when(F.col("linked"), F.coalesce("b_near", "b")).otherwise(F.col("near")).alias("near"), (known | F.col("linked").isNotNull()).alias("like")), "judged")
         mixed_buckets = judged.where(~F.col("like")).select("bucket").distinct()
         further = F.get("sketches", (F.col("at") + step) % SKETCHES)
         again = judged.join(mixed_buckets, "bucket", "left_semi").join(sketched, F.col("a") == F.col("id"))
-        members = stored(again.select("a", "at", F.xxhash64("bucket", further).alias("bucket"), "near"), "again")
+        members = store(again.select("a", "at", F.xxhash64("bucket", further).alias("bucket"), "near"), "again")
     return found
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, store: Callable[[DataFrame, str], DataFrame] = stored) -> DataFrame:
     """(node, label) of every node of the links (a, b): the least id that it is linked with, directly or not.
 
     Each step takes the least label around and then the label's own label, so long
     chains need few steps. Labels only fall; the work ends when their sum stays.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")), "links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
+    both = store(edges.select("a", "b").union(edges.select("b", "a")), "links")
+    labels = store(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")), "labels")
     total = None
     while (now := labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]) != total:
         total = now
         around = both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
         lower = labels.join(around, "node").select("node", F.least("label", "near").alias("label"))
         roots = labels.select(F.col("node").alias("label"), F.col("label").alias("root"))
-        labels = stored(lower.join(roots, "label").select("node", F.least("label", "root").alias("label")), "labels")
+        labels = store(lower.join(roots, "label").select("node", F.least("label", "root").alias("label")), "labels")
     return labels
 
 
@@ -149,11 +151,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return {"doc_id": doc_id, "text_key": keys, "sketches": [sketches(t) for t in text]}
 
     schema = "doc_id long, text_key binary, sketches array<long>"
-    rows = stored(whole_texts(docs).mapInArrow(batches(columns, schema), schema), "sketches")
-    distinct = stored(rows.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.min("sketches").alias("sketches")), "distinct")
-    labels = components(all_links(distinct.where("id IS NOT NULL").select("id", "sketches"), docs, similarity))
-    classes = distinct.join(labels, F.col("id") == F.col("node"), "left").select("text_key", F.coalesce("label", "id").alias("class_id"))
-    found = stored(rows.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id"), "classes")
+    with scratch(docs.sparkSession) as store:
+        rows = store(whole_texts(docs).mapInArrow(batches(columns, schema), schema), "sketches")
+        distinct = store(rows.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.min("sketches").alias("sketches")), "distinct")
+        labels = components(all_links(distinct.where("id IS NOT NULL").select("id", "sketches"), docs, similarity, store), store)
+        classes = distinct.join(labels, F.col("id") == F.col("node"), "left").select("text_key", F.coalesce("label", "id").alias("class_id"))
+        found = stored(rows.select("doc_id", "text_key").join(classes, "text_key").select("doc_id", "class_id"), "classes")
     return found.join(found.groupBy("class_id").agg(F.count("*").alias("copies")), "class_id", "left").select("doc_id", "class_id", "copies")
 
 
