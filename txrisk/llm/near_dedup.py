@@ -6,12 +6,15 @@ text order, so it agrees for two texts as often as their content and its order d
 Texts that share a sketch are candidates: each is compared with the first text of its
 bucket, which needs one comparison for each text and bucket, however large the bucket.
 A bucket with texts unlike that first one is dealt anew by a further sketch and compared
-again, the texts like it too, until no unlike ones are left. Each step takes the first
-text out of every bucket, so this ends. So a first text doesn't hide
-links between the others, and each unlike text also meets those that the first is like.
+again, the texts like it too, until no unlike ones are left or all sketches are used. So
+a first text doesn't hide links between the others, and each unlike text also meets those
+that the first is like.
 Pairs that share 0.8 of their five-word runs are proposed almost always. Scattered edits
 break more runs than words: of pairs with 0.8 of their words aligned 37% are proposed,
 with 0.85 64% and with 0.9 90%.
+Unlike texts that agree in every sketch, such as long repeats of one sentence between
+different words, can't be dealt apart: each is compared with one text for each step, and
+a link between two of them may be missed.
 An alignment of the words within a band around the diagonal decides. Linked texts form
 classes, found by passing on the least id.
 """
@@ -20,7 +23,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +100,7 @@ def all_links(sketched: DataFrame, docs: DataFrame, similarity: float, store: Ca
     """Links (a, b) between the texts of ``sketched`` (id, sketches) that share a bucket; ``store`` keeps the steps' tables."""
     members = sketched.select(F.col("id").alias("a"), F.posexplode("sketches").alias("at", "bucket"), F.lit(None).cast("long").alias("near"))
     found = texts = None
-    for step in count(1):
+    for step in range(1, SKETCHES + 1):
         firsts = members.groupBy("bucket").agg(F.min("a").alias("b"), F.max("a").alias("last"), F.min_by("near", "a").alias("b_near")).where("b < last").drop("last")
         met = store(members.join(firsts, "bucket").where("a != b"), "met")
         # Texts linked with the same one before are in one class already.
