@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -166,3 +167,19 @@ def test_trees_draw_uniformly_and_apart_from_each_other(spark):
     shared = [len(a & b) for i, a in enumerate(members) for b in members[:i]]
     assert np.mean(shared) == pytest.approx(psi * psi / n, rel=0.1)
     assert np.var(shared) == pytest.approx(psi * p * (1 - p), rel=0.2)
+
+
+def test_scoring_memory_is_that_of_a_few_rows():
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((20_000, 3)).round(6)
+    trees = isolation.ForestArrays(200, 8, 256)
+    for tree in range(200):
+        for node in isolation.grow_tree(x[tree * 90 : tree * 90 + 256], tree, 42, 8):
+            trees.add(tree, *node)
+    tracemalloc.start()
+    scores = trees.score(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000
+    assert scores[777] == trees.score(x[777:778])[0]
+    assert trees.score(x[:0]).shape == (0,)

@@ -125,17 +125,32 @@ class ForestArrays:
         return score_rows(self.parts(), x)
 
 
+#: Rows that descend the trees together: so few that their places in all trees stay in the processor's cache.
+BLOCK_ROWS = 128
+
+
 def score_rows(parts: dict, x: np.ndarray) -> np.ndarray:
     """Anomaly score 2^(-mean path length / c(sample size)) of each row of ``x``.
 
+    Memory beyond the scores is that of one block of rows, however many there are.
+    """
+    if parts["sample_size"] <= 1:
+        return np.full(len(x), 0.5)
+    mean_path = np.empty(len(x))
+    for first in range(0, len(x), BLOCK_ROWS):
+        mean_path[first : first + BLOCK_ROWS] = _mean_path(parts, x[first : first + BLOCK_ROWS])
+    return np.power(2.0, -mean_path / average_path_length(parts["sample_size"]))
+
+
+def _mean_path(parts: dict, x: np.ndarray) -> np.ndarray:
+    """Mean path length of each row over all trees.
+
     All rows descend all trees together, one level per step, with flat
     indices into the (trees x nodes) arrays.
     """
     feature, threshold, path = parts["feature"], parts["threshold"], parts["path"]
     rows, dims = x.shape
     trees, width = feature.shape
-    if parts["sample_size"] <= 1:
-        return np.full(rows, 0.5)
     feature_flat = feature.ravel()
     threshold_flat = threshold.ravel()
     x_flat = np.ascontiguousarray(x, dtype=np.float64).ravel()
@@ -149,5 +164,4 @@ def score_rows(parts: dict, x: np.ndarray) -> np.ndarray:
         value = x_flat[row_base + np.maximum(feat, 0)]
         go_right = value > threshold_flat[at]
         node = np.where(inner, 2 * node + go_right, node)
-    mean_path = path.ravel()[base + node].sum(axis=1) / trees
-    return np.power(2.0, -mean_path / average_path_length(parts["sample_size"]))
+    return path.ravel()[base + node].sum(axis=1) / trees
