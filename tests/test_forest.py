@@ -183,3 +183,25 @@ def test_scoring_memory_is_that_of_a_few_rows():
     assert peak < 10_000_000
     assert scores[777] == trees.score(x[777:778])[0]
     assert trees.score(x[:0]).shape == (0,)
+
+
+def test_replayable_draws_rank_only_the_smallest_hashes(spark, monkeypatch):
+    n, psi, trees = 20_000, 16, 10
+    rows = spark.range(n).select(F.format_string("c%05d", "id").alias("nameOrig"), F.col("id").cast("double").alias("f0"))
+    ranked = spark.sparkContext.accumulator(0)
+
+    def counted(seed, tree, key, draw=forest.md5_draw):
+        @F.udf("double")
+        def count(u):
+            ranked.add(1)
+            return u
+
+        return count(draw(seed, tree, key))
+
+    monkeypatch.setattr(forest, "md5_draw", counted)
+    drawn = forest.draw_tree_samples(rows, n, trees, psi, method="md5").toPandas()
+    assert ranked.value < n * trees / 50
+    keys = [f"c{i:05d}" for i in range(n)]
+    for tree in (0, 9):
+        first = sorted(keys, key=lambda k: hashlib.md5(f"42:{tree}:{k}".encode()).hexdigest())[:psi]
+        assert sorted(drawn[drawn.tree_id == tree].nameOrig) == sorted(first)

@@ -75,6 +75,11 @@ def md5_draw(seed: int, tree: Column, key: Column) -> Column:
     return digits / F.lit(float(16**13))
 
 
+def md5_bound(share: float) -> str:
+    """The text that a share of all MD5 digests sorts before: those whose ``md5_draw`` is below ``share``."""
+    return f"{int(share * 16**13):013x}" if share < 1 else "g"
+
+
 def uniform(h: Column) -> Column:
     """A hash as a number in [0, 1) (53 bits)."""
     return F.shiftright(h, 11).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
@@ -84,12 +89,17 @@ def sample_size(n: int, max_samples: int = MAX_SAMPLES) -> int:
     return min(max_samples, n)
 
 
+def candidate_share(n: int, psi: int) -> float:
+    """The share of ``n`` rows that a tree considers: about ``CANDIDATE_FACTOR`` times as many as it takes."""
+    return min(1.0, (CANDIDATE_FACTOR * psi + 16) / n)
+
+
 def tree_count_odds(n: int, psi: int, num_trees: int) -> list[float]:
     """For k = 0, 1, ... the chance that at most k trees consider one of ``n`` rows.
 
     The number of trees is binomial. The list ends where the chance reaches 1 in a double.
     """
-    p = min(1.0, (CANDIDATE_FACTOR * psi + 16) / n)
+    p = candidate_share(n, psi)
     odds, total = [], 0.0
     for k in range(num_trees):
         total += math.comb(num_trees, k) * p**k * (1 - p) ** (num_trees - k)
@@ -112,8 +122,9 @@ def draw_tree_samples(
     """(tree_id, key, features...) for the psi rows drawn for every tree.
 
     With ``group``, the column of that name splits the rows, ``n`` gives each group's size,
-    and every group has trees of its own. ``method`` "md5" ranks all customers for every
-    tree by a hash that other engines can replay; it makes a row for each such pair.
+    and every group has trees of its own. With ``method`` "md5" a tree takes the psi of all
+    customers whose hash for that tree, which other engines can replay, is smallest. Every
+    such hash is worked out, but only the smallest few for each tree are ranked.
     """
     sizes = n if isinstance(n, dict) else {0: n}
     if not sizes or min(sizes.values()) == 0:
@@ -124,30 +135,34 @@ def draw_tree_samples(
 
     def choose(everyone: bool) -> DataFrame:
         drawn = {g: sample_size(m, max_samples) for g, m in sizes.items()}
-        odds = [(g, psi, [] if everyone else tree_count_odds(sizes[g], psi, num_trees)) for g, psi in drawn.items()]
-        cand = keys.join(F.broadcast(spark.createDataFrame(odds, f"{grouped} int, _psi int, _odds array<double>")), grouped)
+        odds = [
+            (g, psi, [] if everyone else tree_count_odds(sizes[g], psi, num_trees), md5_bound(1.0 if everyone else candidate_share(sizes[g], psi)))
+            for g, psi in drawn.items()
+        ]
+        cand = keys.join(F.broadcast(spark.createDataFrame(odds, f"{grouped} int, _psi int, _odds array<double>, _bound string")), grouped)
         every_tree = F.sequence(F.lit(0), F.lit(num_trees - 1))
         if method == "md5":
-            cand = cand.select(grouped, key, "_psi", F.explode(every_tree).alias("tree_id"))
+            prefixes = F.array(*(F.lit(f"{seed}:{t}:") for t in range(num_trees)))
+            cand = cand.select(grouped, key, "_psi", "_bound", F.posexplode(prefixes).alias("tree_id", "_prefix"))
+            cand = cand.where(F.md5(F.concat("_prefix", key)) < F.col("_bound"))
             cand = cand.withColumn("_u", md5_draw(seed, F.col("tree_id"), F.col(key)))
         else:
             h = F.xxhash64(F.lit(seed), key)
             none = F.coalesce(F.try_element_at("_odds", F.lit(1)), F.lit(0.0))
             cand = cand.withColumn("_h", h).withColumn("_part", uniform(F.col("_h"))).where(F.col("_part") >= none)
             count = F.when(F.size("_odds") > 0, F.size(F.filter("_odds", lambda o: o <= F.col("_part")))).otherwise(num_trees)
-            shuffled = F.array_sort(F.transform(every_tree, lambda t: F.struct(F.xxhash64("_h", t).alias("h"), t.alias("tree"))))
+            shuffled = F.sort_array(F.transform(every_tree, lambda t: F.struct(F.xxhash64("_h", t).alias("h"), t.alias("tree"))))
             cand = cand.select(grouped, key, "_psi", "_h", F.explode(F.slice(shuffled, F.lit(1), count)).alias("t"))
             cand = cand.select(grouped, key, "_psi", F.col("t.tree").alias("tree_id"), F.xxhash64("_h", "t.tree", F.lit(1)).alias("_u"))
         w = Window.partitionBy(grouped, "tree_id").orderBy("_u", key)
         ranked = cand.withColumn("_rank", F.row_number().over(w)).where((F.col("_rank") <= F.col("_psi")) & (F.col("_rank") <= max_samples))
         return ranked.select(grouped, F.col("tree_id").cast("int").alias("tree_id"), key).persist(StorageLevel.MEMORY_AND_DISK)
 
-    chosen = choose(method == "md5")
-    if method != "md5":
-        wanted = num_trees * sum(sample_size(m, max_samples) for m in sizes.values())
-        if chosen.count() != wanted:  # no tree holds more than its psi, so one has fewer
-            chosen.unpersist()
-            chosen = choose(True)
+    chosen = choose(False)
+    wanted = num_trees * sum(sample_size(m, max_samples) for m in sizes.values())
+    if chosen.count() != wanted:  # no tree holds more than its psi, so one has fewer
+        chosen.unpersist()
+        chosen = choose(True)
     # The chosen keys are bounded by trees x psi for each group, so they are broadcast to
     # pick the sampled rows' features in one narrow pass.
     if group:
