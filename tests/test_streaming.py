@@ -190,3 +190,18 @@ def test_backfill_equals_one_by_one_and_later_deliveries_merge(spark, tx):
         got = sorted(tuple(r) for r in spark.read.parquet(f"{b}/{table}").collect())
         exp = sorted(tuple(r) for r in spark.read.parquet(f"{a}/{table}").collect())
         assert got == exp
+
+
+def test_known_ids_are_kept_on_disk_whatever_the_session_uses(spark, tx):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before, heap = spark.conf.get(name), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    work = tempfile.mkdtemp()
+    land(tx, f"{work}/landing", bounds(tx, 1))
+    spark.conf.set(name, heap)
+    try:
+        live.run_ingest(live.feed_stream(spark, f"{work}/landing/delivery_*/*.parquet"), f"{work}/table", f"{work}/ckpt")
+        assert spark.conf.get(name) == heap
+    finally:
+        spark.conf.set(name, before)
+    with open(f"{work}/ckpt/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.plans.model import RiskModel
 from txrisk.schema import FEATURES, KEY, TX_COLUMNS, TX_SCHEMA
@@ -37,17 +38,30 @@ def feed_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1
     )
 
 
+#: Ids are kept on disk with a bounded cache, not in the executors' heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process what is available, then stop. The session's own state store settings are left as they were."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        query = writer.trigger(availableNow=True).start()  # a query keeps the settings it starts with
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    query.awaitTermination()
+
+
 def run_ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Store every new transaction id once; process what is available, then stop."""
-    query = (
-        stream.dropDuplicates(["tx_id"])
-        .writeStream.format("parquet")
-        .option("path", table)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    once = stream.dropDuplicates(["tx_id"])
+    _run(stream.sparkSession, once.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -124,14 +138,7 @@ def run_live_profiles(
             _write(scored, f"{root}/scores/batch_id={batch_id}")
         batch.unpersist()
 
-    query = (
-        stream.dropDuplicates(["tx_id"])
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(spark, stream.dropDuplicates(["tx_id"]).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
 def live_profiles(spark: SparkSession, root: str) -> DataFrame:
