@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.operators import cashouts, layering, stolen_money
 from txrisk.schema import TX_SCHEMA
@@ -153,3 +154,16 @@ def test_stored_transactions(spark, mid_dir):
     assert {repr(tuple(r)) for r in layering.layering_chains(tx).collect()} == replayed_chains(rows)
     assert set(map(tuple, cashouts.cashout_sources(tx).collect())) == replayed_sources(rows)
     assert set(map(tuple, stolen_money.stolen_money_trail(tx).collect())) == replayed_trail(rows)
+
+
+def test_cashout_sources_read_the_transactions_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(amount):
+        seen.add(1)
+        return amount
+
+    rows = frame(spark, CASES[0]).withColumn("amount", counted("amount"))
+    cashouts.cashout_sources(rows).collect()
+    assert seen.value <= len(CASES[0])

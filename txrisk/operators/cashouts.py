@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.running import with_earlier
 from txrisk.schema import CASH_OUT, KEY, TRANSFER
+from txrisk.session import stored
 from txrisk.sources.feed import dedupe_transactions
 
 CASH_IN = "CASH_IN"
@@ -34,9 +35,12 @@ def cashout_sources(tx: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     which cash-outs ever exceeded entries. So running sums and a running maximum give the
     places of every entry and cash-out, and a pair is matched where their places overlap.
     Accounts with very many transactions are spread over their hours, then over places.
+
+    Each step reads its rows more than once, so what a step starts from is stored first.
     """
-    flows = money_flows(tx)
+    flows = stored(money_flows(tx), "money-flows")
     flows = with_earlier(flows, "account", "step", ["tx_id"], sums={"in_before": F.col("entered"), "out_before": F.col("left")})
+    flows = stored(flows, "running-flows")
     excess = F.col("out_before") + F.col("left") - F.col("in_before") - F.col("entered")
     flows = with_earlier(flows, "account", "step", ["tx_id"], greatest={"most_excess": excess})
     missing = F.greatest(F.col("most_excess"), F.lit(0))
@@ -44,6 +48,7 @@ def cashout_sources(tx: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     start = F.when(leaves, F.col("out_before") - missing).otherwise(F.col("in_before"))
     end = F.when(leaves, F.col("out_before") + F.col("left") - F.greatest(missing, excess)).otherwise(F.col("in_before") + F.col("entered"))
     places = flows.select("account", "step", "tx_id", leaves.alias("leaves"), start.alias("start"), end.alias("end")).where(F.col("end") > F.col("start"))
+    places = stored(places, "money-places")
     busy = places.groupBy("account").agg(F.count("*").alias("n"), F.max("end").alias("total")).where(F.col("n") > part_rows)
     width = busy.select("account", (F.col("total") / F.ceil(F.col("n") / part_rows)).alias("width"))
     places = places.join(width, "account", "left").withColumn("part", F.coalesce(F.floor(F.col("start") / F.col("width")), F.lit(0))).drop("width")

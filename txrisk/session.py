@@ -77,6 +77,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to a new folder and read from there by every step that uses them."""
+    path = job_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """The folder under the shared folder that holds a job's output; each run replaces it."""
     return f"{shared_dir(spark).rstrip('/')}/{name}"
