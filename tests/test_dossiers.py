@@ -53,3 +53,14 @@ def test_dashboard_groups_in_every_way(spark, small_dir):
     for r in found:
         n, senders, amount, fraud = want[tuple(r)[:4]]
         assert tuple(r)[4:] == (n, len(senders), pytest.approx(amount), fraud)
+
+
+def test_a_busy_alert_isnt_gathered_in_one_task(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.alert_case_files(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)

@@ -18,10 +18,11 @@ def case_files(tx: DataFrame, results: DataFrame) -> DataFrame:
 
     Evidence never adds or removes an alert; where there is none the row says so with 0
     or NULL. Patterns of senders are searched among the alerts' own transactions only, as
-    each depends on one sender alone.
+    each depends on one sender alone. The alerts' names are sent to every task for that, so that
+    a sender with very many transactions isn't gathered in one.
     """
     alerts = results.where(F.col("is_anomaly") == 1).select(KEY, "risk_score", "risk_level", "cashout_ratio")
-    own = tx.join(alerts.select(KEY), KEY, "left_semi")
+    own = tx.join(F.broadcast(alerts.select(KEY)), KEY, "left_semi")
     chains = layering.layering_chains(tx).select(F.explode(F.array_distinct(F.array(KEY, "nameDest"))).alias(KEY), "hops")
     evidence = [
         patterns.smurfing_senders(own).select(KEY, F.col("max_total").alias("small_total")),

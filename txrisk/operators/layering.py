@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.running import with_earlier
 from txrisk.schema import CASH_OUT, KEY, TRANSFER
-from txrisk.session import job_dir
+from txrisk.session import job_dir, stored
 from txrisk.sources.feed import dedupe_transactions
 
 CHAIN_HOURS = 24
@@ -33,6 +33,7 @@ def layering_chains(tx: DataFrame, hours: int = CHAIN_HOURS) -> DataFrame:
         F.col("type").isin(TRANSFER, CASH_OUT) & F.col("step").isNotNull() & F.col(KEY).isNotNull() & ~F.col(KEY).eqNullSafe(F.col("nameDest"))
     )
     level = moves.select("tx_id", "step", "type", KEY, "nameDest", "amount", F.lit(1).alias("hops"), F.lit(None).cast("long").alias("previous_tx_id"), F.col("tx_id").alias("first_tx_id"))
+    level = stored(level, "moves")
     path, hops = job_dir(spark, "chains"), 1
     while True:
         sent = level.select(F.col(KEY).alias("account"), "step", "tx_id", F.struct("*").alias("sent"), F.lit(None).cast("long").alias("first_tx_id"))
