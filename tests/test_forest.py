@@ -185,6 +185,26 @@ def test_scoring_memory_is_that_of_a_few_rows():
     assert trees.score(x[:0]).shape == (0,)
 
 
+def test_scores_are_those_of_a_walk_node_by_node():
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((300, 3)).round(2)
+    grown = [(tree, *node) for tree in range(5) for node in isolation.grow_tree(x[tree * 50 : tree * 50 + 32], tree, 42, 5, 2)]
+    trees = isolation.ForestArrays(5, 5, 32)
+    for tree, *node in grown:
+        trees.add(tree, *node)
+    nodes = {(tree, node): rest for tree, node, *rest in grown}
+
+    def path(tree: int, row: np.ndarray) -> float:
+        at = 1
+        while (feature := nodes[tree, at][2]) is not None:
+            at = 2 * at + int(row[feature] > nodes[tree, at][3])
+        return nodes[tree, at][0] + isolation.average_path_length(nodes[tree, at][1])
+
+    want = [2 ** (-sum(path(tree, row) for tree in range(5)) / 5 / isolation.average_path_length(32)) for row in x]
+    assert trees.score(x) == pytest.approx(want, abs=1e-14)
+    assert trees.parts()["levels"][3].dtype == np.int32  # a node is one small number, so that all trees stay in the cache
+
+
 def test_replayable_draws_rank_only_the_smallest_hashes(spark, monkeypatch):
     n, psi, trees = 20_000, 16, 10
     rows = spark.range(n).select(F.format_string("c%05d", "id").alias("nameOrig"), F.col("id").cast("double").alias("f0"))

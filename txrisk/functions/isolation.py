@@ -112,12 +112,31 @@ class ForestArrays:
             self.threshold[tree, node] = threshold
 
     def parts(self) -> dict:
-        """Plain arrays and numbers, for shipping to tasks."""
+        """Plain arrays and numbers, for shipping to tasks.
+
+        Each feature's thresholds are numbered in order, so that a node is one integer: the
+        number of its threshold, then its feature in the lowest ``bits``. Nodes are kept by
+        level, tree after tree. A leaf above the last level sends every row to the left
+        and hands its path length down.
+        """
+        trees, dims = len(self.feature), max(int(self.feature.max()) + 1, 1)
+        bits = max((dims - 1).bit_length(), 1)
+        thresholds = [np.unique(self.threshold[self.feature == f]) for f in range(dims)]
+        nodes = np.full(self.feature.shape, np.iinfo(np.int32).max >> bits << bits, dtype=np.int32)
+        for f, ordered in enumerate(thresholds):
+            here = self.feature == f
+            nodes[here] = np.searchsorted(ordered, self.threshold[here]) << bits | f
+        path = self.path.copy()
+        for level in range(self.max_depth):
+            first, end = 2**level, 2 ** (level + 1)
+            leaf = self.feature[:, first:end] < 0
+            path[:, 2 * first : 2 * end : 2][leaf] = path[:, first:end][leaf]
         return {
-            "feature": self.feature,
-            "threshold": self.threshold,
-            "path": self.path,
-            "max_depth": self.max_depth,
+            "trees": trees,
+            "bits": bits,
+            "thresholds": thresholds,
+            "levels": [nodes[:, 2**level : 2 ** (level + 1)].ravel() for level in range(self.max_depth)],
+            "path": path[:, 2**self.max_depth :].ravel(),
             "sample_size": self.sample_size,
         }
 
@@ -132,36 +151,39 @@ BLOCK_ROWS = 128
 def score_rows(parts: dict, x: np.ndarray) -> np.ndarray:
     """Anomaly score 2^(-mean path length / c(sample size)) of each row of ``x``.
 
-    Memory beyond the scores is that of one block of rows, however many there are.
+    A value goes right where more thresholds of its feature lie below it than below the
+    node's own. Memory beyond the scores is one integer for each value and that of one
+    block of rows.
     """
     if parts["sample_size"] <= 1:
         return np.full(len(x), 0.5)
+    below = np.empty((len(x), len(parts["thresholds"])), dtype=np.int32)
+    for f, ordered in enumerate(parts["thresholds"]):
+        number = np.where(np.isnan(x[:, f]), 0, np.searchsorted(ordered, x[:, f]))
+        below[:, f] = number << parts["bits"] | f
     mean_path = np.empty(len(x))
     for first in range(0, len(x), BLOCK_ROWS):
-        mean_path[first : first + BLOCK_ROWS] = _mean_path(parts, x[first : first + BLOCK_ROWS])
+        mean_path[first : first + BLOCK_ROWS] = _mean_path(parts, below[first : first + BLOCK_ROWS])
     return np.power(2.0, -mean_path / average_path_length(parts["sample_size"]))
 
 
-def _mean_path(parts: dict, x: np.ndarray) -> np.ndarray:
+def _mean_path(parts: dict, below: np.ndarray) -> np.ndarray:
     """Mean path length of each row over all trees.
 
-    All rows descend all trees together, one level per step, with flat
-    indices into the (trees x nodes) arrays.
+    All rows descend all trees together, one level per step. A node's children stand at
+    twice its place in the next level, and one further.
     """
-    feature, threshold, path = parts["feature"], parts["threshold"], parts["path"]
-    rows, dims = x.shape
-    trees, width = feature.shape
-    feature_flat = feature.ravel()
-    threshold_flat = threshold.ravel()
-    x_flat = np.ascontiguousarray(x, dtype=np.float64).ravel()
-    base = (np.arange(trees, dtype=np.int64) * width)[None, :]
-    row_base = (np.arange(rows, dtype=np.int64) * dims)[:, None]
-    node = np.ones((rows, trees), dtype=np.int64)
-    for _ in range(parts["max_depth"]):
-        at = base + node
-        feat = feature_flat[at]
-        inner = feat >= 0
-        value = x_flat[row_base + np.maximum(feat, 0)]
-        go_right = value > threshold_flat[at]
-        node = np.where(inner, 2 * node + go_right, node)
-    return path.ravel()[base + node].sum(axis=1) / trees
+    shape = (len(below), parts["trees"])
+    values, row = below.ravel(), np.arange(len(below))[:, None] * below.shape[1]
+    place = np.tile(np.arange(parts["trees"]), (len(below), 1))
+    node, value = np.empty(shape, np.int32), np.empty(shape, np.int32)
+    at, right = np.empty(shape, np.int64), np.empty(shape, bool)
+    for level in parts["levels"]:
+        level.take(place, out=node, mode="clip")
+        np.bitwise_and(node, (1 << parts["bits"]) - 1, out=at)
+        at += row
+        values.take(at, out=value, mode="clip")
+        np.greater(value, node, out=right)
+        place += place
+        place += right
+    return parts["path"].take(place).sum(axis=1) / parts["trees"]

@@ -13,7 +13,7 @@ Three steps, each a Spark job:
    rows. The result is the node table, at most trees x (2^(depth+1) - 1) rows:
    the model, and the only thing collected.
 3. **Score** (:func:`score_rows`). The node table is broadcast as dense arrays
-   and ``mapInPandas`` walks every Arrow batch down all trees at once. No
+   and ``mapInArrow`` walks every Arrow batch down all trees at once. No
    shuffle: scoring is a narrow step over the customer rows, which carry any
    other columns through untouched.
 
@@ -30,7 +30,9 @@ import math
 import sys
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -252,22 +254,25 @@ def score_rows(
     forest: FittedForest,
     features: list[str] = FEATURES,
     score_col: str = "score",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Append ``score_col`` to every row; the forest travels as a broadcast."""
+    """Append ``score_col`` to every row; the forest travels as a broadcast.
+
+    ``keep`` names the columns that stay, all unless given; they pass through untouched.
+    """
     _ship_kernels()
     spark = rows.sparkSession
     model = spark.sparkContext.broadcast(forest.arrays().parts())
-    feats = list(features)
-    out_schema = T.StructType(rows.schema.fields + [T.StructField(score_col, T.DoubleType())])
+    feats, kept = list(features), rows.columns if keep is None else keep
+    out_schema = T.StructType([rows.schema[c] for c in kept] + [T.StructField(score_col, T.DoubleType())])
 
     def walk(batches):
-        parts = model.value
-        for pdf in batches:
-            x = pdf[feats].to_numpy(dtype="float64")
-            pdf[score_col] = isolation.score_rows(parts, x) if len(pdf) else pd.Series(dtype="float64")
-            yield pdf
+        for batch in batches:
+            x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False).astype("float64") for f in feats])
+            scores = pa.array(isolation.score_rows(model.value, x))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], [*kept, score_col])
 
-    return rows.mapInPandas(walk, out_schema)
+    return rows.mapInArrow(walk, out_schema)
 
 
 def forest_summary(nodes: DataFrame) -> DataFrame:

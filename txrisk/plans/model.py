@@ -92,7 +92,7 @@ def model_inputs(profiles: DataFrame, scaler: scaling.Scaler) -> list:
 def score_profiles(profiles: DataFrame, scaler: scaling.Scaler, forest: forest_ops.FittedForest) -> DataFrame:
     """Score raw profile rows; the raw columns travel through unchanged."""
     rows = profiles.select(*[F.col(c) for c in profiles.columns], *model_inputs(profiles, scaler))
-    return forest_ops.score_rows(rows, forest, features=_TMP).drop(*_TMP)
+    return forest_ops.score_rows(rows, forest, features=_TMP, keep=profiles.columns)
 
 
 @dataclass
