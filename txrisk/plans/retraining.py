@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +46,14 @@ def scores_by(rows: DataFrame, forests: dict[int, forest_ops.FittedForest], mode
     kept = [c for c in rows.columns if c not in _INPUTS]
 
     def walk(batches):
-        for pdf in batches:
-            out = pdf[kept].assign(score=0.0)
-            for m in pdf[model].unique():
-                here = (pdf[model] == m).to_numpy()
-                out.loc[here, "score"] = isolation.score_rows(shared.value[m], pdf.loc[here, _INPUTS].to_numpy(dtype="float64"))
-            yield out
-
-    return rows.mapInPandas(walk, rows.select(*kept, F.lit(0.0).alias("score")).schema)
+        for batch in batches:
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in _INPUTS])
+            which, scores = batch.column(model).to_numpy(zero_copy_only=False), np.zeros(len(x))
+            for m in np.unique(which):
+                scores[which == m] = isolation.score_rows(shared.value[m], x[which == m])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores)], [*kept, "score"])
+
+    return rows.mapInArrow(walk, rows.select(*kept, F.lit(0.0).alias("score")).schema)
 
 
 def fit_models(
