@@ -172,6 +172,34 @@ def test_daily_drift_is_the_same_for_any_batches(spark, tx, model, batches):
         assert found[day].mean_score == pytest.approx(sum(r.score for r in scores) / len(scores), abs=1e-12)
 
 
+@pytest.mark.parametrize("busy_rows", [2, 1000])
+def test_running_profiles_continue_from_the_store(spark, tx, monkeypatch, busy_rows):
+    from txrisk.streaming import store as store_module
+
+    monkeypatch.setattr(store_module, "BUSY_ROWS", busy_rows)
+    once = feed.dedupe_transactions(tx).persist()
+    middle = bounds(once, 2)[0][1]
+    store = ProfileStore(spark, tempfile.mkdtemp())
+    store.apply(once.where(F.col("received_at") < F.lit(middle)), 0, deduplicated=True)
+    new = once.where(F.col("received_at") >= F.lit(middle))
+    known = store.known(new, 1)
+    running = store.running_profiles(new, known).persist()
+    assert running.count() == new.where(F.col(KEY).isNotNull()).count()
+    last = F.max_by(F.struct(*features.FEATURES), F.struct("received_at", "tx_id")).alias("last")
+    after = features.customer_profile(once).join(new.select(KEY).distinct(), KEY, "left_semi")
+    assert_profiles_equal(running.groupBy(KEY).agg(last).select(KEY, "last.*"), after)
+    assert_profiles_equal(store.evening_profiles(new, known).groupBy(KEY).agg(F.max_by(F.struct(*features.FEATURES), "day").alias("last")).select(KEY, "last.*"), after)
+
+
+def test_a_batch_with_alerts_is_scored_once(spark, tx, model, monkeypatch):
+    work, scored = tempfile.mkdtemp(), []
+    flag = type(model).flag
+    monkeypatch.setattr(type(model), "flag", lambda self, profiles: scored.append(1) or flag(self, profiles))
+    land(tx, f"{work}/landing", bounds(tx, 1))
+    live.run_live_profiles(live.feed_stream(spark, f"{work}/landing/delivery_*/*.parquet"), f"{work}/out", f"{work}/ckpt", model=model, alerts=True)
+    assert len(scored) == 1
+
+
 def test_backfill_equals_one_by_one_and_later_deliveries_merge(spark, tx):
     days = upsert.delivery_dates(tx)
     a = tempfile.mkdtemp()

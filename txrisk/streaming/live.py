@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.plans.model import RiskModel
-from txrisk.schema import FEATURES, KEY, TX_COLUMNS, TX_SCHEMA
-from txrisk.session import utc_date
-from txrisk.streaming.store import ProfileStore, latest_per_key
+from txrisk.schema import KEY, TX_COLUMNS, TX_SCHEMA
+from txrisk.streaming.store import ProfileStore, latest_per_key, profile_from_state
 
 
 def feed_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,6 +41,7 @@ def feed_stream(spark: SparkSession, landing_glob: str, files_per_batch: int = 1
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",  # counting looks each id up once more
 }
 
 
@@ -102,38 +102,25 @@ def run_live_profiles(
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
+        known = store.known(batch, batch_id)
+        last = None  # each customer's score after the batch
         if alerts and model is not None:
-            running = store.running_profiles(batch, batch_id)
-            flagged = model.flag(running).where(F.col("is_anomaly") == F.lit(1))
-            earlier = _read_batches(spark, f"{root}/alerts", _ALERT_SCHEMA).where(
-                F.col("batch_id") < F.lit(batch_id)
-            )
-            first = (
-                flagged.groupBy(KEY)
-                .agg(
-                    F.min_by(
-                        F.struct("received_at", "tx_id", "risk_score"),
-                        F.struct("received_at", "tx_id"),
-                    ).alias("_first")
-                )
-                .join(earlier.select(KEY), KEY, "left_anti")
-                .select(
-                    KEY,
-                    F.col("_first.received_at").alias("first_alert_at"),
-                    F.col("_first.tx_id").alias("tx_id"),
-                    F.col("_first.risk_score").alias("risk_score"),
-                )
-            )
-            _write(first, f"{root}/alerts/batch_id={batch_id}")
+            flagged = model.flag(store.running_profiles(batch, known))
+            ends = flagged.groupBy(KEY).agg(
+                F.min(F.when(F.col("is_anomaly") == F.lit(1), F.struct("received_at", "tx_id", "risk_score"))).alias("_first"),
+                F.max(F.struct("received_at", "tx_id", "score", "risk_score", "is_anomaly")).alias("_last"),
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            earlier = _read_batches(spark, f"{root}/alerts", _ALERT_SCHEMA).where(F.col("batch_id") < F.lit(batch_id))
+            first = ends.where("_first IS NOT NULL").join(earlier.select(KEY), KEY, "left_anti")
+            _write(first.select(KEY, F.col("_first.received_at").alias("first_alert_at"), "_first.tx_id", "_first.risk_score"), f"{root}/alerts/batch_id={batch_id}")
+            last = ends.select(KEY, "_last.score", "_last.risk_score", "_last.is_anomaly")
+            _write(last, f"{root}/scores/batch_id={batch_id}")
+            ends.unpersist()
         if daily and model is not None:
-            running = store.running_profiles(batch, batch_id).withColumn("day", utc_date(F.col("received_at")))
-            evening = F.max_by(F.struct(*FEATURES), F.struct("received_at", "tx_id")).alias("profile")
-            evenings = running.groupBy(KEY, "day").agg(evening).select(KEY, "day", "profile.*")
-            _write(model.flag(evenings).select(KEY, "day", "score", "is_anomaly"), f"{root}/daily/batch_id={batch_id}")
-        changed = store.apply(batch, batch_id, deduplicated=True)
-        if model is not None:
-            from txrisk.streaming.store import profile_from_state
-
+            evenings = model.flag(store.evening_profiles(batch, known))
+            _write(evenings.select(KEY, "day", "score", "is_anomaly"), f"{root}/daily/batch_id={batch_id}")
+        changed = store.apply(batch, batch_id, deduplicated=True, known=known)
+        if model is not None and last is None:
             scored = model.flag(profile_from_state(changed)).select(KEY, "score", "risk_score", "is_anomaly")
             _write(scored, f"{root}/scores/batch_id={batch_id}")
         batch.unpersist()

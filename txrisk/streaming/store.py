@@ -23,12 +23,14 @@ which is spread by (sender, receiver), not by sender.
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.schema import CASH_OUT, FEATURES, KEY, TRANSFER, TX_COLUMNS
+from txrisk.session import utc_date
 
 STATE_COLUMNS = [
     "n_tx",
@@ -47,7 +49,9 @@ STATE_COLUMNS = [
     "n_dest",
 ]
 
-# Width of the arrival-time slices that bound one task's share of a customer's rows.
+# A customer with more transactions than this in one batch is busy: its rows are cut into slices.
+BUSY_ROWS = 100_000
+# Width of the arrival-time slices that bound one task's share of a busy customer's rows.
 CHUNK_SECONDS = 60
 # A snapshot of every customer's latest state is written once this many state
 # partitions have accumulated since the last one.
@@ -75,6 +79,29 @@ def partial_state_aggregates() -> list[Column]:
     ]
 
 
+def single_state() -> list[Column]:
+    """State of one transaction (without ``n_dest``): what ``partial_state_aggregates`` gives for it alone."""
+    amount, balance = F.col("amount"), F.col("oldbalanceOrg")
+    delta = balance - F.col("newbalanceOrig")
+
+    def one(condition: Column) -> Column:
+        return F.when(condition, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+
+    return [
+        F.lit(1).cast("bigint").alias("n_tx"),
+        one(amount.isNotNull()).alias("n_amt"),
+        *(amount.alias(c) for c in ("sum_amt", "mean_amt")),
+        F.when(amount.isNotNull(), F.lit(0.0)).alias("m2_amt"),
+        *(amount.alias(c) for c in ("max_amt", "min_amt")),
+        one(balance.isNotNull()).alias("n_bal"),
+        balance.alias("sum_bal"),
+        one(delta.isNotNull()).alias("n_delta"),
+        delta.alias("sum_delta"),
+        one(F.col("type") == F.lit(CASH_OUT)).alias("n_cashout"),
+        one(F.col("type") == F.lit(TRANSFER)).alias("n_transfer"),
+    ]
+
+
 @lru_cache(maxsize=None)
 def merge_state(a: str, b: str) -> list[Column]:
     """Merge two aggregate states column by column; either side may be missing.
@@ -151,6 +178,27 @@ def profile_from_state(state: DataFrame, keep: list[str] | None = None) -> DataF
     return state.select(KEY, *[cols[f].alias(f) for f in FEATURES], *(keep or []))
 
 
+def merged_in_order(steps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Each row's state merged with those before it in its group; NULL counts are 0, other columns stay.
+
+    Amounts are summed as deviations from the group's first mean, so the running spread
+    never comes from a difference of large sums.
+    """
+    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n, shift = F.coalesce("n_amt", F.lit(0)), F.col("mean_amt") - F.col("_k")
+    parts = steps.withColumn("_k", F.first("mean_amt", ignorenulls=True).over(w)).withColumns({"_s1": n * shift, "_s2": F.col("m2_amt") + n * shift * shift})
+    sums = ["n_tx", "n_amt", "sum_amt", "n_bal", "sum_bal", "n_delta", "sum_delta", "n_cashout", "n_transfer", "n_dest", "_s1", "_s2"]
+    counts = [c for c in sums if c.startswith("n_")]
+    totals = {c: F.coalesce(F.sum(c).over(w), F.lit(0)) if c in counts else F.sum(c).over(w) for c in sums}
+    merged = parts.withColumns({**totals, "max_amt": F.max("max_amt").over(w), "min_amt": F.min("min_amt").over(w)})
+    n, s1 = F.col("n_amt"), F.col("_s1")
+    spread = {
+        "mean_amt": F.when(n > 0, F.col("_k") + s1 / n),
+        "m2_amt": F.when(n > 0, F.greatest(F.col("_s2") - s1 * s1 / n, F.lit(0.0))),
+    }
+    return merged.withColumns(spread).select(*steps.columns)
+
+
 def latest_per_key(log: DataFrame, key: str = KEY, version: str = "batch_id") -> DataFrame:
     """The row with the greatest ``version`` for each key (an ordinary aggregate)."""
     cols = [c for c in log.columns if c not in (key,)]
@@ -161,6 +209,13 @@ def latest_per_key(log: DataFrame, key: str = KEY, version: str = "batch_id") ->
     )
 
 
+class Known(NamedTuple):
+    """What a profile store knows about a batch before it is merged."""
+
+    pairs: DataFrame  # (sender, receiver) pairs first used in the batch, with received_at and tx_id of that use
+    prior: DataFrame  # the state of the batch's customers before it
+
+
 class ProfileStore:
     """Customer profile state kept in tables under ``root``."""
 
@@ -226,37 +281,47 @@ class ProfileStore:
         return latest_per_key(before).drop("batch_id")
 
     def new_pairs(self, new_tx: DataFrame, batch: int) -> DataFrame:
-        """(sender, receiver) pairs of ``new_tx`` not seen in an earlier batch."""
-        pairs = new_tx.where(F.col(KEY).isNotNull() & F.col("nameDest").isNotNull()).select(KEY, "nameDest").distinct()
+        """(sender, receiver) pairs of ``new_tx`` not seen in an earlier batch, each with the time and id of its first use."""
+        pairs = (
+            new_tx.where(F.col(KEY).isNotNull() & F.col("nameDest").isNotNull())
+            .groupBy(KEY, "nameDest")
+            .agg(F.min(F.struct("received_at", "tx_id")).alias("first"))
+            .select(KEY, "nameDest", "first.*")
+        )
         # Only earlier pairs of this batch's senders matter: for a small batch the
         # sender list is broadcast and the stored pairs are filtered as they are read.
-        senders = pairs.select(KEY).distinct()
+        senders = new_tx.select(KEY).distinct()
         seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest").join(senders, KEY, "left_semi")
         return pairs.join(seen, [KEY, "nameDest"], "left_anti")
 
-    def apply(self, batch_df: DataFrame, batch: int, deduplicated: bool = False) -> DataFrame:
+    def known(self, new_tx: DataFrame, batch: int) -> Known:
+        """What the store says about the new transactions of ``batch``, kept until it is merged."""
+        pairs = self.new_pairs(new_tx, batch).persist(StorageLevel.MEMORY_AND_DISK)
+        customers = new_tx.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+        return Known(pairs, self.prior_state(batch, customers).persist(StorageLevel.MEMORY_AND_DISK))
+
+    def apply(self, batch_df: DataFrame, batch: int, deduplicated: bool = False, known: Known | None = None) -> DataFrame:
         """Merge one batch of transactions; return the state rows it changed.
 
         ``deduplicated`` says the batch holds only transactions never seen
         before (a streaming de-duplication upstream keeps that state); then
         the transactions need not be stored. Otherwise repeats within the
         batch and ids stored by earlier batches are dropped here, and the
-        batch's new transactions are stored for later batches to check.
+        batch's new transactions are stored for later batches to check. ``known`` is
+        what :meth:`known` gave for a de-duplicated batch; it is let go here.
         """
         new_tx = batch_df.select(*TX_COLUMNS)
         if not deduplicated:
             stored = self._before("transactions", _TX_SCHEMA, batch).select("tx_id")
             new_tx = new_tx.dropDuplicates(["tx_id"]).join(stored, "tx_id", "left_anti")
-        new_tx = new_tx.persist(StorageLevel.MEMORY_AND_DISK)
         if not deduplicated:
             new_tx.write.mode("overwrite").parquet(self._path("transactions", batch))
-        pairs = self.new_pairs(new_tx, batch).persist(StorageLevel.MEMORY_AND_DISK)
-        pairs.write.mode("overwrite").parquet(self._path("pairs", batch))
-        senders = new_tx.where(F.col(KEY).isNotNull())
-        partial = senders.groupBy(KEY).agg(*partial_state_aggregates())
+            new_tx = self.spark.read.schema(_TX_SCHEMA.rsplit(",", 1)[0]).parquet(self._path("transactions", batch))
+        pairs, prior = known or self.known(new_tx, batch)
+        pairs.select(KEY, "nameDest").write.mode("overwrite").parquet(self._path("pairs", batch))
+        partial = new_tx.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*partial_state_aggregates())
         dest = pairs.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_dest"))
         partial = partial.join(dest, KEY, "left")
-        prior = self.prior_state(batch, partial.select(KEY))
         merged = (
             partial.alias("b")
             .join(prior.alias("a"), KEY, "left")
@@ -264,8 +329,8 @@ class ProfileStore:
         )
         merged.write.mode("overwrite").parquet(self._path("state", batch))
         self._maybe_snapshot(batch)
-        new_tx.unpersist()
         pairs.unpersist()
+        prior.unpersist()
         return self.spark.read.schema(_STATE_SCHEMA.rsplit(",", 1)[0]).parquet(self._path("state", batch))
 
     def backfill(self, tx: DataFrame, batch: Column) -> None:
@@ -311,43 +376,7 @@ class ProfileStore:
         steps = prior.select(KEY, "batch_id", *STATE_COLUMNS).unionByName(
             partial.select(KEY, "batch_id", *[F.col(c) if c in partial.columns else F.lit(None) for c in STATE_COLUMNS])
         )
-        anchor = steps.groupBy(KEY).agg(
-            (F.sum(F.col("mean_amt") * F.col("n_amt")) / F.sum("n_amt")).alias("_k")
-        )
-        shift = F.col("mean_amt") - F.coalesce(F.col("_k"), F.lit(0.0))
-        steps = steps.join(anchor, KEY).select(
-            KEY,
-            "batch_id",
-            "_k",
-            *[c for c in STATE_COLUMNS if c not in ("mean_amt", "m2_amt")],
-            (F.col("n_amt") * shift).alias("s1"),
-            (F.col("m2_amt") + F.col("n_amt") * shift * shift).alias("s2"),
-        )
-        w = Window.partitionBy(KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-        def total(c: str) -> Column:
-            return F.sum(F.coalesce(F.col(c), F.lit(0))).over(w)
-
-        n_amt = total("n_amt")
-        s1 = total("s1")
-        running = steps.select(
-            KEY,
-            "batch_id",
-            total("n_tx").alias("n_tx"),
-            n_amt.alias("n_amt"),
-            F.sum("sum_amt").over(w).alias("sum_amt"),
-            F.when(n_amt > 0, F.col("_k") + s1 / n_amt).alias("mean_amt"),
-            F.when(n_amt > 0, F.greatest(total("s2") - s1 * s1 / n_amt, F.lit(0.0))).alias("m2_amt"),
-            F.max("max_amt").over(w).alias("max_amt"),
-            F.min("min_amt").over(w).alias("min_amt"),
-            total("n_bal").alias("n_bal"),
-            F.sum("sum_bal").over(w).alias("sum_bal"),
-            total("n_delta").alias("n_delta"),
-            F.sum("sum_delta").over(w).alias("sum_delta"),
-            total("n_cashout").alias("n_cashout"),
-            total("n_transfer").alias("n_transfer"),
-            total("n_dest").alias("n_dest"),
-        ).where(F.col("batch_id") >= F.lit(start))
+        running = merged_in_order(steps, [KEY], ["batch_id"]).where(F.col("batch_id") >= F.lit(start))
         running.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             self._path("state")
         )
@@ -356,131 +385,45 @@ class ProfileStore:
             f"{self._path('snapshots')}/upto={last}"
         )
 
-    def running_profiles(self, new_tx: DataFrame, batch: int) -> DataFrame:
+    def running_profiles(self, new_tx: DataFrame, known: Known) -> DataFrame:
         """The profile after each new transaction, in (received_at, tx_id) order.
 
-        Continues from each customer's state before ``batch`` (only earlier
-        batches are read). No step gathers one customer's rows in one task: a
-        customer's rows are cut into ``CHUNK_SECONDS`` slices of arrival time;
-        slice totals are grouped aggregates, a running sum over a customer's
-        slices gives what came before each slice, and a window over one slice
-        gives the running values inside it. Amounts are summed as deviations
-        from a per-customer anchor (the earlier mean, else this batch's
-        mean), so the running spread never comes from a difference of large
-        sums.
+        A window runs over each customer's state before the batch, its transactions and
+        its first payments to new receivers, each of them a state of its own. A busy
+        customer's rows are cut into ``CHUNK_SECONDS`` slices of arrival time, each of
+        which begins with the state after the slices before it, so no task gathers them all.
         """
-        rows = new_tx.where(F.col(KEY).isNotNull()).select(*TX_COLUMNS)
-        customers = rows.select(KEY).distinct()
-        prior = self.prior_state(batch, customers)
-
-        first_of_pair = (
-            rows.where(F.col("nameDest").isNotNull())
-            .groupBy(KEY, "nameDest")
-            .agg(F.min(F.struct("received_at", "tx_id")).alias("_first"))
-        )
-        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest")
-        new_dest = first_of_pair.join(seen, [KEY, "nameDest"], "left_anti").select(
-            F.col("_first.tx_id").alias("tx_id"), F.lit(1).alias("_new_dest")
-        )
-        ref = (
-            rows.groupBy(KEY)
-            .agg(F.avg("amount").alias("_batch_mean"))
-            .join(prior.select(KEY, "mean_amt"), KEY, "left")
-            .select(KEY, F.coalesce("mean_amt", "_batch_mean", F.lit(0.0)).alias("_k"))
-        )
-        amount = F.col("amount")
-        dev = amount - F.col("_k")
-        delta = F.col("oldbalanceOrg") - F.col("newbalanceOrig")
-        chunk = F.floor(F.unix_micros("received_at") / F.lit(CHUNK_SECONDS * 1_000_000))
-        rows = (
-            rows.join(new_dest, "tx_id", "left")
-            .join(ref, KEY)
-            .select(
-                KEY,
-                "tx_id",
-                "received_at",
-                "_k",
-                chunk.alias("_chunk"),
-                amount.alias("_amt"),
-                dev.alias("_dev"),
-                (dev * dev).alias("_dev2"),
-                F.col("oldbalanceOrg").alias("_bal"),
-                delta.alias("_delta"),
-                (F.col("type") == F.lit(CASH_OUT)).cast("int").alias("_cashout"),
-                (F.col("type") == F.lit(TRANSFER)).cast("int").alias("_transfer"),
-                F.coalesce(F.col("_new_dest"), F.lit(0)).alias("_dest"),
-            )
-            # The joins leave a sender's rows together; spread them by slice for the sums below.
-            .repartition(KEY, "_chunk")
-        )
-
-        def totals(over=None, prefix: str = ""):
-            def w(c):
-                return c.over(over) if over is not None else c
-
-            return [
-                w(F.count(F.lit(1))).alias(f"{prefix}n_tx"),
-                w(F.count("_amt")).alias(f"{prefix}n_amt"),
-                w(F.sum("_dev")).alias(f"{prefix}s1"),
-                w(F.sum("_dev2")).alias(f"{prefix}s2"),
-                w(F.max("_amt")).alias(f"{prefix}max_amt"),
-                w(F.min("_amt")).alias(f"{prefix}min_amt"),
-                w(F.count("_bal")).alias(f"{prefix}n_bal"),
-                w(F.sum("_bal")).alias(f"{prefix}sum_bal"),
-                w(F.count("_delta")).alias(f"{prefix}n_delta"),
-                w(F.sum("_delta")).alias(f"{prefix}sum_delta"),
-                w(F.sum("_cashout")).alias(f"{prefix}n_cashout"),
-                w(F.sum("_transfer")).alias(f"{prefix}n_transfer"),
-                w(F.sum("_dest")).alias(f"{prefix}n_dest"),
-            ]
-
-        slices = rows.groupBy(KEY, "_chunk").agg(*[c for c in totals()])
-        before = Window.partitionBy(KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        names = ["n_tx", "n_amt", "s1", "s2", "max_amt", "min_amt", "n_bal", "sum_bal", "n_delta", "sum_delta",
-                 "n_cashout", "n_transfer", "n_dest"]
-        earlier = slices.select(
-            KEY,
-            "_chunk",
-            *[
-                (F.max(n) if n == "max_amt" else F.min(n) if n == "min_amt" else F.sum(n)).over(before).alias(f"p_{n}")
-                for n in names
-            ],
-        )
-        inside = Window.partitionBy(KEY, "_chunk").orderBy("received_at", "tx_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        running = rows.select(KEY, "_chunk", "tx_id", "received_at", "_k", *totals(inside, "r_"))
-        joined = running.join(earlier, [KEY, "_chunk"]).join(prior.alias("a"), KEY, "left")
-
-        def z(c):
-            return F.coalesce(F.col(c), F.lit(0))
-
-        n_prior = z("a.n_amt")
-        shift = F.coalesce(F.col("a.mean_amt"), F.col("_k")) - F.col("_k")
-        n_amt = n_prior + z("p_n_amt") + z("r_n_amt")
-        s1 = n_prior * shift + z("p_s1") + z("r_s1")
-        s2 = z("a.m2_amt") + n_prior * shift * shift + z("p_s2") + z("r_s2")
-        mean = F.when(n_amt > 0, F.col("_k") + s1 / n_amt)
-        state = joined.select(
-            KEY,
-            "tx_id",
-            "received_at",
-            (z("a.n_tx") + z("p_n_tx") + z("r_n_tx")).alias("n_tx"),
-            n_amt.alias("n_amt"),
-            F.when(n_amt > 0, mean * n_amt).alias("sum_amt"),
-            mean.alias("mean_amt"),
-            F.when(n_amt > 0, F.greatest(s2 - s1 * s1 / n_amt, F.lit(0.0))).alias("m2_amt"),
-            F.greatest("a.max_amt", "p_max_amt", "r_max_amt").alias("max_amt"),
-            F.least("a.min_amt", "p_min_amt", "r_min_amt").alias("min_amt"),
-            (z("a.n_bal") + z("p_n_bal") + z("r_n_bal")).alias("n_bal"),
-            (z("a.sum_bal") + z("p_sum_bal") + z("r_sum_bal")).alias("sum_bal"),
-            (z("a.n_delta") + z("p_n_delta") + z("r_n_delta")).alias("n_delta"),
-            (z("a.sum_delta") + z("p_sum_delta") + z("r_sum_delta")).alias("sum_delta"),
-            (z("a.n_cashout") + z("p_n_cashout") + z("r_n_cashout")).alias("n_cashout"),
-            (z("a.n_transfer") + z("p_n_transfer") + z("r_n_transfer")).alias("n_transfer"),
-            (z("a.n_dest") + z("p_n_dest") + z("r_n_dest")).alias("n_dest"),
-        )
-        return profile_from_state(state, keep=["tx_id", "received_at"])
+        rows = new_tx.where(F.col(KEY).isNotNull())
+        counts = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUSY_ROWS)
+        busy = [r[KEY] for r in counts.select(KEY).collect()]  # few: each has BUSY_ROWS of the batch's rows
+        slice_ = F.floor(F.unix_micros("received_at") / F.lit(CHUNK_SECONDS * 1_000_000)).cast("bigint")
+        cut = {"_slice": F.when(F.col(KEY).isin(busy), slice_) if busy else F.lit(None).cast("bigint")}
+        rows, pairs = rows.withColumns(cut), known.pairs.withColumns(cut)
+        begun = known.prior.withColumn("_slice", F.lit(None).cast("bigint"))
+        if busy:
+            dest = pairs.where("_slice IS NOT NULL").groupBy(KEY, "_slice").agg(F.count(F.lit(1)).alias("n_dest"))
+            slices = rows.where("_slice IS NOT NULL").groupBy(KEY, "_slice").agg(*partial_state_aggregates()).join(dest, [KEY, "_slice"], "left")
+            is_busy = F.col(KEY).isin(busy)
+            after = merged_in_order(begun.where(is_busy).unionByName(slices), [KEY], ["_slice"])
+            following = F.lead("_slice").over(Window.partitionBy(KEY).orderBy("_slice"))
+            begun = begun.where(~is_busy).unionByName(after.withColumn("_slice", following).where("_slice IS NOT NULL"))
+        steps = rows.select(KEY, "_slice", "received_at", "tx_id", F.lit(True).alias("_own"), *single_state())
+        # A new receiver counts from its first transaction on, so its row comes just before that.
+        found = pairs.select(KEY, "_slice", "received_at", "tx_id", F.lit(False).alias("_own"), F.lit(1).alias("n_dest"))
+        both = steps.unionByName(found, allowMissingColumns=True).unionByName(begun, allowMissingColumns=True)
+        running = merged_in_order(both, [KEY, "_slice"], ["received_at", "tx_id", "_own"]).where("_own")
+        return profile_from_state(running, keep=["tx_id", "received_at"])
+
+    def evening_profiles(self, new_tx: DataFrame, known: Known) -> DataFrame:
+        """Each customer's profile at the end of each ``day`` (UTC) on which the batch has a transaction of theirs.
+
+        A customer's transactions of one day are totalled first, so a window holds one row for each of their days.
+        """
+        day = {"day": utc_date(F.col("received_at"))}
+        totals = new_tx.where(F.col(KEY).isNotNull()).withColumns(day).groupBy(KEY, "day").agg(*partial_state_aggregates())
+        found = known.pairs.withColumns(day).groupBy(KEY, "day").agg(F.count(F.lit(1)).alias("n_dest"))
+        steps = totals.join(found, [KEY, "day"], "left").unionByName(known.prior, allowMissingColumns=True)
+        return profile_from_state(merged_in_order(steps, [KEY], ["day"]).where("day IS NOT NULL"), keep=["day"])
 
 
 _TX_SCHEMA = (
