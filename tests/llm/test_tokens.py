@@ -9,13 +9,14 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from txrisk.llm import piece_codec, token_counts, token_store
+from txrisk.llm import corpus, piece_codec, token_counts, token_store
 from txrisk.session import job_dir
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -109,3 +110,16 @@ def test_stored_ids_are_in_order_and_can_be_read_alone(spark, odd_docs, no_docs)
     assert token_store.token_index(token_store.read_token_ids(spark, empty)).count() == 0
     token_store.write_token_ids(odd_docs, BYTES, odd := job_dir(spark, "ids"))
     assert token_store.token_index(token_store.read_token_ids(spark, odd)).count() == odd_docs.count()
+
+
+def test_only_some_rows_of_a_batch_are_held_at_once(spark):
+    sizes = []
+
+    def columns(n: list) -> dict:
+        sizes.append(len(n))
+        return {"n": n}
+
+    part = pa.RecordBatch.from_arrays([pa.array(range(2_500))], ["n"])
+    out = list(corpus.batches(columns, "n long")(iter([part, part.slice(0, 0)])))
+    assert sizes == [1000, 1000, 500]
+    assert [n for batch in out for n in batch.column("n").to_pylist()] == [*range(2_500)]

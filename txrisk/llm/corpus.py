@@ -69,12 +69,19 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+#: Rows whose Python values are held at once; texts and ids of a whole Arrow batch can take 100 MB in each worker.
+ROWS_AT_ONCE = 1000
+
+
 def batches(columns: Callable[..., dict], schema: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for ``mapInArrow``: ``columns`` turns Python lists of the input columns into output columns."""
+    """A function for ``mapInArrow``: ``columns`` turns Python lists of the input columns into output columns.
+
+    It gets ``ROWS_AT_ONCE`` rows at a time, at most.
+    """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in (whole.slice(at, ROWS_AT_ONCE) for whole in parts for at in range(0, len(whole), ROWS_AT_ONCE)):
             out = columns(*(c.to_pylist() for c in part.columns))
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], names=arrow.names)
 
