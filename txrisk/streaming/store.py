@@ -178,15 +178,17 @@ def profile_from_state(state: DataFrame, keep: list[str] | None = None) -> DataF
     return state.select(KEY, *[cols[f].alias(f) for f in FEATURES], *(keep or []))
 
 
-def merged_in_order(steps: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+def merged_in_order(steps: DataFrame, by: list[str], order: list[str], whole: bool = False) -> DataFrame:
     """Each row's state merged with those before it in its group; NULL counts are 0, other columns stay.
 
-    Amounts are summed as deviations from the group's first mean, so the running spread
-    never comes from a difference of large sums.
+    Amounts are summed as deviations from the group's first mean, with ``whole`` from the mean
+    of all its amounts, so the running spread never comes from a difference of large sums.
     """
     w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n, shift = F.coalesce("n_amt", F.lit(0)), F.col("mean_amt") - F.col("_k")
-    parts = steps.withColumn("_k", F.first("mean_amt", ignorenulls=True).over(w)).withColumns({"_s1": n * shift, "_s2": F.col("m2_amt") + n * shift * shift})
+    group = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mean = F.try_divide(F.sum(F.col("mean_amt") * F.col("n_amt")).over(group), F.sum("n_amt").over(group))
+    parts = steps.withColumn("_k", mean if whole else F.first("mean_amt", ignorenulls=True).over(w)).withColumns({"_s1": n * shift, "_s2": F.col("m2_amt") + n * shift * shift})
     sums = ["n_tx", "n_amt", "sum_amt", "n_bal", "sum_bal", "n_delta", "sum_delta", "n_cashout", "n_transfer", "n_dest", "_s1", "_s2"]
     counts = [c for c in sums if c.startswith("n_")]
     totals = {c: F.coalesce(F.sum(c).over(w), F.lit(0)) if c in counts else F.sum(c).over(w) for c in sums}
@@ -376,7 +378,7 @@ class ProfileStore:
         steps = prior.select(KEY, "batch_id", *STATE_COLUMNS).unionByName(
             partial.select(KEY, "batch_id", *[F.col(c) if c in partial.columns else F.lit(None) for c in STATE_COLUMNS])
         )
-        running = merged_in_order(steps, [KEY], ["batch_id"]).where(F.col("batch_id") >= F.lit(start))
+        running = merged_in_order(steps, [KEY], ["batch_id"], whole=True).where(F.col("batch_id") >= F.lit(start))
         running.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             self._path("state")
         )
