@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import time
@@ -57,6 +58,31 @@ def test_byte_ids_and_counts_are_the_librarys(byte_tokens, texts):
     assert [np.frombuffer(b, "<i4").tolist() for b in encoder.encode(texts)] == ids
 
 
+def test_every_latin_character_is_cut_as_by_the_library(byte_tokens):
+    # Made-up texts that put each character beside letters, numbers, spaces and itself.
+    texts = [t for c in map(chr, range(0x250)) for t in (c + c, f"a{c}b {c} 1{c}2", f" {c}a{c} b", f"x,{c}!  {c}\n{c}", f"it's{c} '{c}")]
+    library = byte_tokens[2].encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(b, "<i4").tolist() for b in byte_tokens[1].encode(texts)] == [e.ids for e in library]
+
+
+def test_a_word_is_merged_once_whatever_stands_beside_it():
+    with open(BYTES, "rb") as f:
+        encoder = token_store.TextEncoder(f.read())
+    merged, merge = [], encoder.words.make
+    encoder.words.make = lambda word: merged.append(word) or merge(word)
+    encoder.encode([f"so thre{a} thre{b}\nthre" for a in ",.;:" for b in "!?)"])
+    assert sorted(merged) == sorted({*merged}) and merged.count(" thre") == 1
+
+
+def test_a_file_that_changes_texts_first_is_followed():
+    with open(BYTES) as f:
+        file = json.load(f) | {"normalizer": {"type": "Lowercase"}}
+    content = json.dumps(file).encode()
+    texts = ["Some Words, SOME more", "ÉTÉ\nÉté 12"]
+    want = [e.ids for e in Tokenizer.from_buffer(content).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b, "<i4").tolist() for b in token_store.TextEncoder(content).encode(texts)] == want
+
+
 def long_texts(size: int) -> list[str]:
     """Texts without a place to cut them: random letters, one letter, spaces, and spaces before a word."""
     letters = "".join(random.Random(size).choices("aeinrst", k=size))

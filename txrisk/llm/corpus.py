@@ -26,7 +26,7 @@ from txrisk.session import job_dir
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-TWO_SPACES = re.compile(r"\s\s|^\s|\s$")
+SPACE_BESIDE_SPACE = re.compile(r"\s(?:\s|\Z)")  # one branch that begins with a class of characters is searched for fast
 SAFE_SPACE = re.compile(r"(?<!\s) (?!\s)")
 
 
@@ -135,7 +135,7 @@ def space_chunks(text: str) -> list[str]:
     No token of a byte-level vocabulary spans such a place, since its words
     take at most one leading space. All chunks but the first had a space before.
     """
-    return SAFE_SPACE.split(text) if TWO_SPACES.search(text) else text.split(" ")
+    return SAFE_SPACE.split(text) if text[:1].isspace() or SPACE_BESIDE_SPACE.search(text) else text.split(" ")
 
 
 class ChunkMemo:

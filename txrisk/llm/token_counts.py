@@ -22,6 +22,9 @@ from txrisk.llm.corpus import ChunkMemo, batches, merged, table, whole_texts
 SCHEMA = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 #: How byte-level vocabularies cut a text before merging.
 CUTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Printable bytes stand for themselves in such vocabularies, the others for the characters from 256 on.
+SHOWN = {b: chr(b) for b in [*range(33, 127), *range(161, 173), *range(174, 256)]}
+SHOWN |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in SHOWN)}
 NONE = np.int64(1) << 62
 #: Words of more bytes merge by a heap: the steps over the array grow with the longest word.
 LONG_WORD = 256
@@ -33,10 +36,7 @@ class ByteVocabulary:
     def __init__(self, content: bytes, remember: int = 600_000) -> None:
         file = json.loads(content)
         ids, merges = file["model"]["vocab"], [m if isinstance(m, list) else m.split(" ") for m in file["model"]["merges"]]
-        # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
-        shown = {b: chr(b) for b in [*range(33, 127), *range(161, 173), *range(174, 256)]}
-        shown |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in shown)}
-        self.byte_ids = np.array([ids[shown[b]] for b in range(256)], np.int64)
+        self.byte_ids = np.array([ids[SHOWN[b]] for b in range(256)], np.int64)
         keys = np.array([ids[a] << 32 | ids[b] for a, b in merges], np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order.astype(np.int64)

@@ -8,7 +8,9 @@ rest. The files are sorted by doc_id, which makes those ranges narrow.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txrisk.llm.corpus import ChunkMemo, in_id_order, parts, table, whole_texts
+from txrisk.llm.corpus import ChunkMemo, Memo, in_id_order, parts, table, whole_texts
+from txrisk.llm.token_counts import CUTS, SHOWN
 from txrisk.session import job_dir
 
 LAYOUT = {
@@ -31,20 +34,40 @@ LAYOUT = {
 
 
 SCHEMA = "doc_id long, part int, n_tokens int, ids array<int>"
+#: How a tokenizer file says that ``CUTS`` cut its texts.
+USUAL_CUTS = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+#: Characters whose kind (letter, number, space or other) is the same in every Unicode version.
+LATIN = re.compile("[\0-\u024f]*")
 
 
 class TextEncoder:
-    """Ids of whole texts by the tokenizers library, for one tokenizer file's content (JSON, byte-level BPE)."""
+    """Ids of whole texts by the tokenizers library, for one tokenizer file's content (JSON, byte-level BPE).
+
+    Most of the library's time goes into cutting texts, not into merging. Where a file cuts
+    as usual, Latin text is cut here and the library's model merges each new word once.
+    """
 
     def __init__(self, content: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.library = Tokenizer.from_buffer(content)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.plain = ChunkMemo(self._ids, b"".join)
+        file = json.loads(content)
+        usual = not file.get("normalizer") and USUAL_CUTS.items() <= (file.get("pre_tokenizer") or {}).items()
+        self.plain = ChunkMemo(self._word_ids if usual else self._ids, b"".join)
+        self.model, self.words = self.library.model, Memo(self._merged, 300_000)
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(max(file["model"]["vocab"].values()) + 1)]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<i4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, word: str) -> bytes:
+        shown = word.encode().decode("latin-1").translate(SHOWN)
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(shown)])
+
+    def _word_ids(self, texts: list[str]) -> list[bytes]:
+        known = self.words.__getitem__
+        return [b"".join(map(known, CUTS.findall(t))) if LATIN.fullmatch(t) else self._ids([t])[0] for t in texts]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; texts with special strings aren't cut into chunks."""
         whole = [any(s in t for s in self.special) for t in texts]
