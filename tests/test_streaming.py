@@ -200,6 +200,27 @@ def test_a_batch_with_alerts_is_scored_once(spark, tx, model, monkeypatch):
     assert len(scored) == 1
 
 
+@pytest.mark.parametrize("small_batch", [0, 200_000])
+def test_a_batch_with_daily_scores_is_scored_once(spark, tx, model, monkeypatch, small_batch):
+    from txrisk.streaming import store
+
+    monkeypatch.setattr(store, "SMALL_BATCH", small_batch)
+    work, scored = tempfile.mkdtemp(), []
+    flag = type(model).flag
+    final = features.customer_profile(feed.dedupe_transactions(tx))
+    want = rows_by_key(model.flag(final).select(KEY, "score", "is_anomaly"))
+    monkeypatch.setattr(type(model), "flag", lambda self, profiles: scored.append(1) or flag(self, profiles))
+    land(tx, f"{work}/landing", bounds(tx, 2))
+    live.run_live_profiles(live.feed_stream(spark, f"{work}/landing/delivery_*/*.parquet"), f"{work}/out", f"{work}/ckpt", model=model, daily=True)
+    assert len(scored) == 2
+    got = rows_by_key(live.live_scores(spark, f"{work}/out"))
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k]["score"] == pytest.approx(want[k]["score"], abs=1e-12)
+        assert got[k]["is_anomaly"] == want[k]["is_anomaly"]
+    assert_profiles_equal(live.live_profiles(spark, f"{work}/out"), final)
+
+
 def test_backfill_equals_one_by_one_and_later_deliveries_merge(spark, tx):
     days = upsert.delivery_dates(tx)
     a = tempfile.mkdtemp()

@@ -77,8 +77,10 @@ def _read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         raise
 
 
+#: What a profile is made of; a stream carries no other columns past its de-duplication.
+PROFILE_COLUMNS = ["tx_id", "received_at", "type", "amount", KEY, "oldbalanceOrg", "newbalanceOrig", "nameDest"]
 _SCORE_SCHEMA = "nameOrig string, score double, risk_score double, is_anomaly int, batch_id int"
-_DAILY_SCHEMA = "nameOrig string, day date, score double, is_anomaly int, batch_id int"
+_DAILY_SCHEMA = "nameOrig string, day date, last boolean, score double, risk_score double, is_anomaly int, batch_id int"
 _ALERT_SCHEMA = "nameOrig string, first_alert_at timestamp, tx_id bigint, risk_score double, batch_id int"
 
 
@@ -102,8 +104,8 @@ def run_live_profiles(
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
-        known = store.known(batch, batch_id)
-        last = None  # each customer's score after the batch
+        known = store.known(batch, batch_id, ids=alerts)
+        last = evenings = None  # each customer's score after the batch, and state at the end of each day
         if alerts and model is not None:
             flagged = model.flag(store.running_profiles(batch, known))
             ends = flagged.groupBy(KEY).agg(
@@ -117,15 +119,21 @@ def run_live_profiles(
             _write(last, f"{root}/scores/batch_id={batch_id}")
             ends.unpersist()
         if daily and model is not None:
-            evenings = model.flag(store.evening_profiles(batch, known))
-            _write(evenings.select(KEY, "day", "score", "is_anomaly"), f"{root}/daily/batch_id={batch_id}")
-        changed = store.apply(batch, batch_id, deduplicated=True, known=known)
+            evenings = store.evening_states(batch, known).persist(StorageLevel.MEMORY_AND_DISK)
+            scored = model.flag(profile_from_state(evenings, keep=["day", "last"]))
+            _write(scored.select(KEY, "day", "last", "score", "risk_score", "is_anomaly"), f"{root}/daily/batch_id={batch_id}")
+            if last is None:  # the last evening's score is the one after the batch
+                last = _read_batches(spark, f"{root}/daily/batch_id={batch_id}", _DAILY_SCHEMA).where("last")
+                _write(last.select(KEY, "score", "risk_score", "is_anomaly"), f"{root}/scores/batch_id={batch_id}")
+        changed = store.apply(batch, batch_id, deduplicated=True, known=known, after=None if evenings is None else evenings.where("last"))
+        if evenings is not None:
+            evenings.unpersist()
         if model is not None and last is None:
             scored = model.flag(profile_from_state(changed)).select(KEY, "score", "risk_score", "is_anomaly")
             _write(scored, f"{root}/scores/batch_id={batch_id}")
         batch.unpersist()
 
-    _run(spark, stream.dropDuplicates(["tx_id"]).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    _run(spark, stream.select(*PROFILE_COLUMNS).dropDuplicates(["tx_id"]).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
 
 
 def live_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -146,9 +154,9 @@ def daily_drift(spark: SparkSession, root: str) -> DataFrame:
     result depends on neither batch sizes nor restarts: a batch replayed after a failure
     writes the same rows again.
     """
-    evenings = _read_batches(spark, f"{root}/daily", _DAILY_SCHEMA).groupBy(KEY, "day").agg(F.max_by(F.struct("score", "is_anomaly"), "batch_id").alias("last"))
-    n, alerts = F.count(F.lit(1)), F.count_if(F.col("last.is_anomaly") == 1)
-    return evenings.groupBy("day").agg(n.alias("n_customers"), alerts.alias("n_alerts"), (alerts / n).alias("alert_rate"), F.avg("last.score").alias("mean_score"))
+    evenings = _read_batches(spark, f"{root}/daily", _DAILY_SCHEMA).groupBy(KEY, "day").agg(*(F.max_by(c, "batch_id").alias(c) for c in ("score", "is_anomaly")))
+    n, alerts = F.count(F.lit(1)), F.count_if(F.col("is_anomaly") == 1)
+    return evenings.groupBy("day").agg(n.alias("n_customers"), alerts.alias("n_alerts"), (alerts / n).alias("alert_rate"), F.avg("score").alias("mean_score"))
 
 
 def live_alerts(spark: SparkSession, root: str) -> DataFrame:

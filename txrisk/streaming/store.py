@@ -51,6 +51,8 @@ STATE_COLUMNS = [
 
 # A customer with more transactions than this in one batch is busy: its rows are cut into slices.
 BUSY_ROWS = 100_000
+# Customers of a batch this small are looked up in the stored tables; a larger batch reads those whole.
+SMALL_BATCH = 200_000
 # Width of the arrival-time slices that bound one task's share of a busy customer's rows.
 CHUNK_SECONDS = 60
 # A snapshot of every customer's latest state is written once this many state
@@ -203,19 +205,23 @@ def merged_in_order(steps: DataFrame, by: list[str], order: list[str], whole: bo
 
 def latest_per_key(log: DataFrame, key: str = KEY, version: str = "batch_id") -> DataFrame:
     """The row with the greatest ``version`` for each key (an ordinary aggregate)."""
-    cols = [c for c in log.columns if c not in (key,)]
-    return (
-        log.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    # Each version of a key is one row. Taken column by column, numbers are aggregated by hash, without a sort.
+    return log.groupBy(key).agg(*(F.max_by(c, version).alias(c) for c in log.columns if c != key))
+
+
+def totals(new_tx: DataFrame, pairs: DataFrame, *by: str) -> DataFrame:
+    """State of each group of new transactions, with its number of new (sender, receiver) pairs, from one aggregate."""
+    rows = new_tx.where(F.col(KEY).isNotNull()).withColumn("_tx", F.lit(1))
+    both = rows.unionByName(pairs.withColumn("_pair", F.lit(1)), allowMissingColumns=True)
+    n_tx, *others = partial_state_aggregates()
+    return both.groupBy(*by).agg(F.count("_tx").alias("n_tx"), *others, F.count("_pair").alias("n_dest"))
 
 
 class Known(NamedTuple):
     """What a profile store knows about a batch before it is merged."""
 
-    pairs: DataFrame  # (sender, receiver) pairs first used in the batch, with received_at and tx_id of that use
-    prior: DataFrame  # the state of the batch's customers before it
+    pairs: DataFrame  # (sender, receiver) pairs first used in the batch, with received_at (and tx_id, if asked for) of that use
+    prior: DataFrame  # the state before the batch of its customers, maybe of others too
 
 
 class ProfileStore:
@@ -282,27 +288,38 @@ class ProfileStore:
         before = self._log_before(batch).join(customers, KEY, "left_semi")
         return latest_per_key(before).drop("batch_id")
 
-    def new_pairs(self, new_tx: DataFrame, batch: int) -> DataFrame:
-        """(sender, receiver) pairs of ``new_tx`` not seen in an earlier batch, each with the time and id of its first use."""
+    def new_pairs(self, new_tx: DataFrame, batch: int, ids: bool = True, small: bool = True) -> DataFrame:
+        """(sender, receiver) pairs of ``new_tx`` not seen in an earlier batch, each with the time of its first use.
+
+        With ``ids`` that transaction's id comes along.
+        """
+        first = F.min(F.struct("received_at", "tx_id") if ids else F.col("received_at"))
         pairs = (
             new_tx.where(F.col(KEY).isNotNull() & F.col("nameDest").isNotNull())
             .groupBy(KEY, "nameDest")
-            .agg(F.min(F.struct("received_at", "tx_id")).alias("first"))
-            .select(KEY, "nameDest", "first.*")
+            .agg(first.alias("first"))
+            .select(KEY, "nameDest", "first.*" if ids else F.col("first").alias("received_at"))
         )
-        # Only earlier pairs of this batch's senders matter: for a small batch the
-        # sender list is broadcast and the stored pairs are filtered as they are read.
-        senders = new_tx.select(KEY).distinct()
-        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest").join(senders, KEY, "left_semi")
+        seen = self._before("pairs", _PAIR_SCHEMA, batch).select(KEY, "nameDest")
+        if small:
+            # Only earlier pairs of this batch's senders matter: the sender list is
+            # broadcast and the stored pairs are filtered as they are read.
+            seen = seen.join(new_tx.select(KEY).distinct(), KEY, "left_semi")
         return pairs.join(seen, [KEY, "nameDest"], "left_anti")
 
-    def known(self, new_tx: DataFrame, batch: int) -> Known:
+    def known(self, new_tx: DataFrame, batch: int, ids: bool = True) -> Known:
         """What the store says about the new transactions of ``batch``, kept until it is merged."""
-        pairs = self.new_pairs(new_tx, batch).persist(StorageLevel.MEMORY_AND_DISK)
-        customers = new_tx.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-        return Known(pairs, self.prior_state(batch, customers).persist(StorageLevel.MEMORY_AND_DISK))
-
-    def apply(self, batch_df: DataFrame, batch: int, deduplicated: bool = False, known: Known | None = None) -> DataFrame:
+        small = new_tx.count() <= SMALL_BATCH
+        pairs = self.new_pairs(new_tx, batch, ids, small).persist(StorageLevel.MEMORY_AND_DISK)
+        if small:
+            prior = self.prior_state(batch, new_tx.where(F.col(KEY).isNotNull()).select(KEY).distinct())
+        else:
+            prior = latest_per_key(self._log_before(batch)).drop("batch_id")
+        return Known(pairs, prior.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def apply(
+        self, batch_df: DataFrame, batch: int, deduplicated: bool = False, known: Known | None = None, after: DataFrame | None = None
+    ) -> DataFrame:
         """Merge one batch of transactions; return the state rows it changed.
 
         ``deduplicated`` says the batch holds only transactions never seen
@@ -310,10 +327,12 @@ class ProfileStore:
         the transactions need not be stored. Otherwise repeats within the
         batch and ids stored by earlier batches are dropped here, and the
         batch's new transactions are stored for later batches to check. ``known`` is
-        what :meth:`known` gave for a de-duplicated batch; it is let go here.
+        what :meth:`known` gave for a de-duplicated batch; it is let go here. ``after`` is
+        the state of the batch's customers after it, if that has been worked out already.
         """
-        new_tx = batch_df.select(*TX_COLUMNS)
+        new_tx = batch_df
         if not deduplicated:
+            new_tx = batch_df.select(*TX_COLUMNS)
             stored = self._before("transactions", _TX_SCHEMA, batch).select("tx_id")
             new_tx = new_tx.dropDuplicates(["tx_id"]).join(stored, "tx_id", "left_anti")
         if not deduplicated:
@@ -321,15 +340,9 @@ class ProfileStore:
             new_tx = self.spark.read.schema(_TX_SCHEMA.rsplit(",", 1)[0]).parquet(self._path("transactions", batch))
         pairs, prior = known or self.known(new_tx, batch)
         pairs.select(KEY, "nameDest").write.mode("overwrite").parquet(self._path("pairs", batch))
-        partial = new_tx.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*partial_state_aggregates())
-        dest = pairs.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_dest"))
-        partial = partial.join(dest, KEY, "left")
-        merged = (
-            partial.alias("b")
-            .join(prior.alias("a"), KEY, "left")
-            .select(KEY, *merge_state("a", "b"))
-        )
-        merged.write.mode("overwrite").parquet(self._path("state", batch))
+        if after is None:
+            after = totals(new_tx, pairs, KEY).alias("b").join(prior.alias("a"), KEY, "left").select(KEY, *merge_state("a", "b"))
+        after.select(KEY, *STATE_COLUMNS).write.mode("overwrite").parquet(self._path("state", batch))
         self._maybe_snapshot(batch)
         pairs.unpersist()
         prior.unpersist()
@@ -416,16 +429,20 @@ class ProfileStore:
         running = merged_in_order(both, [KEY, "_slice"], ["received_at", "tx_id", "_own"]).where("_own")
         return profile_from_state(running, keep=["tx_id", "received_at"])
 
-    def evening_profiles(self, new_tx: DataFrame, known: Known) -> DataFrame:
-        """Each customer's profile at the end of each ``day`` (UTC) on which the batch has a transaction of theirs.
+    def evening_states(self, new_tx: DataFrame, known: Known) -> DataFrame:
+        """Each customer's state at the end of each ``day`` (UTC) on which the batch has a transaction of theirs.
 
         A customer's transactions of one day are totalled first, so a window holds one row for each of their days.
+        The row with ``last`` is the customer's state after the batch.
         """
         day = {"day": utc_date(F.col("received_at"))}
-        totals = new_tx.where(F.col(KEY).isNotNull()).withColumns(day).groupBy(KEY, "day").agg(*partial_state_aggregates())
-        found = known.pairs.withColumns(day).groupBy(KEY, "day").agg(F.count(F.lit(1)).alias("n_dest"))
-        steps = totals.join(found, [KEY, "day"], "left").unionByName(known.prior, allowMissingColumns=True)
-        return profile_from_state(merged_in_order(steps, [KEY], ["day"]).where("day IS NOT NULL"), keep=["day"])
+        steps = totals(new_tx.withColumns(day), known.pairs.withColumns(day), KEY, "day").unionByName(known.prior, allowMissingColumns=True)
+        following = F.lead("day").over(Window.partitionBy(KEY).orderBy("day"))
+        return merged_in_order(steps, [KEY], ["day"]).withColumn("last", following.isNull()).where("day IS NOT NULL")
+
+    def evening_profiles(self, new_tx: DataFrame, known: Known) -> DataFrame:
+        """Each customer's profile at the end of each ``day``, as :meth:`evening_states` gives it."""
+        return profile_from_state(self.evening_states(new_tx, known), keep=["day"])
 
 
 _TX_SCHEMA = (
