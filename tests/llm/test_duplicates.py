@@ -54,6 +54,23 @@ def test_copies_are_found_behind_unlike_texts_in_every_bucket(spark):
     assert classes[n] == classes[n + 1] == n
 
 
+def test_each_step_reads_only_the_texts_it_compares(spark, monkeypatch):
+    text, steps, links = prose(300, 8), [], near_dedup.links
+
+    def watched(pairs, texts, similarity):
+        compared = {i for pair in pairs.collect() for i in pair}
+        steps.append(len(compared))
+        assert {r.doc_id for r in texts.collect()} == compared
+        return links(pairs, texts, similarity)
+
+    monkeypatch.setattr(near_dedup, "links", watched)
+    others = [same_sketch_other_text(text.split(), i) for i in range(near_dedup.SKETCHES)]
+    far = prose(200, 9)
+    docs = spark.createDataFrame(list(enumerate([*others, text, text + " more", far, far + " more"])), "doc_id long, text string")
+    near_dedup.near_duplicates(docs)
+    assert len(steps) > 1 and steps[-1] < steps[0]
+
+
 def test_texts_that_grow_by_additions_are_one_class(spark):
     def shared(a: str, b: str) -> set[int]:
         return {i for i, (x, y) in enumerate(zip(near_dedup.sketches(a), near_dedup.sketches(b), strict=True)) if x == y}

@@ -105,12 +105,15 @@ def all_links(sketched: DataFrame, docs: DataFrame, similarity: float, store: Ca
         met = store(members.join(firsts, "bucket").where("a != b"), "met")
         # Texts linked with the same one before are in one class already.
         known = F.coalesce(F.col("near") == F.col("b_near"), F.lit(False))
-        if texts is None:
-            compared = met.select(F.col("a").alias("doc_id")).union(met.select("b")).distinct()
-            texts = store(whole_texts(docs).join(compared, "doc_id", "left_semi"), "compared")
-        elif met.where(~known).isEmpty():
+        pairs = store(met.where(~known).select("a", "b").distinct(), "pairs")
+        if texts is not None and pairs.isEmpty():
             break
-        linked = store(links(met.where(~known).select("a", "b").distinct(), texts, similarity), "linked")
+        # Stored, so that their size is known: few ids are broadcast to the texts, and only texts that are compared are shuffled.
+        ids = store(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+        compared = (whole_texts(docs) if texts is None else texts).join(ids, "doc_id", "left_semi")
+        if texts is None:
+            compared = texts = store(compared, "compared")
+        linked = store(links(pairs, compared, similarity), "linked")
         found = linked if found is None else found.union(linked)
         judged = met.join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left")
         judged = store(judged.select("a", "at", "bucket", F.when(F.col("linked"), F.coalesce("b_near", "b")).otherwise(F.col("near")).alias("near"), (known | F.col("linked").isNotNull()).alias("like")), "judged")
